@@ -393,3 +393,17 @@ def repeated_rows_by_date(spark, folder):
 
 def unmatched_zone_trips(spark, folder):
     return quality.unmatched_zone_trips(trips(spark, folder), zones(spark, folder))
+
+
+# Sink.
+
+
+def sink_csv(spark, folder):
+    """Write the zone lookup as a new CSV folder and read it back with the declared schema."""
+    from faretrail.schemas import ZONE_LAYOUT
+    from faretrail.session import new_state_path
+    from faretrail.sources.sinks import write_csv
+
+    dest = new_state_path(spark, "zones_csv")
+    write_csv(spark.read.parquet(f"{folder}/taxi_zones.parquet"), dest)
+    return spark.read.option("header", "true").schema(ZONE_LAYOUT).csv(dest)

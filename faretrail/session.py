@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,14 +13,18 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written state.
 
-    Jobs that cut lineage or keep streaming progress write below it, so that
-    the files survive the loss of any executor.
+    Jobs that cut lineage or keep streaming progress write below it, so the
+    files survive the loss of any executor.  On a cluster the setting must
+    be present.  A single-machine session (``local`` master) without it gets
+    a fresh folder on that machine, which is then the shared folder.
     """
     path = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for checkpoints and state"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for checkpoints and state")
+        path = tempfile.mkdtemp(prefix="faretrail-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, path)
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
