@@ -51,8 +51,15 @@ def floor_bucket(ts: Column, minutes: int = 5) -> Column:
 
 
 def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds from 1970-01-01 00:00:00 to ``ts``, both read as wall-clock times."""
-    return F.timestamp_diff("SECOND", _epoch_ntz(), ts)
+    """Whole seconds from 1970-01-01 00:00:00 to ``ts``, both read as wall-clock times.
+
+    Built from the calendar day and the clock fields, which never consult the
+    session time zone (``timestamp_diff`` and ``unix_timestamp`` do, and move
+    times inside a daylight-saving gap).
+    """
+    days = F.date_diff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    clock = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return days * F.lit(86400) + clock.cast("bigint")
 
 
 def nearest_bucket_id(ts: Column, width_seconds: int = 300) -> Column:
