@@ -1,10 +1,20 @@
 """Report job: every analysis of demand, distance, routes, payment and ride sharing.
 
-Trips and zones are bound and checked once; each analysis is then written
-as its own Parquet folder under the output folder.  Every analysis reads
-only the trip columns it needs, so Parquet column pruning keeps the repeated
-scans narrow, and nothing is cached in executor memory: an executor lost
-midway costs a retried task, not a recomputed cache.
+The trips are scanned a handful of times, each scan reading only the
+columns it needs, into small base aggregates that are written under
+``OUTPUT/_base`` first:
+
+- trips per (pickup id, pickup hour, length class) — demand and length by hour;
+- trips per (long flag, pickup id, drop-off id) for known zones — routes;
+- trips per (payment type, rate code, pickup date) — payment analyses;
+- one row of distance statistics and exact fare sum and count — the mean fare;
+- shareable trips per (known pickup zone, floor bucket) — ride sharing;
+- trips per zone id that names no zone — data quality.
+
+Every analysis is then derived from those written tables, whose size is
+bounded by the key domains (zones, hours, days, buckets), not by the number
+of trips.  Writing them cuts the lineage, so an executor lost late in the
+job costs a retried task on a small table, never a rescan of the trips.
 
     python -m faretrail.jobs.report TRIPS_PARQUET ZONES_PARQUET OUTPUT_FOLDER
 """
@@ -16,42 +26,117 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretrail.plans import demand, distance, payments, quality, rideshare, routes
+from faretrail.functions.money import money_mean
+from faretrail.functions.scenario import EXPORT_SCENARIO, REPORT_SCENARIO, impact_columns
+from faretrail.functions.timekeys import pickup_date, pickup_hour
+from faretrail.operators.aggregates import count_by, distance_summary
+from faretrail.operators.filters import LONG_TRIP_MILES, is_long, is_short
+from faretrail.operators.lookup import join_route_zones, join_zone
+from faretrail.operators.ordering import by_count_desc, sort_by_count, top_k_per_group
+from faretrail.plans import quality, rideshare
+from faretrail.plans.demand import PEAK_HOURS
+from faretrail.plans.routes import ROUTE_COLUMNS, TOP_ROUTES
 from faretrail.session import new_state_path
 from faretrail.sources.trips import read_trips
 from faretrail.sources.zones import read_zones
 
 
-def analyses(trips: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
-    """The report's analyses by name, as lazy DataFrames."""
+def base_aggregates(trips: DataFrame, zones: DataFrame, threshold: float = LONG_TRIP_MILES) -> dict[str, DataFrame]:
+    """The report's base aggregates, one scan of the trips each."""
+    length_class = (
+        F.when(is_long(threshold), "long").when(is_short(threshold), "short").otherwise("none").alias("length_class")
+    )
+    routes = count_by(
+        trips.where(F.col("trip_distance").isNotNull()).withColumn("is_long", is_long(threshold)),
+        "is_long", "pickup_location_id", "dropoff_location_id",
+    )
     return {
-        "pickups_by_zone": demand.pickups_by_zone(trips, zones),
-        "pickups_by_borough": demand.pickups_by_borough(trips, zones),
-        "peak_hours": demand.peak_hours(trips),
-        "distance_stats": distance.distance_stats(trips),
-        "long_trips_by_hour": distance.long_trips_by_hour(trips),
-        "short_trips_by_hour": distance.short_trips_by_hour(trips),
-        "long_trip_routes": routes.long_trip_routes(trips, zones),
-        "short_trip_routes": routes.short_trip_routes(trips, zones),
-        "top_routes_by_length": routes.top_routes_by_length(trips, zones),
-        "rate_code_distribution": payments.rate_code_distribution(trips),
-        "payment_distribution": payments.payment_distribution(trips),
-        "payment_trends": payments.payment_trends(trips),
-        "rideshare_buckets": rideshare.rideshare_buckets(trips, zones),
-        "rideshare_impact": rideshare.rideshare_impact(trips, zones),
-        "rideshare_total": rideshare.rideshare_total(trips, zones),
-        "rideshare_proposal_total": rideshare.rideshare_proposal_total(trips, zones),
+        "zone_hour_length": count_by(
+            trips, "pickup_location_id", pickup_hour(F.col("pickup_ts")).alias("pickup_hour"), length_class
+        ),
+        "routes": join_route_zones(routes, zones).select("is_long", *ROUTE_COLUMNS),
+        "payment_rate_date": count_by(
+            trips, "payment_type", "rate_code", pickup_date(F.col("pickup_ts")).alias("pickup_date")
+        ),
+        "totals": trips.agg(*distance_summary(trips), money_mean(F.col("total_amount")).alias("mean_total_amount")),
+        "shareable_buckets": rideshare.shareable_buckets(trips, zones),
         "unmatched_zone_trips": quality.unmatched_zone_trips(trips, zones),
     }
 
 
+def _sum_counts(df: DataFrame, *keys) -> DataFrame:
+    return df.groupBy(*keys).agg(F.sum("trip_count").alias("trip_count"))
+
+
+def derived(base: dict[str, DataFrame], zones: DataFrame, threshold: int = LONG_TRIP_MILES) -> dict[str, DataFrame]:
+    """Every analysis of the report, from the written base aggregates."""
+    zhl = base["zone_hour_length"]
+    by_hour = zhl.where(F.col("pickup_hour").isNotNull())
+    zone_totals = join_zone(_sum_counts(zhl, "pickup_location_id"), zones).select(
+        F.col("pickup_location_id").alias("location_id"), "borough", "zone_name", "trip_count"
+    )
+    routes = base["routes"]
+    prd = base["payment_rate_date"]
+    totals = base["totals"]
+    mean = totals.select("mean_total_amount").scalar()
+    buckets = base["shareable_buckets"]
+    n = F.sum("trip_count")
+
+    def total_at(scenario):
+        return buckets.agg(F.when(n > 0, scenario.total_impact(n, mean)).alias("grand_total"))
+
+    route_order = by_count_desc("pickup_location_id", "dropoff_location_id")
+    return {
+        "pickups_by_zone": sort_by_count(zone_totals, "location_id"),
+        "pickups_by_borough": sort_by_count(_sum_counts(zone_totals, "borough"), "borough"),
+        "peak_hours": _sum_counts(by_hour, "pickup_hour").orderBy(*by_count_desc("pickup_hour")).limit(PEAK_HOURS),
+        "distance_stats": totals.select(
+            "trip_count", F.lit(threshold).cast("int").alias("threshold"),
+            "mean_distance", "stddev_distance", "min_distance", "max_distance",
+        ),
+        "long_trips_by_hour": sort_by_count(
+            _sum_counts(by_hour.where(F.col("length_class") == "long"), "pickup_hour"), "pickup_hour"
+        ),
+        "short_trips_by_hour": sort_by_count(
+            _sum_counts(by_hour.where(F.col("length_class") == "short"), "pickup_hour"), "pickup_hour"
+        ),
+        "long_trip_routes": routes.where("is_long").select(*ROUTE_COLUMNS).orderBy(*route_order),
+        "short_trip_routes": routes.where(~F.col("is_long")).select(*ROUTE_COLUMNS).orderBy(*route_order),
+        "top_routes_by_length": top_k_per_group(routes, ["is_long"], route_order, TOP_ROUTES, "route_rank")
+        .select("is_long", "route_rank", *ROUTE_COLUMNS)
+        .orderBy("is_long", "route_rank"),
+        "rate_code_distribution": sort_by_count(_sum_counts(prd, "rate_code"), "rate_code"),
+        "payment_distribution": sort_by_count(_sum_counts(prd, "payment_type"), "payment_type"),
+        "payment_trends": _sum_counts(prd, "payment_type", "pickup_date").orderBy(
+            F.asc_nulls_first("payment_type"), F.desc_nulls_last("pickup_date")
+        ),
+        "rideshare_buckets": buckets.orderBy(
+            F.desc_nulls_last("total_amount"), "pickup_location_id", F.asc_nulls_first("time_bucket")
+        ),
+        "rideshare_impact": buckets.withColumn("mean_total_amount", mean)
+        .withColumns(impact_columns(REPORT_SCENARIO))
+        .drop("mean_total_amount")
+        .orderBy(F.desc_nulls_last("total_amount"), "pickup_location_id", F.asc_nulls_first("time_bucket")),
+        "rideshare_total": total_at(REPORT_SCENARIO),
+        "rideshare_proposal_total": total_at(EXPORT_SCENARIO),
+        "unmatched_zone_trips": base["unmatched_zone_trips"],
+    }
+
+
 def run(spark: SparkSession, trips_path: str, zones_path: str, output: str) -> DataFrame:
     """Write every analysis under ``output``; return one row per analysis with its row count."""
     trips = read_trips(spark, trips_path)
     zones = read_zones(spark, zones_path)
+    base = {}
+    for name, df in base_aggregates(trips, zones).items():
+        path = f"{output}/_base/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        base[name] = spark.read.parquet(path)
     written = []
-    for name, df in analyses(trips, zones).items():
+    for name, df in derived(base, zones).items():
         path = f"{output}/{name}"
+        if _is_small(name):
+            df = df.coalesce(1)
         df.write.mode("errorifexists").parquet(path)
         written.append((name, path))
     counts = [
@@ -66,6 +151,11 @@ def run(spark: SparkSession, trips_path: str, zones_path: str, output: str) -> D
     return out
 
 
+def _is_small(name: str) -> bool:
+    """Analyses of at most a few hundred rows, written as one file each."""
+    return name not in ("rideshare_buckets", "rideshare_impact", "long_trip_routes", "short_trip_routes")
+
+
 def trip_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report over a folder's ``yellow_trips`` and ``taxi_zones``, written below the shared folder."""
     return run(

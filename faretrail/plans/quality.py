@@ -34,13 +34,25 @@ def repeated_rows_by_date(raw_trips: DataFrame) -> DataFrame:
 
 
 def unmatched_zone_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips the zone joins drop: counts per pickup or drop-off id that names no zone."""
+    """Trips the zone joins drop: counts per pickup or drop-off id that names no zone.
+
+    Each trip is read once and contributes two (role, id) rows; they are
+    counted per role and id, and only then compared with the lookup.
+    """
     ids = sized_for_broadcast(zones.select("location_id"), source=zones)
-    parts = []
-    for role, key in (("pickup", "pickup_location_id"), ("dropoff", "dropoff_location_id")):
-        per_id = trips.groupBy(F.col(key).alias("location_id")).agg(
-            F.count(F.lit(1)).alias("trip_count"), money_sum(F.col("total_amount")).alias("total_amount")
-        )
-        unmatched = per_id.join(ids, "location_id", "left_anti")
-        parts.append(unmatched.select(F.lit(role).alias("role"), "location_id", "trip_count", "total_amount"))
-    return parts[0].unionByName(parts[1]).orderBy("role", F.asc_nulls_first("location_id"))
+    roles = trips.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("pickup").alias("role"), F.col("pickup_location_id").alias("location_id")),
+                F.struct(F.lit("dropoff").alias("role"), F.col("dropoff_location_id").alias("location_id")),
+            )
+        ),
+        "total_amount",
+    )
+    per_id = roles.groupBy("role", "location_id").agg(
+        F.count(F.lit(1)).alias("trip_count"), money_sum(F.col("total_amount")).alias("total_amount")
+    )
+    unmatched = per_id.join(ids, "location_id", "left_anti")
+    return unmatched.select("role", "location_id", "trip_count", "total_amount").orderBy(
+        "role", F.asc_nulls_first("location_id")
+    )
