@@ -75,3 +75,17 @@ def test_sink_round_trip_and_refusal(spark, tmp_path):
     with pytest.raises(Exception):
         write_csv(zones, dest)
     assert sorted(p.name for p in Path(dest).iterdir()) == before
+
+
+def test_instants_read_as_utc_wall_clock(spark, tmp_path):
+    layout = T.StructType(
+        [T.StructField(f.name, T.TimestampType() if f.name.startswith("tpep_") else f.dataType) for f in TRIP_LAYOUT.fields]
+    )
+    rows = [tuple(dt.datetime(2018, 1, 25, 10, 0, tzinfo=dt.timezone.utc) if i in (1, 2) else v for i, v in enumerate(r)) for r in TRIPS[:1]]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        spark.createDataFrame(rows, layout).write.parquet(str(tmp_path / "ltz"))
+        got = read_trips(spark, str(tmp_path / "ltz")).first().pickup_ts
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == dt.datetime(2018, 1, 25, 10, 0)
