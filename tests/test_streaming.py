@@ -56,3 +56,17 @@ def test_export_buckets_and_total_over_a_feed(spark, tmp_path, tables):
     assert total.grand_total == batch_total
 
 
+
+
+def test_stream_job_runs_each_kind_once(spark, tmp_path, tables):
+    from faretrail.jobs import stream
+
+    feed_dir = str(tmp_path / "feed")
+    spark.createDataFrame(TRIPS, TRIP_LAYOUT).coalesce(1).write.parquet(feed_dir)
+    table, ckpt = str(tmp_path / "t"), str(tmp_path / "c")
+    zones_path = f"{tables}/taxi_zones.parquet"
+    _drain(stream.start(spark, "pickups_by_zone", feed_dir, zones_path, table, ckpt, once=True))
+    got = rows_of(streaming_catalog.zone_counts_view(spark, table, read_zones(spark, zones_path)))
+    assert same_rows(got, rows_of(catalog.pickups_by_zone(spark, tables)))
+    with pytest.raises(ValueError):
+        stream.start(spark, "nope", feed_dir, zones_path, table, ckpt, once=True)
