@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretrail.functions.scenario import EXPORT_SCENARIO
+from faretrail.functions.scenario import impact_columns as scenario_columns
 from faretrail.functions.timekeys import (
     bucket_label as _bucket_label,
     floor_bucket,
@@ -22,6 +23,9 @@ from faretrail.functions.timekeys import (
 from faretrail.operators import aggregates, filters, lookup
 from faretrail.operators.ordering import by_count_desc, with_position
 from faretrail.plans import demand, distance, historical, payments, quality, rideshare, routes
+from faretrail.schemas import ZONE_LAYOUT
+from faretrail.session import new_state_path
+from faretrail.sources.sinks import write_csv
 from faretrail.sources.trips import read_historical_trips, read_trips
 from faretrail.sources.zones import read_zones
 
@@ -123,9 +127,7 @@ def bucket_label(spark, folder):
 def impact_columns(spark, folder):
     t = trips(spark, folder)
     counts = aggregates.count_by(t, "pickup_location_id").withColumn("mean_total_amount", aggregates.mean_fare(t))
-    from faretrail.functions.scenario import impact_columns as model
-
-    return counts.withColumns(model(EXPORT_SCENARIO)).drop("mean_total_amount")
+    return counts.withColumns(scenario_columns(EXPORT_SCENARIO)).drop("mean_total_amount")
 
 
 # Joins.
@@ -400,10 +402,6 @@ def unmatched_zone_trips(spark, folder):
 
 def sink_csv(spark, folder):
     """Write the zone lookup as a new CSV folder and read it back with the declared schema."""
-    from faretrail.schemas import ZONE_LAYOUT
-    from faretrail.session import new_state_path
-    from faretrail.sources.sinks import write_csv
-
     dest = new_state_path(spark, "zones_csv")
     write_csv(spark.read.parquet(f"{folder}/taxi_zones.parquet"), dest)
     return spark.read.option("header", "true").schema(ZONE_LAYOUT).csv(dest)

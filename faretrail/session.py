@@ -31,3 +31,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_state_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run of ``name``."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoints(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` write below the shared checkpoint folder."""
+    path = shared_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)

@@ -6,7 +6,7 @@ import pytest
 
 from faretrail import catalog
 from faretrail.operators.filters import long_trips
-from faretrail.plans import demand, rideshare
+from faretrail.plans import demand
 from faretrail.sources.trips import read_trips
 from faretrail.sources.zones import read_zones
 

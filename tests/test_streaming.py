@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from faretrail import catalog, streaming_catalog
-from faretrail.schemas import TRIP_LAYOUT, ZONE_LAYOUT
+from faretrail.schemas import TRIP_LAYOUT
 from faretrail.sources.zones import read_zones
 from faretrail.streaming import historical_feed, run_export_buckets, run_export_total, run_rideshare_buckets, trip_feed
 from tests.helpers import rows_of, same_rows
-from tests.tables import HISTORICAL, HISTORICAL_LAYOUT, TRIPS, ZONES, write_tables
+from tests.tables import HISTORICAL, HISTORICAL_LAYOUT, TRIPS, write_tables
 
 
 def _drain(query):
