@@ -58,19 +58,19 @@ def zones(spark: SparkSession, folder: str) -> DataFrame:
 # Sources and projections.
 
 
-def scan_trips(spark, folder):
+def scan_trips(spark: SparkSession, folder: str) -> DataFrame:
     return trips(spark, folder)
 
 
-def scan_trips_historical(spark, folder):
+def scan_trips_historical(spark: SparkSession, folder: str) -> DataFrame:
     return read_historical_trips(spark, f"{folder}/historical_trips.parquet")
 
 
-def rename_columns(spark, folder):
+def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
     return zones(spark, folder)
 
 
-def project_columns(spark, folder):
+def project_columns(spark: SparkSession, folder: str) -> DataFrame:
     return trips(spark, folder).select(
         "pickup_ts", "pickup_location_id", "total_amount", F.lit(filters.LONG_TRIP_MILES).alias("threshold")
     )
@@ -81,19 +81,19 @@ def project_columns(spark, folder):
 _ROUTE_VIEW = ("pickup_ts", "pickup_location_id", "dropoff_location_id", "trip_distance")
 
 
-def flag_long_trips(spark, folder):
+def flag_long_trips(spark: SparkSession, folder: str) -> DataFrame:
     return filters.flag_long_trips(trips(spark, folder).select(*_ROUTE_VIEW))
 
 
-def filter_long_trips(spark, folder):
+def filter_long_trips(spark: SparkSession, folder: str) -> DataFrame:
     return filters.long_trips(trips(spark, folder).select(*_ROUTE_VIEW))
 
 
-def filter_short_trips(spark, folder):
+def filter_short_trips(spark: SparkSession, folder: str) -> DataFrame:
     return filters.short_trips(trips(spark, folder).select(*_ROUTE_VIEW))
 
 
-def filter_shareable_trips(spark, folder):
+def filter_shareable_trips(spark: SparkSession, folder: str) -> DataFrame:
     view = trips(spark, folder).select("pickup_ts", "pickup_location_id", "passenger_count", "total_amount")
     return filters.shareable_trips(view)
 
@@ -101,30 +101,30 @@ def filter_shareable_trips(spark, folder):
 # Scalar time keys.
 
 
-def pickup_hour(spark, folder):
+def pickup_hour(spark: SparkSession, folder: str) -> DataFrame:
     return trips(spark, folder).select("pickup_ts", _pickup_hour(F.col("pickup_ts")).alias("pickup_hour"))
 
 
-def pickup_date(spark, folder):
+def pickup_date(spark: SparkSession, folder: str) -> DataFrame:
     return trips(spark, folder).select("pickup_ts", _pickup_date(F.col("pickup_ts")).alias("pickup_date"))
 
 
-def bucket_floor(spark, folder):
+def bucket_floor(spark: SparkSession, folder: str) -> DataFrame:
     return trips(spark, folder).select("pickup_ts", floor_bucket(F.col("pickup_ts")).alias("time_bucket"))
 
 
-def bucket_nearest(spark, folder):
+def bucket_nearest(spark: SparkSession, folder: str) -> DataFrame:
     return scan_trips_historical(spark, folder).select(
         "pickup_ts", nearest_bucket_id(F.col("pickup_ts")).alias("bucket_id")
     )
 
 
-def bucket_label(spark, folder):
+def bucket_label(spark: SparkSession, folder: str) -> DataFrame:
     ids = scan_trips_historical(spark, folder).select(nearest_bucket_id(F.col("pickup_ts")).alias("bucket_id"))
     return ids.distinct().select("bucket_id", _bucket_label(F.col("bucket_id")).alias("time_bucket"))
 
 
-def impact_columns(spark, folder):
+def impact_columns(spark: SparkSession, folder: str) -> DataFrame:
     t = trips(spark, folder)
     counts = aggregates.count_by(t, "pickup_location_id").withColumn("mean_total_amount", aggregates.mean_fare(t))
     return counts.withColumns(scenario_columns(EXPORT_SCENARIO)).drop("mean_total_amount")
@@ -133,12 +133,12 @@ def impact_columns(spark, folder):
 # Joins.
 
 
-def join_pickup_zone(spark, folder):
+def join_pickup_zone(spark: SparkSession, folder: str) -> DataFrame:
     view = trips(spark, folder).select("pickup_ts", "pickup_location_id", "total_amount")
     return lookup.join_zone(view, zones(spark, folder), columns=("borough", "zone_name", "service_zone"))
 
 
-def join_zone_pairs(spark, folder):
+def join_zone_pairs(spark: SparkSession, folder: str) -> DataFrame:
     z = zones(spark, folder)
     counts = aggregates.count_by(trips(spark, folder), "pickup_location_id").select(
         F.struct(F.col("pickup_location_id").alias("location_id"), "trip_count").alias("counted")
@@ -155,252 +155,252 @@ def join_zone_pairs(spark, folder):
     )
 
 
-def join_route_zones(spark, folder):
+def join_route_zones(spark: SparkSession, folder: str) -> DataFrame:
     counts = aggregates.count_by(trips(spark, folder), "pickup_location_id", "dropoff_location_id")
     return lookup.join_route_zones(counts, zones(spark, folder)).select(
         "pickup_location_id", "dropoff_location_id", "pickup_zone", "dropoff_zone", "trip_count"
     )
 
 
-def attach_global_mean(spark, folder):
+def attach_global_mean(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.attach_global_mean(trips(spark, folder))
 
 
 # Aggregates.
 
 
-def count_by_key(spark, folder):
+def count_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return demand.pickup_counts_by_id(trips(spark, folder)).orderBy(*by_count_desc("pickup_location_id"))
 
 
-def count_by_key_pair(spark, folder):
+def count_by_key_pair(spark: SparkSession, folder: str) -> DataFrame:
     return payments.payment_type_by_date(trips(spark, folder))
 
 
-def sum_counts_by_parent(spark, folder):
+def sum_counts_by_parent(spark: SparkSession, folder: str) -> DataFrame:
     return demand.borough_counts(trips(spark, folder), zones(spark, folder))
 
 
-def count_sum_by_bucket(spark, folder):
+def count_sum_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
     return rideshare.floor_bucket_counts(trips(spark, folder))
 
 
-def summary_stats(spark, folder):
+def summary_stats(spark: SparkSession, folder: str) -> DataFrame:
     return distance.summary_stats(trips(spark, folder))
 
 
-def global_mean(spark, folder):
+def global_mean(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.global_mean(trips(spark, folder))
 
 
-def global_sum(spark, folder):
+def global_sum(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.global_sum(trips(spark, folder))
 
 
 # Orderings.
 
 
-def sort_by_measure(spark, folder):
+def sort_by_measure(spark: SparkSession, folder: str) -> DataFrame:
     counts = demand.pickup_counts_by_id(trips(spark, folder))
     return with_position(counts, by_count_desc("pickup_location_id"))
 
 
-def sort_mixed_keys(spark, folder):
+def sort_mixed_keys(spark: SparkSession, folder: str) -> DataFrame:
     return payments.payment_trends_positioned(trips(spark, folder))
 
 
-def top_k(spark, folder):
+def top_k(spark: SparkSession, folder: str) -> DataFrame:
     return demand.top_pickup_ids(trips(spark, folder))
 
 
 # Demand.
 
 
-def pickups_by_zone(spark, folder):
+def pickups_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     return demand.pickups_by_zone(trips(spark, folder), zones(spark, folder))
 
 
-def pickups_by_borough(spark, folder):
+def pickups_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     return demand.pickups_by_borough(trips(spark, folder), zones(spark, folder))
 
 
-def peak_hours(spark, folder):
+def peak_hours(spark: SparkSession, folder: str) -> DataFrame:
     return demand.peak_hours(trips(spark, folder))
 
 
-def pickups_by_zone_and_hour(spark, folder):
+def pickups_by_zone_and_hour(spark: SparkSession, folder: str) -> DataFrame:
     return demand.pickups_by_zone_and_hour(trips(spark, folder), zones(spark, folder))
 
 
-def top_zones_by_hour(spark, folder):
+def top_zones_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return demand.top_zones_by_hour(trips(spark, folder), zones(spark, folder))
 
 
-def daily_pickups_by_borough(spark, folder):
+def daily_pickups_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     return demand.daily_pickups_by_borough(trips(spark, folder), zones(spark, folder))
 
 
 # Distance.
 
 
-def distance_stats(spark, folder):
+def distance_stats(spark: SparkSession, folder: str) -> DataFrame:
     return distance.distance_stats(trips(spark, folder))
 
 
-def long_trips_by_hour(spark, folder):
+def long_trips_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return distance.long_trips_by_hour(trips(spark, folder))
 
 
-def short_trips_by_hour(spark, folder):
+def short_trips_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return distance.short_trips_by_hour(trips(spark, folder))
 
 
-def trips_by_hour_and_length(spark, folder):
+def trips_by_hour_and_length(spark: SparkSession, folder: str) -> DataFrame:
     return distance.trips_by_hour_and_length(trips(spark, folder))
 
 
-def distance_quantiles_by_hour(spark, folder):
+def distance_quantiles_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return distance.distance_quantiles_by_hour(trips(spark, folder))
 
 
-def long_trip_share_by_borough(spark, folder):
+def long_trip_share_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     return distance.long_trip_share_by_borough(trips(spark, folder), zones(spark, folder))
 
 
 # Routes.
 
 
-def long_trip_routes(spark, folder):
+def long_trip_routes(spark: SparkSession, folder: str) -> DataFrame:
     return routes.long_trip_routes(trips(spark, folder), zones(spark, folder))
 
 
-def short_trip_routes(spark, folder):
+def short_trip_routes(spark: SparkSession, folder: str) -> DataFrame:
     return routes.short_trip_routes(trips(spark, folder), zones(spark, folder))
 
 
-def route_counts_by_length(spark, folder):
+def route_counts_by_length(spark: SparkSession, folder: str) -> DataFrame:
     return routes.route_counts_by_length(trips(spark, folder), zones(spark, folder))
 
 
-def top_routes_by_length(spark, folder):
+def top_routes_by_length(spark: SparkSession, folder: str) -> DataFrame:
     return routes.top_routes_by_length(trips(spark, folder), zones(spark, folder))
 
 
-def distinct_routes_by_date(spark, folder):
+def distinct_routes_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return routes.distinct_routes_by_date(trips(spark, folder))
 
 
 # Payments.
 
 
-def rate_code_distribution(spark, folder):
+def rate_code_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return payments.rate_code_distribution(trips(spark, folder))
 
 
-def payment_distribution(spark, folder):
+def payment_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return payments.payment_distribution(trips(spark, folder))
 
 
-def payment_trends(spark, folder):
+def payment_trends(spark: SparkSession, folder: str) -> DataFrame:
     return payments.payment_trends(trips(spark, folder))
 
 
-def rate_code_by_hour(spark, folder):
+def rate_code_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return payments.rate_code_by_hour(trips(spark, folder))
 
 
 # Ride sharing, report side.
 
 
-def rideshare_buckets(spark, folder):
+def rideshare_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return rideshare.rideshare_buckets(trips(spark, folder), zones(spark, folder))
 
 
-def rideshare_impact(spark, folder):
+def rideshare_impact(spark: SparkSession, folder: str) -> DataFrame:
     return rideshare.rideshare_impact(trips(spark, folder), zones(spark, folder))
 
 
-def rideshare_total(spark, folder):
+def rideshare_total(spark: SparkSession, folder: str) -> DataFrame:
     return rideshare.rideshare_total(trips(spark, folder), zones(spark, folder))
 
 
-def rideshare_proposal_total(spark, folder):
+def rideshare_proposal_total(spark: SparkSession, folder: str) -> DataFrame:
     return rideshare.rideshare_proposal_total(trips(spark, folder), zones(spark, folder))
 
 
-def rideshare_scenario_sweep(spark, folder):
+def rideshare_scenario_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return rideshare.rideshare_scenario_sweep(trips(spark, folder), zones(spark, folder))
 
 
-def rideshare_impact_by_borough(spark, folder):
+def rideshare_impact_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     return rideshare.rideshare_impact_by_borough(trips(spark, folder), zones(spark, folder))
 
 
 # Ride sharing, export side.
 
 
-def export_buckets(spark, folder):
+def export_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return rideshare.export_buckets(scan_trips_historical(spark, folder), zones(spark, folder))
 
 
-def export_impact(spark, folder):
+def export_impact(spark: SparkSession, folder: str) -> DataFrame:
     return rideshare.export_impact(scan_trips_historical(spark, folder), zones(spark, folder))
 
 
-def export_total(spark, folder):
+def export_total(spark: SparkSession, folder: str) -> DataFrame:
     return rideshare.export_total(scan_trips_historical(spark, folder), zones(spark, folder))
 
 
-def export_impact_by_month(spark, folder):
+def export_impact_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return rideshare.export_impact_by_month(scan_trips_historical(spark, folder), zones(spark, folder))
 
 
-def export_impact_current_layout(spark, folder):
+def export_impact_current_layout(spark: SparkSession, folder: str) -> DataFrame:
     return rideshare.export_impact(trips(spark, folder), zones(spark, folder))
 
 
 # Historical layout.
 
 
-def pickups_by_zone_historical(spark, folder):
+def pickups_by_zone_historical(spark: SparkSession, folder: str) -> DataFrame:
     return demand.pickups_by_zone(historical_trips(spark, folder), zones(spark, folder))
 
 
-def pickups_by_borough_historical(spark, folder):
+def pickups_by_borough_historical(spark: SparkSession, folder: str) -> DataFrame:
     return demand.pickups_by_borough(historical_trips(spark, folder), zones(spark, folder))
 
 
-def peak_hours_historical(spark, folder):
+def peak_hours_historical(spark: SparkSession, folder: str) -> DataFrame:
     return demand.peak_hours(historical_trips(spark, folder))
 
 
-def payment_distribution_historical(spark, folder):
+def payment_distribution_historical(spark: SparkSession, folder: str) -> DataFrame:
     return payments.payment_distribution(historical_trips(spark, folder))
 
 
-def rideshare_buckets_historical(spark, folder):
+def rideshare_buckets_historical(spark: SparkSession, folder: str) -> DataFrame:
     return rideshare.rideshare_buckets(historical_trips(spark, folder), zones(spark, folder))
 
 
-def historical_trips_by_year(spark, folder):
+def historical_trips_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return historical.trips_by_year(historical_trips(spark, folder))
 
 
 # Data quality.
 
 
-def repeated_rows_by_date(spark, folder):
+def repeated_rows_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_rows_by_date(raw_trips(spark, folder))
 
 
-def unmatched_zone_trips(spark, folder):
+def unmatched_zone_trips(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unmatched_zone_trips(trips(spark, folder), zones(spark, folder))
 
 
 # Sink.
 
 
-def sink_csv(spark, folder):
+def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the zone lookup as a new CSV folder and read it back with the declared schema."""
     dest = new_state_path(spark, "zones_csv")
     write_csv(spark.read.parquet(f"{folder}/taxi_zones.parquet"), dest)

@@ -85,7 +85,12 @@ def main(argv: list[str]) -> int:
     if len(argv) != 3:
         print(__doc__, file=sys.stderr)
         return 2
-    spark = SparkSession.builder.appName("faretrail-export").getOrCreate()
+    spark = (
+        SparkSession.builder.appName("faretrail-export")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .getOrCreate()
+    )
     run(spark, *argv)
     return 0
 
