@@ -22,6 +22,7 @@ job costs a retried task on a small table, never a rescan of the trips.
 from __future__ import annotations
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,27 +124,37 @@ def derived(base: dict[str, DataFrame], zones: DataFrame, threshold: int = LONG_
     }
 
 
-def run(spark: SparkSession, trips_path: str, zones_path: str, output: str) -> DataFrame:
-    """Write every analysis under ``output``; return one row per analysis with its row count."""
-    trips = read_trips(spark, trips_path)
-    zones = read_zones(spark, zones_path)
-    base = {}
-    for name, df in base_aggregates(trips, zones).items():
-        path = f"{output}/_base/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        base[name] = spark.read.parquet(path)
-    written = []
-    for name, df in derived(base, zones).items():
-        path = f"{output}/{name}"
+def _write_all(frames: dict[str, DataFrame], folder: str, parallel: int) -> dict[str, str]:
+    """Write each DataFrame to ``folder/name``, submitting up to ``parallel`` jobs at once."""
+
+    def write(item):
+        name, df = item
+        path = f"{folder}/{name}"
         if _is_small(name):
             df = df.coalesce(1)
         df.write.mode("errorifexists").parquet(path)
-        written.append((name, path))
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return dict(pool.map(write, frames.items()))
+
+
+def run(spark: SparkSession, trips_path: str, zones_path: str, output: str, parallel: int = 4) -> DataFrame:
+    """Write every analysis under ``output``; return one row per analysis with its row count.
+
+    The base aggregates are written first; the analyses derived from them are
+    small, so several of their jobs run at once.
+    """
+    trips = read_trips(spark, trips_path)
+    zones = read_zones(spark, zones_path)
+    base_paths = _write_all(base_aggregates(trips, zones), f"{output}/_base", parallel)
+    base = {name: spark.read.parquet(path) for name, path in base_paths.items()}
+    written = _write_all(derived(base, zones), output, parallel)
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("analysis"), F.lit(path).alias("path"), "row_count"
         )
-        for name, path in written
+        for name, path in written.items()
     ]
     out = counts[0]
     for df in counts[1:]:
@@ -152,8 +163,12 @@ def run(spark: SparkSession, trips_path: str, zones_path: str, output: str) -> D
 
 
 def _is_small(name: str) -> bool:
-    """Analyses of at most a few hundred rows, written as one file each."""
-    return name not in ("rideshare_buckets", "rideshare_impact", "long_trip_routes", "short_trip_routes")
+    """Analyses of at most a few thousand rows, written as one file each."""
+    return name in (
+        "pickups_by_zone", "pickups_by_borough", "peak_hours", "distance_stats", "long_trips_by_hour",
+        "short_trips_by_hour", "top_routes_by_length", "rate_code_distribution", "payment_distribution",
+        "payment_trends", "rideshare_total", "rideshare_proposal_total", "totals",
+    )
 
 
 def trip_report(spark: SparkSession, folder: str) -> DataFrame:
