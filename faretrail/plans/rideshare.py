@@ -151,6 +151,7 @@ def nearest_bucket_counts(
 
 
 def export_buckets_unordered(trips: DataFrame, zones: DataFrame, width_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Export buckets with their text label, borough and zone name, in no particular order."""
     counts = nearest_bucket_counts(trips, zones, width_seconds)
     return counts.select(
         "pickup_location_id",
