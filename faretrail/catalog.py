@@ -405,3 +405,19 @@ def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
     dest = new_state_path(spark, "zones_csv")
     write_csv(spark.read.parquet(f"{folder}/taxi_zones.parquet"), dest)
     return spark.read.option("header", "true").schema(ZONE_LAYOUT).csv(dest)
+
+
+# Further analyses.
+
+
+def trip_duration_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    timed = read_trips(spark, f"{folder}/yellow_trips.parquet", extra=("tpep_dropoff_datetime",))
+    return distance.trip_duration_by_hour(timed)
+
+
+def pickups_by_service_zone(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.pickups_by_service_zone(trips(spark, folder), zones(spark, folder))
+
+
+def rideshare_bucket_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    return rideshare.rideshare_bucket_sizes(trips(spark, folder), zones(spark, folder))

@@ -460,3 +460,25 @@ SELECT n AS trip_count, {MEAN_FARE_HISTORICAL} AS mean_total_amount,
 FROM (SELECT COUNT(*) AS n FROM historical_trips
       WHERE pickup_taxizone_id IN (SELECT LocationID FROM taxi_zones))
 """
+
+EPOCH_SECONDS = "date_diff('second', TIMESTAMP '1970-01-01 00:00:00', {ts})"
+
+DURATION_PER_HOUR = f"""
+SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, COUNT(*) AS trip_count, COUNT(d) AS timed_count,
+       CAST(SUM(d) AS DOUBLE) / CAST(COUNT(d) AS DOUBLE) AS mean_seconds, MIN(d) AS min_seconds, MAX(d) AS max_seconds,
+       COUNT(*) FILTER (WHERE d < 0) AS negative_count, COUNT(*) FILTER (WHERE d >= 86400) AS day_or_longer_count
+FROM (SELECT *, {EPOCH_SECONDS.format(ts="tpep_dropoff_datetime")} - {EPOCH_SECONDS.format(ts="tpep_pickup_datetime")} AS d
+      FROM yellow_trips)
+GROUP BY 1
+"""
+
+PICKUPS_PER_SERVICE_CLASS = """
+SELECT z.service_zone, COUNT(*) AS zone_count, SUM(c.trip_count)::BIGINT AS trip_count
+FROM (SELECT PULocationID AS id, COUNT(*) AS trip_count FROM yellow_trips GROUP BY 1) c
+JOIN taxi_zones z ON c.id = z.LocationID GROUP BY 1
+"""
+
+SHAREABLE_BUCKET_SIZES = f"""
+SELECT trip_count AS bucket_size, COUNT(*) AS bucket_count, SUM(trip_count)::BIGINT AS trip_count
+FROM ({SHAREABLE_BUCKETS}) GROUP BY 1
+"""

@@ -93,3 +93,19 @@ def top_pickup_ids(trips: DataFrame, k: int = TOP_ZONES) -> DataFrame:
     """The ``k`` pickup ids with the most trips, numbered by ``rank``."""
     ranked = top_k(pickup_counts_by_id(trips), by_count_desc("pickup_location_id"), k, "rank")
     return ranked.select("rank", "pickup_location_id", "trip_count")
+
+
+def pickups_by_service_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickups per service class of the pickup zone (core, outer, airports, ...).
+
+    Trips are counted per zone id first; the per-id counts are then joined
+    to the lookup and summed per class, beside the number of zones of that
+    class that had a pickup.
+    """
+    counts = count_by(trips, "pickup_location_id")
+    return (
+        join_zone(counts, zones, columns=("service_zone",))
+        .groupBy("service_zone")
+        .agg(F.count(F.lit(1)).alias("zone_count"), F.sum("trip_count").alias("trip_count"))
+        .orderBy(F.desc("trip_count"), "service_zone")
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.functions.timekeys import pickup_hour
+from faretrail.functions.timekeys import epoch_seconds, pickup_hour
 from faretrail.operators.aggregates import count_by, distance_summary
 from faretrail.operators.filters import LONG_TRIP_MILES, is_long, is_short, long_trips, short_trips
 from faretrail.operators.lookup import join_zone
@@ -98,3 +98,27 @@ def long_trip_share_by_borough(trips: DataFrame, zones: DataFrame, threshold: fl
         .agg(*[F.sum(c).alias(c) for c in ("long_count", "short_count", "trip_count")])
         .orderBy(F.desc("long_count"), "borough")
     )
+
+
+def trip_duration_by_hour(trips: DataFrame) -> DataFrame:
+    """Trip duration in whole seconds (drop-off minus pickup) per pickup hour.
+
+    Needs ``dropoff_ts`` (read the trips with ``extra=("tpep_dropoff_datetime",)``).
+    Nothing is cleaned: drop-offs before pickups give negative durations and
+    multi-day trips count, and both are also counted on their own so the mean
+    can be read against them.  Trips without either time have no duration.
+    """
+    seconds = epoch_seconds(F.col("dropoff_ts")) - epoch_seconds(F.col("pickup_ts"))
+    return (
+        trips.groupBy(pickup_hour(F.col("pickup_ts")).alias("pickup_hour"))
+        .agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            F.count(seconds).alias("timed_count"),
+            F.try_divide(F.sum(seconds).cast("double"), F.count(seconds).cast("double")).alias("mean_seconds"),
+            F.min(seconds).alias("min_seconds"),
+            F.max(seconds).alias("max_seconds"),
+            F.count(F.when(seconds < 0, 1)).alias("negative_count"),
+            F.count(F.when(seconds >= 86400, 1)).alias("day_or_longer_count"),
+        )
+        .orderBy("pickup_hour")
+    )

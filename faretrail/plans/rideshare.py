@@ -205,3 +205,17 @@ def export_impact_by_month(
         "bucket_month", "trip_count",
         scenario.total_impact(F.col("trip_count"), mean_fare(trips)).alias("total_impact"),
     ).orderBy(F.asc_nulls_first("bucket_month"))
+
+
+def rideshare_bucket_sizes(trips: DataFrame, zones: DataFrame, **kw) -> DataFrame:
+    """How many shareable-trip buckets hold 1, 2, 3, ... trips, and the trips in them.
+
+    The report's scenario counts every bucket, but a trip alone in its bucket
+    has no partner to share with; this shows how many trips actually have one.
+    """
+    return (
+        shareable_buckets(trips, zones, **kw)
+        .groupBy(F.col("trip_count").alias("bucket_size"))
+        .agg(F.count(F.lit(1)).alias("bucket_count"), F.sum("trip_count").alias("trip_count"))
+        .orderBy("bucket_size")
+    )

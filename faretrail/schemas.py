@@ -39,6 +39,19 @@ TRIP_CANONICAL = {
     "total_amount": "total_amount",
 }
 
+# Further current-layout fields an analysis may ask for, with their canonical names.
+TRIP_EXTRA_CANONICAL = {
+    "tpep_dropoff_datetime": "dropoff_ts",
+    "VendorID": "vendor_id",
+    "store_and_fwd_flag": "store_and_fwd_flag",
+    "fare_amount": "fare_amount",
+    "extra": "extra",
+    "mta_tax": "mta_tax",
+    "tip_amount": "tip_amount",
+    "tolls_amount": "tolls_amount",
+    "improvement_surcharge": "improvement_surcharge",
+}
+
 # Historical-layout field -> (canonical column, Spark type name).
 HISTORICAL_CANONICAL = {
     "pickup_datetime": ("pickup_ts", "timestamp_ntz"),

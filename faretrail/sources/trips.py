@@ -18,6 +18,7 @@ from faretrail.schemas import (
     HISTORICAL_CANONICAL,
     HISTORICAL_CORE,
     TRIP_CANONICAL,
+    TRIP_EXTRA_CANONICAL,
     TRIP_LAYOUT,
 )
 
@@ -77,13 +78,18 @@ def validate_trip_layout(schema: T.StructType) -> dict[str, str]:
     return names
 
 
-def trips_to_canonical(raw: DataFrame) -> DataFrame:
-    """Validate a current-layout DataFrame and project the canonical columns."""
+def trips_to_canonical(raw: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
+    """Validate a current-layout DataFrame and project the canonical columns.
+
+    ``extra`` names further layout fields to keep (such as
+    ``tpep_dropoff_datetime``), under the names of ``TRIP_EXTRA_CANONICAL``.
+    """
     names = validate_trip_layout(raw.schema)
     stored = _field_map(raw.schema)
+    wanted = {**TRIP_CANONICAL, **{f: TRIP_EXTRA_CANONICAL[f] for f in extra}}
     cols = []
     for field in TRIP_LAYOUT.fields:
-        canonical = TRIP_CANONICAL.get(field.name)
+        canonical = wanted.get(field.name)
         if canonical is None:
             continue
         source = stored[names[field.name].lower()]
@@ -96,13 +102,13 @@ def trips_to_canonical(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def read_trips(spark: SparkSession, path: str) -> DataFrame:
+def read_trips(spark: SparkSession, path: str, extra: Iterable[str] = ()) -> DataFrame:
     """Read current-layout trips from Parquet as canonical columns.
 
     The layout is checked against the file schema before any rows are read,
     so a file with a missing or mistyped field fails up front.
     """
-    return trips_to_canonical(spark.read.parquet(path))
+    return trips_to_canonical(spark.read.parquet(path), extra)
 
 
 def historical_to_canonical(raw: DataFrame, fields: Iterable[str] = HISTORICAL_CORE) -> DataFrame:

@@ -83,6 +83,9 @@ CASES = {
     "historical_trips_by_year": (catalog.historical_trips_by_year, sql.TRIPS_PER_YEAR_AND_CAB),
     "repeated_rows_by_date": (catalog.repeated_rows_by_date, sql.REPEATED_ROWS_PER_DATE),
     "unmatched_zone_trips": (catalog.unmatched_zone_trips, sql.UNMATCHED_ZONE_IDS),
+    "trip_duration_by_hour": (catalog.trip_duration_by_hour, sql.DURATION_PER_HOUR),
+    "pickups_by_service_zone": (catalog.pickups_by_service_zone, sql.PICKUPS_PER_SERVICE_CLASS),
+    "rideshare_bucket_sizes": (catalog.rideshare_bucket_sizes, sql.SHAREABLE_BUCKET_SIZES),
     "stream_pickups_by_zone": (streaming_catalog.stream_pickups_by_zone, sql.PICKUPS_PER_ZONE),
     "stream_rideshare_buckets": (streaming_catalog.stream_rideshare_buckets, sql.SHAREABLE_BUCKETS),
     "stream_export_buckets": (streaming_catalog.stream_export_buckets, sql.EXPORT_BUCKETS),
