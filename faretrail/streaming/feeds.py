@@ -4,16 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from faretrail.schemas import HISTORICAL_CORE
+from faretrail.schemas import HISTORICAL_CORE, TRIP_LAYOUT
 from faretrail.sources.trips import historical_to_canonical, trips_to_canonical
 
 
 def _file_stream(
-    spark: SparkSession, folder: str, files: str, max_files_per_trigger: int | None
+    spark: SparkSession,
+    folder: str,
+    files: str,
+    max_files_per_trigger: int | None,
+    default_schema: T.StructType | None = None,
 ) -> DataFrame:
-    schema = spark.read.option("pathGlobFilter", files).parquet(folder).schema
+    try:
+        schema = spark.read.option("pathGlobFilter", files).parquet(folder).schema
+    except AnalysisException:
+        if default_schema is None:
+            raise
+        schema = default_schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", files)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -25,9 +36,10 @@ def trip_feed(
 ) -> DataFrame:
     """Current-layout trip files in ``folder`` whose names match ``files``, as a stream.
 
-    The layout is checked against the files present when the stream is defined.
+    The layout is checked against the files present when the stream is
+    defined; a folder with no files yet is read with the declared layout.
     """
-    return trips_to_canonical(_file_stream(spark, folder, files, max_files_per_trigger))
+    return trips_to_canonical(_file_stream(spark, folder, files, max_files_per_trigger, TRIP_LAYOUT))
 
 
 def historical_feed(

@@ -32,6 +32,9 @@ def _batch_writer(table: str):
 def _start(
     aggregated: DataFrame, table: str, checkpoint: str, available_now: bool, name: str | None
 ) -> StreamingQuery:
+    spark = aggregated.sparkSession
+    # An empty first folder gives the table its schema before any batch arrives.
+    spark.createDataFrame([], aggregated.schema).write.mode("overwrite").parquet(f"{table}/batch_id=-1")
     writer = (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(_batch_writer(table))

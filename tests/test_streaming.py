@@ -70,3 +70,15 @@ def test_stream_job_runs_each_kind_once(spark, tmp_path, tables):
     assert same_rows(got, rows_of(catalog.pickups_by_zone(spark, tables)))
     with pytest.raises(ValueError):
         stream.start(spark, "nope", feed_dir, zones_path, table, ckpt, once=True)
+
+
+def test_feed_that_starts_empty(spark, tmp_path, tables):
+    feed_dir, table, ckpt = str(tmp_path / "empty"), str(tmp_path / "t"), str(tmp_path / "c")
+    (tmp_path / "empty").mkdir()
+    zones = read_zones(spark, f"{tables}/taxi_zones.parquet")
+    _drain(run_rideshare_buckets(trip_feed(spark, feed_dir), zones, table, ckpt, True))
+    assert streaming_catalog.floor_buckets_view(spark, table, zones).count() == 0
+    spark.createDataFrame(TRIPS, TRIP_LAYOUT).coalesce(1).write.mode("append").parquet(feed_dir)
+    _drain(run_rideshare_buckets(trip_feed(spark, feed_dir), zones, table, ckpt, True))
+    got = rows_of(streaming_catalog.floor_buckets_view(spark, table, zones))
+    assert same_rows(got, rows_of(catalog.rideshare_buckets(spark, tables)))
