@@ -8,10 +8,14 @@ keep their one bucket; existing keys add the batch's count and revenue, new
 keys are inserted.  The result is written as a new version folder, and only
 then is the batch recorded in the table's log, so a batch that failed midway
 is merged again in full and a batch already recorded is skipped.
+
+One writer merges at a time; readers always see a complete version.  Older
+versions stay in place for reading back; the table never deletes them.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,8 +49,8 @@ class BucketTable:
     def _log(self) -> DataFrame:
         try:
             return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
                 return self.spark.createDataFrame([], _LOG_SCHEMA)
             raise
 
