@@ -130,3 +130,21 @@ def test_session_time_zone_changes_nothing(spark, folder):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_empty_input(spark, tmp_path):
+    from faretrail.schemas import TRIP_LAYOUT, ZONE_LAYOUT
+    from tests.tables import HISTORICAL_LAYOUT, ZONES
+
+    folder = str(tmp_path)
+    spark.createDataFrame(ZONES, ZONE_LAYOUT).write.parquet(f"{folder}/taxi_zones.parquet")
+    spark.createDataFrame([], TRIP_LAYOUT).write.parquet(f"{folder}/yellow_trips.parquet")
+    spark.createDataFrame([], HISTORICAL_LAYOUT).write.parquet(f"{folder}/historical_trips.parquet")
+    assert rows(catalog.rideshare_total(spark, folder)) == [(None,)]
+    assert rows(catalog.export_total(spark, folder)) == [(None,)]
+    assert rows(catalog.global_mean(spark, folder)) == [(None,)]
+    assert rows(catalog.global_sum(spark, folder)) == [(None,)]
+    assert rows(catalog.distance_stats(spark, folder)) == [(0, 30, None, None, None, None)]
+    assert rows(catalog.rideshare_impact(spark, folder)) == []
+    assert rows(catalog.peak_hours(spark, folder)) == []
+    assert [r[1] for r in rows(catalog.rideshare_scenario_sweep(spark, folder))] == [None] * 6
