@@ -9,22 +9,26 @@ allows, so the join sees one row per id rather than one per trip.
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
 
-_checked: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+# Size checks already made, per session and plan: a lookup read again from
+# the same files in the same session is not counted again.
+_checked: dict[tuple[str, int, int], list[tuple[DataFrame, bool]]] = {}
 
 
 def fits_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``lookup`` holds at most ``max_rows`` rows, counted once per DataFrame."""
-    known = _checked.setdefault(lookup, {})
-    if max_rows not in known:
-        known[max_rows] = lookup.limit(max_rows + 1).count() <= max_rows
-    return known[max_rows]
+    """Whether ``lookup`` holds at most ``max_rows`` rows, counted once per session and plan."""
+    key = (lookup.sparkSession.sparkContext.applicationId, lookup.semanticHash(), max_rows)
+    seen = _checked.setdefault(key, [])
+    for df, fits in seen:
+        if df.sameSemantics(lookup):
+            return fits
+    fits = lookup.limit(max_rows + 1).count() <= max_rows
+    seen.append((lookup, fits))
+    return fits
 
 
 def sized_for_broadcast(
