@@ -54,3 +54,14 @@ def test_mean_is_a_scalar_subquery_not_a_join(spark, sf_small):
     text = plan(catalog.rideshare_impact(spark, sf_small))
     assert "Subquery" in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_lookup_over_the_bound_is_not_hinted(spark, sf_small):
+    from faretrail.operators.lookup import join_zone
+
+    trips = read_trips(spark, f"{sf_small}/yellow_trips.parquet")
+    zones = read_zones(spark, f"{sf_small}/taxi_zones.parquet")
+    small = join_zone(trips, zones)._jdf.queryExecution().optimizedPlan().toString()
+    large = join_zone(trips, zones, max_rows=100)._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in small.lower()
+    assert "strategy=broadcast" not in large.lower()
