@@ -482,3 +482,39 @@ SHAREABLE_BUCKET_SIZES = f"""
 SELECT trip_count AS bucket_size, COUNT(*) AS bucket_count, SUM(trip_count)::BIGINT AS trip_count
 FROM ({SHAREABLE_BUCKETS}) GROUP BY 1
 """
+
+# The same results in the order the analyses return them.
+LONG_TRIPS_PER_HOUR_RANKED = LONG_TRIPS_PER_HOUR + "ORDER BY trip_count DESC, pickup_hour\n"
+SHORT_TRIPS_PER_HOUR_RANKED = SHORT_TRIPS_PER_HOUR + "ORDER BY trip_count DESC, pickup_hour\n"
+LONG_TRIP_ROUTES_RANKED = LONG_TRIP_ROUTES + "ORDER BY trip_count DESC, pickup_location_id, dropoff_location_id\n"
+SHORT_TRIP_ROUTES_RANKED = SHORT_TRIP_ROUTES + "ORDER BY trip_count DESC, pickup_location_id, dropoff_location_id\n"
+TOP_ROUTES_PER_LENGTH_CLASS_RANKED = TOP_ROUTES_PER_LENGTH_CLASS + "ORDER BY is_long, route_rank\n"
+BUSIEST_ZONES_PER_HOUR_RANKED = BUSIEST_ZONES_PER_HOUR + "ORDER BY pickup_hour, zone_rank\n"
+TRIPS_PER_RATE_CODE_RANKED = TRIPS_PER_RATE_CODE + "ORDER BY trip_count DESC, rate_code NULLS FIRST\n"
+TRIPS_PER_PAYMENT_TYPE_RANKED = TRIPS_PER_PAYMENT_TYPE + "ORDER BY trip_count DESC, payment_type NULLS FIRST\n"
+TRIPS_PER_PAYMENT_SPELLING_RANKED = TRIPS_PER_PAYMENT_SPELLING + "ORDER BY trip_count DESC, payment_type NULLS FIRST\n"
+PAYMENT_TRENDS = COUNT_PER_PAYMENT_TYPE_AND_DATE + "ORDER BY payment_type NULLS FIRST, pickup_date DESC NULLS LAST\n"
+TRIPS_PER_RATE_CODE_AND_HOUR_RANKED = (
+    TRIPS_PER_RATE_CODE_AND_HOUR + "ORDER BY rate_code NULLS FIRST, trip_count DESC, pickup_hour\n"
+)
+_BY_REVENUE = "ORDER BY total_amount DESC NULLS LAST, pickup_location_id, time_bucket NULLS FIRST\n"
+_BY_IMPACT = "ORDER BY total_impact DESC NULLS LAST, pickup_location_id, time_bucket NULLS FIRST\n"
+SHAREABLE_BUCKETS_RANKED = SHAREABLE_BUCKETS + _BY_REVENUE
+SHAREABLE_BUCKETS_HISTORICAL_RANKED = SHAREABLE_BUCKETS_HISTORICAL + _BY_REVENUE
+SHAREABLE_BUCKET_IMPACT_RANKED = SHAREABLE_BUCKET_IMPACT + _BY_REVENUE
+EXPORT_BUCKETS_RANKED = EXPORT_BUCKETS + _BY_REVENUE
+EXPORT_BUCKET_IMPACT_RANKED = EXPORT_BUCKET_IMPACT + _BY_IMPACT
+EXPORT_BUCKET_IMPACT_CURRENT_LAYOUT_RANKED = EXPORT_BUCKET_IMPACT_CURRENT_LAYOUT + _BY_IMPACT
+TRIPS_PER_YEAR_AND_CAB_RANKED = TRIPS_PER_YEAR_AND_CAB + "ORDER BY pickup_year NULLS FIRST, cab_type\n"
+DISTINCT_ROUTES_PER_DATE_RANKED = DISTINCT_ROUTES_PER_DATE + "ORDER BY pickup_date\n"
+LENGTH_CLASSES_PER_HOUR_RANKED = LENGTH_CLASSES_PER_HOUR + "ORDER BY pickup_hour\n"
+PICKUPS_PER_BOROUGH_AND_DAY_RANKED = PICKUPS_PER_BOROUGH_AND_DAY + "ORDER BY borough, pickup_date\n"
+LENGTH_CLASSES_PER_BOROUGH_RANKED = LENGTH_CLASSES_PER_BOROUGH + "ORDER BY long_count DESC, borough\n"
+GRAND_TOTAL_PER_SHARE_RANKED = GRAND_TOTAL_PER_SHARE + "ORDER BY groupable_share\n"
+SHAREABLE_IMPACT_PER_BOROUGH_RANKED = SHAREABLE_IMPACT_PER_BOROUGH + "ORDER BY total_impact DESC NULLS LAST, borough\n"
+EXPORT_IMPACT_PER_MONTH_RANKED = EXPORT_IMPACT_PER_MONTH + "ORDER BY bucket_month NULLS FIRST\n"
+UNMATCHED_ZONE_IDS_RANKED = f"SELECT * FROM ({UNMATCHED_ZONE_IDS}) ORDER BY role, location_id NULLS FIRST\n"
+REPEATED_ROWS_PER_DATE_RANKED = REPEATED_ROWS_PER_DATE + "ORDER BY pickup_date\n"
+PICKUPS_PER_SERVICE_CLASS_RANKED = PICKUPS_PER_SERVICE_CLASS + "ORDER BY trip_count DESC, service_zone\n"
+SHAREABLE_BUCKET_SIZES_RANKED = SHAREABLE_BUCKET_SIZES + "ORDER BY bucket_size\n"
+DURATION_PER_HOUR_RANKED = DURATION_PER_HOUR + "ORDER BY pickup_hour\n"

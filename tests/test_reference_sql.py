@@ -48,44 +48,44 @@ CASES = {
     "pickups_by_borough": (catalog.pickups_by_borough, sql.PICKUPS_PER_BOROUGH),
     "peak_hours": (catalog.peak_hours, sql.BUSIEST_HOURS),
     "pickups_by_zone_and_hour": (catalog.pickups_by_zone_and_hour, sql.PICKUPS_PER_ZONE_AND_HOUR),
-    "top_zones_by_hour": (catalog.top_zones_by_hour, sql.BUSIEST_ZONES_PER_HOUR),
-    "daily_pickups_by_borough": (catalog.daily_pickups_by_borough, sql.PICKUPS_PER_BOROUGH_AND_DAY),
+    "top_zones_by_hour": (catalog.top_zones_by_hour, sql.BUSIEST_ZONES_PER_HOUR_RANKED),
+    "daily_pickups_by_borough": (catalog.daily_pickups_by_borough, sql.PICKUPS_PER_BOROUGH_AND_DAY_RANKED),
     "distance_stats": (catalog.distance_stats, sql.DISTANCE_SUMMARY_WITH_THRESHOLD),
-    "long_trips_by_hour": (catalog.long_trips_by_hour, sql.LONG_TRIPS_PER_HOUR),
-    "short_trips_by_hour": (catalog.short_trips_by_hour, sql.SHORT_TRIPS_PER_HOUR),
-    "trips_by_hour_and_length": (catalog.trips_by_hour_and_length, sql.LENGTH_CLASSES_PER_HOUR),
-    "long_trip_share_by_borough": (catalog.long_trip_share_by_borough, sql.LENGTH_CLASSES_PER_BOROUGH),
-    "long_trip_routes": (catalog.long_trip_routes, sql.LONG_TRIP_ROUTES),
-    "short_trip_routes": (catalog.short_trip_routes, sql.SHORT_TRIP_ROUTES),
+    "long_trips_by_hour": (catalog.long_trips_by_hour, sql.LONG_TRIPS_PER_HOUR_RANKED),
+    "short_trips_by_hour": (catalog.short_trips_by_hour, sql.SHORT_TRIPS_PER_HOUR_RANKED),
+    "trips_by_hour_and_length": (catalog.trips_by_hour_and_length, sql.LENGTH_CLASSES_PER_HOUR_RANKED),
+    "long_trip_share_by_borough": (catalog.long_trip_share_by_borough, sql.LENGTH_CLASSES_PER_BOROUGH_RANKED),
+    "long_trip_routes": (catalog.long_trip_routes, sql.LONG_TRIP_ROUTES_RANKED),
+    "short_trip_routes": (catalog.short_trip_routes, sql.SHORT_TRIP_ROUTES_RANKED),
     "route_counts_by_length": (catalog.route_counts_by_length, sql.ROUTES_PER_LENGTH_CLASS),
-    "top_routes_by_length": (catalog.top_routes_by_length, sql.TOP_ROUTES_PER_LENGTH_CLASS),
-    "distinct_routes_by_date": (catalog.distinct_routes_by_date, sql.DISTINCT_ROUTES_PER_DATE),
-    "rate_code_distribution": (catalog.rate_code_distribution, sql.TRIPS_PER_RATE_CODE),
-    "payment_distribution": (catalog.payment_distribution, sql.TRIPS_PER_PAYMENT_TYPE),
-    "payment_trends": (catalog.payment_trends, sql.COUNT_PER_PAYMENT_TYPE_AND_DATE),
-    "rate_code_by_hour": (catalog.rate_code_by_hour, sql.TRIPS_PER_RATE_CODE_AND_HOUR),
-    "rideshare_buckets": (catalog.rideshare_buckets, sql.SHAREABLE_BUCKETS),
-    "rideshare_impact": (catalog.rideshare_impact, sql.SHAREABLE_BUCKET_IMPACT),
+    "top_routes_by_length": (catalog.top_routes_by_length, sql.TOP_ROUTES_PER_LENGTH_CLASS_RANKED),
+    "distinct_routes_by_date": (catalog.distinct_routes_by_date, sql.DISTINCT_ROUTES_PER_DATE_RANKED),
+    "rate_code_distribution": (catalog.rate_code_distribution, sql.TRIPS_PER_RATE_CODE_RANKED),
+    "payment_distribution": (catalog.payment_distribution, sql.TRIPS_PER_PAYMENT_TYPE_RANKED),
+    "payment_trends": (catalog.payment_trends, sql.PAYMENT_TRENDS),
+    "rate_code_by_hour": (catalog.rate_code_by_hour, sql.TRIPS_PER_RATE_CODE_AND_HOUR_RANKED),
+    "rideshare_buckets": (catalog.rideshare_buckets, sql.SHAREABLE_BUCKETS_RANKED),
+    "rideshare_impact": (catalog.rideshare_impact, sql.SHAREABLE_BUCKET_IMPACT_RANKED),
     "rideshare_total": (catalog.rideshare_total, sql.SHAREABLE_GRAND_TOTAL),
     "rideshare_proposal_total": (catalog.rideshare_proposal_total, sql.PROPOSAL_GRAND_TOTAL),
-    "rideshare_scenario_sweep": (catalog.rideshare_scenario_sweep, sql.GRAND_TOTAL_PER_SHARE),
-    "rideshare_impact_by_borough": (catalog.rideshare_impact_by_borough, sql.SHAREABLE_IMPACT_PER_BOROUGH),
-    "export_buckets": (catalog.export_buckets, sql.EXPORT_BUCKETS),
-    "export_impact": (catalog.export_impact, sql.EXPORT_BUCKET_IMPACT),
+    "rideshare_scenario_sweep": (catalog.rideshare_scenario_sweep, sql.GRAND_TOTAL_PER_SHARE_RANKED),
+    "rideshare_impact_by_borough": (catalog.rideshare_impact_by_borough, sql.SHAREABLE_IMPACT_PER_BOROUGH_RANKED),
+    "export_buckets": (catalog.export_buckets, sql.EXPORT_BUCKETS_RANKED),
+    "export_impact": (catalog.export_impact, sql.EXPORT_BUCKET_IMPACT_RANKED),
     "export_total": (catalog.export_total, sql.EXPORT_GRAND_TOTAL),
-    "export_impact_by_month": (catalog.export_impact_by_month, sql.EXPORT_IMPACT_PER_MONTH),
-    "export_impact_current_layout": (catalog.export_impact_current_layout, sql.EXPORT_BUCKET_IMPACT_CURRENT_LAYOUT),
+    "export_impact_by_month": (catalog.export_impact_by_month, sql.EXPORT_IMPACT_PER_MONTH_RANKED),
+    "export_impact_current_layout": (catalog.export_impact_current_layout, sql.EXPORT_BUCKET_IMPACT_CURRENT_LAYOUT_RANKED),
     "pickups_by_zone_historical": (catalog.pickups_by_zone_historical, sql.PICKUPS_PER_ZONE_HISTORICAL),
     "pickups_by_borough_historical": (catalog.pickups_by_borough_historical, sql.PICKUPS_PER_BOROUGH_HISTORICAL),
     "peak_hours_historical": (catalog.peak_hours_historical, sql.BUSIEST_HOURS_HISTORICAL),
-    "payment_distribution_historical": (catalog.payment_distribution_historical, sql.TRIPS_PER_PAYMENT_SPELLING),
-    "rideshare_buckets_historical": (catalog.rideshare_buckets_historical, sql.SHAREABLE_BUCKETS_HISTORICAL),
-    "historical_trips_by_year": (catalog.historical_trips_by_year, sql.TRIPS_PER_YEAR_AND_CAB),
-    "repeated_rows_by_date": (catalog.repeated_rows_by_date, sql.REPEATED_ROWS_PER_DATE),
-    "unmatched_zone_trips": (catalog.unmatched_zone_trips, sql.UNMATCHED_ZONE_IDS),
-    "trip_duration_by_hour": (catalog.trip_duration_by_hour, sql.DURATION_PER_HOUR),
-    "pickups_by_service_zone": (catalog.pickups_by_service_zone, sql.PICKUPS_PER_SERVICE_CLASS),
-    "rideshare_bucket_sizes": (catalog.rideshare_bucket_sizes, sql.SHAREABLE_BUCKET_SIZES),
+    "payment_distribution_historical": (catalog.payment_distribution_historical, sql.TRIPS_PER_PAYMENT_SPELLING_RANKED),
+    "rideshare_buckets_historical": (catalog.rideshare_buckets_historical, sql.SHAREABLE_BUCKETS_HISTORICAL_RANKED),
+    "historical_trips_by_year": (catalog.historical_trips_by_year, sql.TRIPS_PER_YEAR_AND_CAB_RANKED),
+    "repeated_rows_by_date": (catalog.repeated_rows_by_date, sql.REPEATED_ROWS_PER_DATE_RANKED),
+    "unmatched_zone_trips": (catalog.unmatched_zone_trips, sql.UNMATCHED_ZONE_IDS_RANKED),
+    "trip_duration_by_hour": (catalog.trip_duration_by_hour, sql.DURATION_PER_HOUR_RANKED),
+    "pickups_by_service_zone": (catalog.pickups_by_service_zone, sql.PICKUPS_PER_SERVICE_CLASS_RANKED),
+    "rideshare_bucket_sizes": (catalog.rideshare_bucket_sizes, sql.SHAREABLE_BUCKET_SIZES_RANKED),
     "stream_pickups_by_zone": (streaming_catalog.stream_pickups_by_zone, sql.PICKUPS_PER_ZONE),
     "stream_rideshare_buckets": (streaming_catalog.stream_rideshare_buckets, sql.SHAREABLE_BUCKETS),
     "stream_export_buckets": (streaming_catalog.stream_export_buckets, sql.EXPORT_BUCKETS),
@@ -96,6 +96,13 @@ CASES = {
 ORDERED = {
     "count_by_key", "sort_by_measure", "sort_mixed_keys", "top_k", "pickups_by_zone", "pickups_by_borough",
     "peak_hours", "pickups_by_zone_historical", "pickups_by_borough_historical", "peak_hours_historical",
+    "long_trips_by_hour", "short_trips_by_hour", "long_trip_routes", "short_trip_routes", "top_routes_by_length",
+    "top_zones_by_hour", "rate_code_distribution", "payment_distribution", "payment_distribution_historical",
+    "payment_trends", "rate_code_by_hour", "rideshare_buckets", "rideshare_buckets_historical", "rideshare_impact",
+    "export_buckets", "export_impact", "export_impact_current_layout", "historical_trips_by_year",
+    "distinct_routes_by_date", "trips_by_hour_and_length", "daily_pickups_by_borough", "long_trip_share_by_borough",
+    "rideshare_scenario_sweep", "rideshare_impact_by_borough", "export_impact_by_month", "unmatched_zone_trips",
+    "repeated_rows_by_date", "pickups_by_service_zone", "rideshare_bucket_sizes", "trip_duration_by_hour",
 }
 
 
