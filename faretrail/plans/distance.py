@@ -16,7 +16,10 @@ from faretrail.operators.lookup import join_zone
 from faretrail.operators.ordering import sort_by_count
 
 QUANTILES = (0.25, 0.5, 0.75, 0.99)
-QUANTILE_ACCURACY = 10_000
+# Rank error of 1/1000 of the hour's count: ten times inside a 1% target, and
+# a tenth of the default's per-task summary size, which is what each map task
+# sends for each hour.
+QUANTILE_ACCURACY = 1_000
 
 
 def summary_stats(trips: DataFrame) -> DataFrame:
@@ -71,7 +74,8 @@ def distance_quantiles_by_hour(
 
     ``percentile_approx`` keeps a mergeable quantile summary per task, so the
     hour groups never gather their rows; with the default accuracy each
-    reported value's rank is within 0.01% of the exact one.
+    reported value is an actual distance whose rank is within 0.1% of the
+    hour's count from the exact rank.
     """
     d = F.col("trip_distance")
     valid = F.when(d.isNotNull() & ~F.isnan(d), d)
