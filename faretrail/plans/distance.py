@@ -16,10 +16,12 @@ from faretrail.operators.lookup import join_zone
 from faretrail.operators.ordering import sort_by_count
 
 QUANTILES = (0.25, 0.5, 0.75, 0.99)
-# Rank error of 1/1000 of the hour's count: ten times inside a 1% target, and
-# a tenth of the default's per-task summary size, which is what each map task
-# sends for each hour.
-QUANTILE_ACCURACY = 1_000
+# KLL sketch size: rank error about 0.3% of the hour's count at 99% confidence,
+# well inside a 1% target; a full sketch holds a few thousand values.
+SKETCH_K = 1000
+# Map tasks are spread over this many first-level merges per hour, so the 24
+# hour groups never make 24 tasks merge every map task's sketch.
+SKETCH_SPREAD = 64
 
 
 def summary_stats(trips: DataFrame) -> DataFrame:
@@ -68,24 +70,31 @@ def trips_by_hour_and_length(trips: DataFrame, threshold: float = LONG_TRIP_MILE
 
 
 def distance_quantiles_by_hour(
-    trips: DataFrame, quantiles=QUANTILES, accuracy: int = QUANTILE_ACCURACY
+    trips: DataFrame, quantiles=QUANTILES, k: int = SKETCH_K, spread: int = SKETCH_SPREAD
 ) -> DataFrame:
     """Approximate distance quantiles per pickup hour beside the exact count.
 
-    ``percentile_approx`` keeps a mergeable quantile summary per task, so the
-    hour groups never gather their rows; with the default accuracy each
-    reported value is an actual distance whose rank is within 0.1% of the
-    hour's count from the exact rank.
+    Each map task builds one mergeable KLL sketch per hour.  Sketches are
+    merged in two steps: per (hour, task group), then per hour, so the merge
+    work of an hour is spread over ``spread`` tasks.  Every reported value is
+    a distance of that hour; its rank is within about 0.3% of the hour's
+    count of the exact rank.  NULL and NaN distances are left out.
     """
     d = F.col("trip_distance")
     valid = F.when(d.isNotNull() & ~F.isnan(d), d)
-    names = [f"p{round(q * 100)}" for q in quantiles]
-    summary = trips.groupBy(pickup_hour(F.col("pickup_ts")).alias("pickup_hour")).agg(
-        F.count(valid).alias("trip_count"),
-        F.percentile_approx(valid, list(quantiles), accuracy).alias("q"),
+    first = trips.groupBy(
+        pickup_hour(F.col("pickup_ts")).alias("pickup_hour"),
+        (F.spark_partition_id() % F.lit(spread)).alias("task_group"),
+    ).agg(F.count(valid).alias("trip_count"), F.kll_sketch_agg_double(valid, k).alias("sketch"))
+    per_hour = first.groupBy("pickup_hour").agg(
+        F.sum("trip_count").alias("trip_count"), F.kll_merge_agg_double("sketch", k).alias("sketch")
     )
-    return summary.select(
-        "pickup_hour", "trip_count", *[F.col("q")[i].alias(n) for i, n in enumerate(names)]
+    names = [f"p{round(q * 100)}" for q in quantiles]
+    values = F.kll_sketch_get_quantile_double("sketch", F.array(*[F.lit(float(q)) for q in quantiles]))
+    return per_hour.select(
+        "pickup_hour",
+        "trip_count",
+        *[F.when(F.col("trip_count") > 0, values[i]).alias(n) for i, n in enumerate(names)],
     ).orderBy("pickup_hour")
 
 

@@ -148,3 +148,12 @@ def test_empty_input(spark, tmp_path):
     assert rows(catalog.rideshare_impact(spark, folder)) == []
     assert rows(catalog.peak_hours(spark, folder)) == []
     assert [r[1] for r in rows(catalog.rideshare_scenario_sweep(spark, folder))] == [None] * 6
+
+
+def test_quantiles_with_an_hour_of_only_missing_distances(spark, folder):
+    got = {r.pickup_hour: r for r in catalog.distance_quantiles_by_hour(spark, folder).collect()}
+    # Hour 23 holds one trip with a NaN distance: counted as a row, no quantiles.
+    assert got[23].trip_count == 0 and got[23].p50 is None
+    assert got[10].trip_count == 5
+    assert got[10].p25 <= got[10].p50 <= got[10].p75 <= got[10].p99
+    assert {got[10].p25, got[10].p50, got[10].p75, got[10].p99} <= {30.0, 29.99, 0.0, -1.0}

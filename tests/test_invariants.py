@@ -51,7 +51,9 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
     assert a == b
 
 
-def test_distance_quantiles_within_one_percent_of_rank(spark, sf_small):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_distance_quantiles_within_one_percent_of_rank(spark, data_root, tables):
+    sf_small = str(data_root / tables)
     got = catalog.distance_quantiles_by_hour(spark, sf_small).toPandas()
     trips = catalog.trips(spark, sf_small).select(F.hour("pickup_ts").alias("h"), "trip_distance").toPandas()
     trips = trips.dropna()
