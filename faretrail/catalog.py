@@ -421,3 +421,13 @@ def pickups_by_service_zone(spark: SparkSession, folder: str) -> DataFrame:
 
 def rideshare_bucket_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return rideshare.rideshare_bucket_sizes(trips(spark, folder), zones(spark, folder))
+
+
+def fare_components_by_payment_type(spark: SparkSession, folder: str) -> DataFrame:
+    parts = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge")
+    priced = read_trips(spark, f"{folder}/yellow_trips.parquet", extra=parts)
+    return payments.fare_components_by_payment_type(priced)
+
+
+def airport_pickups_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.pickups_by_service_zone_and_day(trips(spark, folder), zones(spark, folder), "Airports")

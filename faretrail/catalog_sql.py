@@ -518,3 +518,16 @@ REPEATED_ROWS_PER_DATE_RANKED = REPEATED_ROWS_PER_DATE + "ORDER BY pickup_date\n
 PICKUPS_PER_SERVICE_CLASS_RANKED = PICKUPS_PER_SERVICE_CLASS + "ORDER BY trip_count DESC, service_zone\n"
 SHAREABLE_BUCKET_SIZES_RANKED = SHAREABLE_BUCKET_SIZES + "ORDER BY bucket_size\n"
 DURATION_PER_HOUR_RANKED = DURATION_PER_HOUR + "ORDER BY pickup_hour\n"
+
+FARE_COMPONENTS_PER_PAYMENT_TYPE = "SELECT payment_type, COUNT(*) AS trip_count, " + ", ".join(
+    MONEY_SUM.replace("total_amount", c) + f" AS {c}"
+    for c in ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount")
+) + "\nFROM yellow_trips GROUP BY 1 ORDER BY trip_count DESC, payment_type NULLS FIRST\n"
+
+AIRPORT_PICKUPS_PER_DAY = """
+SELECT z.LocationID AS location_id, z.Zone AS zone_name, CAST(t.tpep_pickup_datetime AS DATE) AS pickup_date,
+       COUNT(*) AS trip_count
+FROM yellow_trips t JOIN taxi_zones z ON t.PULocationID = z.LocationID
+WHERE z.service_zone = 'Airports'
+GROUP BY 1, 2, 3 ORDER BY pickup_date, location_id
+"""

@@ -109,3 +109,14 @@ def pickups_by_service_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("zone_count"), F.sum("trip_count").alias("trip_count"))
         .orderBy(F.desc("trip_count"), "service_zone")
     )
+
+
+def pickups_by_service_zone_and_day(trips: DataFrame, zones: DataFrame, service_zone: str = "Airports") -> DataFrame:
+    """Daily pickups in the zones of one service class (airports by default), per zone."""
+    counts = count_by(trips, "pickup_location_id", pickup_date(F.col("pickup_ts")).alias("pickup_date"))
+    chosen = zones.where(F.col("service_zone") == F.lit(service_zone))
+    return (
+        join_zone(counts, chosen, columns=("zone_name",))
+        .select(F.col("pickup_location_id").alias("location_id"), "zone_name", "pickup_date", "trip_count")
+        .orderBy("pickup_date", "location_id")
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faretrail.functions.money import money_sum
 from faretrail.functions.timekeys import pickup_date, pickup_hour
 from faretrail.operators.aggregates import count_by
 from faretrail.operators.ordering import sort_by_count, with_position
@@ -51,3 +52,21 @@ def rate_code_by_hour(trips: DataFrame) -> DataFrame:
     """Trips per rate code and pickup hour: code ascending, then busiest hour first."""
     counts = count_by(trips, "rate_code", pickup_hour(F.col("pickup_ts")).alias("pickup_hour"))
     return counts.orderBy(F.asc_nulls_first("rate_code"), F.desc("trip_count"), "pickup_hour")
+
+
+FARE_COMPONENTS = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount")
+
+
+def fare_components_by_payment_type(trips: DataFrame) -> DataFrame:
+    """Exact sums of every fare component per payment type.
+
+    Needs the component columns (read the trips with ``extra`` naming
+    ``fare_amount``, ``extra``, ``mta_tax``, ``tip_amount``, ``tolls_amount``
+    and ``improvement_surcharge``).  Tips are recorded for card payments
+    only, which this makes visible per type.
+    """
+    return (
+        trips.groupBy("payment_type")
+        .agg(F.count(F.lit(1)).alias("trip_count"), *[money_sum(F.col(c)).alias(c) for c in FARE_COMPONENTS])
+        .orderBy(F.desc("trip_count"), "payment_type")
+    )
