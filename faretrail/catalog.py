@@ -431,3 +431,7 @@ def fare_components_by_payment_type(spark: SparkSession, folder: str) -> DataFra
 
 def airport_pickups_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return demand.pickups_by_service_zone_and_day(trips(spark, folder), zones(spark, folder), "Airports")
+
+
+def rideshare_route_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    return rideshare.rideshare_route_buckets(trips(spark, folder), zones(spark, folder))

@@ -531,3 +531,15 @@ FROM yellow_trips t JOIN taxi_zones z ON t.PULocationID = z.LocationID
 WHERE z.service_zone = 'Airports'
 GROUP BY 1, 2, 3 ORDER BY pickup_date, location_id
 """
+
+SHAREABLE_ROUTE_BUCKETS = f"""
+SELECT c.pickup_location_id, c.dropoff_location_id, c.time_bucket, pu.Zone AS pickup_zone, dz.Zone AS dropoff_zone,
+       c.trip_count, c.total_amount
+FROM (SELECT PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id,
+             {FLOOR_BUCKET.format(ts="tpep_pickup_datetime")} AS time_bucket,
+             COUNT(*) AS trip_count, {MONEY_SUM} AS total_amount
+      FROM yellow_trips WHERE passenger_count < 3 GROUP BY 1, 2, 3) c
+JOIN taxi_zones pu ON c.pickup_location_id = pu.LocationID
+JOIN taxi_zones dz ON c.dropoff_location_id = dz.LocationID
+ORDER BY trip_count DESC, pickup_location_id, dropoff_location_id, time_bucket NULLS FIRST
+"""

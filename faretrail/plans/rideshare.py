@@ -28,7 +28,7 @@ from faretrail.functions.scenario import (
 from faretrail.functions.timekeys import bucket_label, floor_bucket, nearest_bucket_id
 from faretrail.operators.aggregates import count_and_revenue, mean_fare
 from faretrail.operators.filters import SHAREABLE_PASSENGER_LIMIT, shareable_trips
-from faretrail.operators.lookup import join_zone, known_zone_ids
+from faretrail.operators.lookup import join_route_zones, join_zone, known_zone_ids
 
 BUCKET_MINUTES = 5
 BUCKET_SECONDS = 300
@@ -219,3 +219,31 @@ def rideshare_bucket_sizes(trips: DataFrame, zones: DataFrame, **kw) -> DataFram
         .agg(F.count(F.lit(1)).alias("bucket_count"), F.sum("trip_count").alias("trip_count"))
         .orderBy("bucket_size")
     )
+
+
+def rideshare_route_buckets(
+    trips: DataFrame,
+    zones: DataFrame,
+    passenger_limit: int = SHAREABLE_PASSENGER_LIMIT,
+    minutes: int = BUCKET_MINUTES,
+) -> DataFrame:
+    """Shareable trips per pickup zone, drop-off zone and floor bucket.
+
+    A stricter view of sharing than the pickup-only buckets: trips in one row
+    start in the same zone within the same slot and also end in the same
+    zone.  Both ends must name a zone.  Busiest first, ties by ids and slot.
+    """
+    counts = count_and_revenue(
+        shareable_trips(trips, passenger_limit),
+        "pickup_location_id",
+        "dropoff_location_id",
+        floor_bucket(F.col("pickup_ts"), minutes).alias("time_bucket"),
+    )
+    return (
+        join_route_zones(counts, zones)
+        .select(
+            "pickup_location_id", "dropoff_location_id", "time_bucket", "pickup_zone", "dropoff_zone",
+            "trip_count", "total_amount",
+        )
+        .orderBy(F.desc("trip_count"), "pickup_location_id", "dropoff_location_id", F.asc_nulls_first("time_bucket"))
+    )

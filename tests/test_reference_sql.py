@@ -88,6 +88,7 @@ CASES = {
     "rideshare_bucket_sizes": (catalog.rideshare_bucket_sizes, sql.SHAREABLE_BUCKET_SIZES_RANKED),
     "fare_components_by_payment_type": (catalog.fare_components_by_payment_type, sql.FARE_COMPONENTS_PER_PAYMENT_TYPE),
     "airport_pickups_by_day": (catalog.airport_pickups_by_day, sql.AIRPORT_PICKUPS_PER_DAY),
+    "rideshare_route_buckets": (catalog.rideshare_route_buckets, sql.SHAREABLE_ROUTE_BUCKETS),
     "stream_pickups_by_zone": (streaming_catalog.stream_pickups_by_zone, sql.PICKUPS_PER_ZONE),
     "stream_rideshare_buckets": (streaming_catalog.stream_rideshare_buckets, sql.SHAREABLE_BUCKETS),
     "stream_export_buckets": (streaming_catalog.stream_export_buckets, sql.EXPORT_BUCKETS),
@@ -105,7 +106,7 @@ ORDERED = {
     "distinct_routes_by_date", "trips_by_hour_and_length", "daily_pickups_by_borough", "long_trip_share_by_borough",
     "rideshare_scenario_sweep", "rideshare_impact_by_borough", "export_impact_by_month", "unmatched_zone_trips",
     "repeated_rows_by_date", "pickups_by_service_zone", "rideshare_bucket_sizes", "trip_duration_by_hour",
-    "fare_components_by_payment_type", "airport_pickups_by_day",
+    "fare_components_by_payment_type", "airport_pickups_by_day", "rideshare_route_buckets",
 }
 
 
