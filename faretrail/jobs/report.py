@@ -4,9 +4,10 @@ The trips are scanned a handful of times, each scan reading only the
 columns it needs, into small base aggregates that are written under
 ``OUTPUT/_base`` first:
 
-- trips per (pickup id, pickup hour, length class) — demand and length by hour;
+- trips per (pickup id, pickup date, pickup hour, length class) — demand and
+  trip length by zone, borough, day and hour;
 - trips per (long flag, pickup id, drop-off id) for known zones — routes;
-- trips per (payment type, rate code, pickup date) — payment analyses;
+- trips per (payment type, rate code, pickup date, pickup hour) — payment analyses;
 - one row of distance statistics and exact fare sum and count — the mean fare;
 - shareable trips per (known pickup zone, floor bucket) — ride sharing;
 - trips per zone id that names no zone — data quality.
@@ -35,7 +36,7 @@ from faretrail.operators.filters import LONG_TRIP_MILES, is_long, is_short
 from faretrail.operators.lookup import join_route_zones, join_zone
 from faretrail.operators.ordering import by_count_desc, sort_by_count, top_k_per_group
 from faretrail.plans import quality, rideshare
-from faretrail.plans.demand import PEAK_HOURS
+from faretrail.plans.demand import PEAK_HOURS, TOP_ZONES
 from faretrail.plans.routes import ROUTE_COLUMNS, TOP_ROUTES
 from faretrail.session import new_state_path
 from faretrail.sources.trips import read_trips
@@ -51,14 +52,12 @@ def base_aggregates(trips: DataFrame, zones: DataFrame, threshold: float = LONG_
         trips.where(F.col("trip_distance").isNotNull()).withColumn("is_long", is_long(threshold)),
         "is_long", "pickup_location_id", "dropoff_location_id",
     )
+    day = pickup_date(F.col("pickup_ts")).alias("pickup_date")
+    hour = pickup_hour(F.col("pickup_ts")).alias("pickup_hour")
     return {
-        "zone_hour_length": count_by(
-            trips, "pickup_location_id", pickup_hour(F.col("pickup_ts")).alias("pickup_hour"), length_class
-        ),
+        "zone_day_hour_length": count_by(trips, "pickup_location_id", day, hour, length_class),
         "routes": join_route_zones(routes, zones).select("is_long", *ROUTE_COLUMNS),
-        "payment_rate_date": count_by(
-            trips, "payment_type", "rate_code", pickup_date(F.col("pickup_ts")).alias("pickup_date")
-        ),
+        "payment_rate_day_hour": count_by(trips, "payment_type", "rate_code", day, hour),
         "totals": trips.agg(*distance_summary(trips), money_mean(F.col("total_amount")).alias("mean_total_amount")),
         "shareable_buckets": rideshare.shareable_buckets(trips, zones),
         "unmatched_zone_trips": quality.unmatched_zone_trips(trips, zones),
@@ -69,15 +68,32 @@ def _sum_counts(df: DataFrame, *keys) -> DataFrame:
     return df.groupBy(*keys).agg(F.sum("trip_count").alias("trip_count"))
 
 
+def _class_count(name: str):
+    return F.sum(F.when(F.col("length_class") == name, F.col("trip_count")).otherwise(F.lit(0))).alias(f"{name}_count")
+
+
 def derived(base: dict[str, DataFrame], zones: DataFrame, threshold: int = LONG_TRIP_MILES) -> dict[str, DataFrame]:
     """Every analysis of the report, from the written base aggregates."""
-    zhl = base["zone_hour_length"]
-    by_hour = zhl.where(F.col("pickup_hour").isNotNull())
-    zone_totals = join_zone(_sum_counts(zhl, "pickup_location_id"), zones).select(
+    zdhl = base["zone_day_hour_length"]
+    by_hour = zdhl.where(F.col("pickup_hour").isNotNull())
+    zone_totals = join_zone(_sum_counts(zdhl, "pickup_location_id"), zones).select(
         F.col("pickup_location_id").alias("location_id"), "borough", "zone_name", "trip_count"
     )
+    zone_hours = join_zone(_sum_counts(zdhl, "pickup_location_id", "pickup_hour"), zones).select(
+        F.col("pickup_location_id").alias("location_id"), "borough", "zone_name", "pickup_hour", "trip_count"
+    )
+    zone_lengths = join_zone(
+        zdhl.groupBy("pickup_location_id").agg(
+            _class_count("long"), _class_count("short"), F.sum("trip_count").alias("trip_count")
+        ),
+        zones,
+        columns=("borough",),
+    )
+    hour_lengths = zdhl.groupBy("pickup_hour").agg(
+        _class_count("long"), _class_count("short"), _class_count("none")
+    ).withColumnRenamed("none_count", "null_count")
     routes = base["routes"]
-    prd = base["payment_rate_date"]
+    prdh = base["payment_rate_day_hour"]
     totals = base["totals"]
     mean = totals.select("mean_total_amount").scalar()
     buckets = base["shareable_buckets"]
@@ -90,6 +106,14 @@ def derived(base: dict[str, DataFrame], zones: DataFrame, threshold: int = LONG_
     return {
         "pickups_by_zone": sort_by_count(zone_totals, "location_id"),
         "pickups_by_borough": sort_by_count(_sum_counts(zone_totals, "borough"), "borough"),
+        "pickups_by_zone_and_hour": zone_hours,
+        "top_zones_by_hour": top_k_per_group(zone_hours, ["pickup_hour"], by_count_desc("location_id"), TOP_ZONES, "zone_rank")
+        .select("pickup_hour", "zone_rank", "location_id", "borough", "zone_name", "trip_count")
+        .orderBy("pickup_hour", "zone_rank"),
+        "daily_pickups_by_borough": _sum_counts(
+            join_zone(_sum_counts(zdhl, "pickup_location_id", "pickup_date"), zones, columns=("borough",)),
+            "borough", "pickup_date",
+        ).orderBy("borough", "pickup_date"),
         "peak_hours": _sum_counts(by_hour, "pickup_hour").orderBy(*by_count_desc("pickup_hour")).limit(PEAK_HOURS),
         "distance_stats": totals.select(
             "trip_count", F.lit(threshold).cast("int").alias("threshold"),
@@ -101,14 +125,21 @@ def derived(base: dict[str, DataFrame], zones: DataFrame, threshold: int = LONG_
         "short_trips_by_hour": sort_by_count(
             _sum_counts(by_hour.where(F.col("length_class") == "short"), "pickup_hour"), "pickup_hour"
         ),
+        "trips_by_hour_and_length": hour_lengths.orderBy("pickup_hour"),
+        "long_trip_share_by_borough": zone_lengths.groupBy("borough")
+        .agg(*[F.sum(c).alias(c) for c in ("long_count", "short_count", "trip_count")])
+        .orderBy(F.desc("long_count"), "borough"),
         "long_trip_routes": routes.where("is_long").select(*ROUTE_COLUMNS).orderBy(*route_order),
         "short_trip_routes": routes.where(~F.col("is_long")).select(*ROUTE_COLUMNS).orderBy(*route_order),
         "top_routes_by_length": top_k_per_group(routes, ["is_long"], route_order, TOP_ROUTES, "route_rank")
         .select("is_long", "route_rank", *ROUTE_COLUMNS)
         .orderBy("is_long", "route_rank"),
-        "rate_code_distribution": sort_by_count(_sum_counts(prd, "rate_code"), "rate_code"),
-        "payment_distribution": sort_by_count(_sum_counts(prd, "payment_type"), "payment_type"),
-        "payment_trends": _sum_counts(prd, "payment_type", "pickup_date").orderBy(
+        "rate_code_distribution": sort_by_count(_sum_counts(prdh, "rate_code"), "rate_code"),
+        "rate_code_by_hour": _sum_counts(prdh, "rate_code", "pickup_hour").orderBy(
+            F.asc_nulls_first("rate_code"), F.desc("trip_count"), "pickup_hour"
+        ),
+        "payment_distribution": sort_by_count(_sum_counts(prdh, "payment_type"), "payment_type"),
+        "payment_trends": _sum_counts(prdh, "payment_type", "pickup_date").orderBy(
             F.asc_nulls_first("payment_type"), F.desc_nulls_last("pickup_date")
         ),
         "rideshare_buckets": buckets.orderBy(
@@ -120,6 +151,9 @@ def derived(base: dict[str, DataFrame], zones: DataFrame, threshold: int = LONG_
         .orderBy(F.desc_nulls_last("total_amount"), "pickup_location_id", F.asc_nulls_first("time_bucket")),
         "rideshare_total": total_at(REPORT_SCENARIO),
         "rideshare_proposal_total": total_at(EXPORT_SCENARIO),
+        "rideshare_scenario_sweep": rideshare.sweep_totals(buckets.agg(n.alias("n")), mean),
+        "rideshare_impact_by_borough": rideshare.impact_by_borough(buckets, mean),
+        "rideshare_bucket_sizes": rideshare.bucket_sizes(buckets),
         "unmatched_zone_trips": base["unmatched_zone_trips"],
     }
 
@@ -167,7 +201,9 @@ def _is_small(name: str) -> bool:
     return name in (
         "pickups_by_zone", "pickups_by_borough", "peak_hours", "distance_stats", "long_trips_by_hour",
         "short_trips_by_hour", "top_routes_by_length", "rate_code_distribution", "payment_distribution",
-        "payment_trends", "rideshare_total", "rideshare_proposal_total", "totals",
+        "payment_trends", "rideshare_total", "rideshare_proposal_total", "totals", "top_zones_by_hour",
+        "trips_by_hour_and_length", "long_trip_share_by_borough", "rate_code_by_hour", "rideshare_scenario_sweep",
+        "rideshare_impact_by_borough", "rideshare_bucket_sizes", "daily_pickups_by_borough",
     )
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.functions.scenario import (
@@ -110,13 +110,18 @@ def rideshare_scenario_sweep(
     base: RideShareScenario = REPORT_SCENARIO,
 ) -> DataFrame:
     """The report's grand total for each groupable share in ``shares``."""
-    n = F.count(F.lit(1))
-    counted = shareable_known_trips(trips, zones).agg(n.alias("n"))
+    counted = shareable_known_trips(trips, zones).agg(F.count(F.lit(1)).alias("n"))
+    return sweep_totals(counted, mean_fare(trips), shares, base)
+
+
+def sweep_totals(
+    counted: DataFrame, mean: Column, shares: Sequence[float] = SWEEP_SHARES, base: RideShareScenario = REPORT_SCENARIO
+) -> DataFrame:
+    """One row per share from a one-row count ``n`` of bucketed trips and the mean fare."""
     rows = counted.select("n", F.explode(F.array(*[F.lit(float(g)) for g in shares])).alias("groupable_share"))
-    m = mean_fare(trips)
     a, c, d, p = base.acceptance, base.cost_reduction, base.discount, base.refusal_surcharge
     grouped = F.col("n").cast("double") * F.col("groupable_share")
-    total = grouped * F.lit(a) * (F.lit(c) * m - F.lit(d)) + grouped * F.lit(1 - a) * F.lit(p)
+    total = grouped * F.lit(a) * (F.lit(c) * mean - F.lit(d)) + grouped * F.lit(1 - a) * F.lit(p)
     return rows.select(
         "groupable_share", F.when(F.col("n") > 0, total).alias("grand_total")
     ).orderBy("groupable_share")
@@ -126,14 +131,17 @@ def rideshare_impact_by_borough(
     trips: DataFrame, zones: DataFrame, scenario: RideShareScenario = REPORT_SCENARIO
 ) -> DataFrame:
     """The report's bucket impacts summed per pickup borough."""
-    per_borough = (
-        shareable_buckets(trips, zones)
-        .groupBy("borough")
-        .agg(F.count(F.lit(1)).alias("bucket_count"), F.sum("trip_count").alias("trip_count"))
+    return impact_by_borough(shareable_buckets(trips, zones), mean_fare(trips), scenario)
+
+
+def impact_by_borough(buckets: DataFrame, mean: Column, scenario: RideShareScenario = REPORT_SCENARIO) -> DataFrame:
+    """Buckets, trips and total impact per borough, from bucket rows and the mean fare."""
+    per_borough = buckets.groupBy("borough").agg(
+        F.count(F.lit(1)).alias("bucket_count"), F.sum("trip_count").alias("trip_count")
     )
     return per_borough.select(
         "borough", "bucket_count", "trip_count",
-        scenario.total_impact(F.col("trip_count"), mean_fare(trips)).alias("total_impact"),
+        scenario.total_impact(F.col("trip_count"), mean).alias("total_impact"),
     ).orderBy(F.desc_nulls_last("total_impact"), "borough")
 
 
@@ -213,9 +221,13 @@ def rideshare_bucket_sizes(trips: DataFrame, zones: DataFrame, **kw) -> DataFram
     The report's scenario counts every bucket, but a trip alone in its bucket
     has no partner to share with; this shows how many trips actually have one.
     """
+    return bucket_sizes(shareable_buckets(trips, zones, **kw))
+
+
+def bucket_sizes(buckets: DataFrame) -> DataFrame:
+    """Buckets and trips per bucket size, from bucket rows."""
     return (
-        shareable_buckets(trips, zones, **kw)
-        .groupBy(F.col("trip_count").alias("bucket_size"))
+        buckets.groupBy(F.col("trip_count").alias("bucket_size"))
         .agg(F.count(F.lit(1)).alias("bucket_count"), F.sum("trip_count").alias("trip_count"))
         .orderBy("bucket_size")
     )

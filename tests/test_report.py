@@ -10,7 +10,10 @@ from tests.helpers import rows_of
 
 ANALYSES = {"pickups_by_zone", "pickups_by_borough", "peak_hours", "payment_trends", "top_routes_by_length",
            "long_trips_by_hour", "short_trips_by_hour", "rate_code_distribution", "payment_distribution",
-           "long_trip_routes", "short_trip_routes", "rideshare_buckets", "rideshare_impact"}
+           "long_trip_routes", "short_trip_routes", "rideshare_buckets", "rideshare_impact",
+           "pickups_by_zone_and_hour", "top_zones_by_hour", "daily_pickups_by_borough", "trips_by_hour_and_length",
+           "long_trip_share_by_borough", "rate_code_by_hour", "rideshare_scenario_sweep",
+           "rideshare_impact_by_borough", "rideshare_bucket_sizes"}
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +26,7 @@ def written(spark, sf_small, tmp_path_factory):
 
 
 def test_every_analysis_written(written):
-    assert len(written) == 17
+    assert len(written) == 26
     assert all(r.row_count >= 0 for r in written.values())
 
 
