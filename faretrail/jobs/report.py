@@ -173,7 +173,7 @@ def _write_all(frames: dict[str, DataFrame], folder: str, parallel: int) -> dict
         return dict(pool.map(write, frames.items()))
 
 
-def run(spark: SparkSession, trips_path: str, zones_path: str, output: str, parallel: int = 4) -> DataFrame:
+def run(spark: SparkSession, trips_path: str, zones_path: str, output: str, parallel: int = 8) -> DataFrame:
     """Write every analysis under ``output``; return one row per analysis with its row count.
 
     The base aggregates are written first; the analyses derived from them are
