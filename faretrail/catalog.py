@@ -435,3 +435,7 @@ def airport_pickups_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def rideshare_route_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return rideshare.rideshare_route_buckets(trips(spark, folder), zones(spark, folder))
+
+
+def rideshare_route_total(spark: SparkSession, folder: str) -> DataFrame:
+    return rideshare.rideshare_route_total(trips(spark, folder), zones(spark, folder))

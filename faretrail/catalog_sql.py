@@ -543,3 +543,16 @@ JOIN taxi_zones pu ON c.pickup_location_id = pu.LocationID
 JOIN taxi_zones dz ON c.dropoff_location_id = dz.LocationID
 ORDER BY trip_count DESC, pickup_location_id, dropoff_location_id, time_bucket NULLS FIRST
 """
+
+SHAREABLE_ROUTE_GRAND_TOTAL = f"""
+SELECT COUNT(*) AS shared_bucket_count, COALESCE(SUM(trip_count), 0) AS shared_trip_count,
+       CASE WHEN SUM(trip_count) > 0 THEN {_impact("SUM(trip_count)", "0.3", MEAN_FARE_YELLOW)} END AS grand_total
+FROM (SELECT PULocationID, DOLocationID, {FLOOR_BUCKET.format(ts="tpep_pickup_datetime")} AS time_bucket,
+             COUNT(*) AS trip_count
+      FROM yellow_trips
+      WHERE passenger_count < 3
+        AND PULocationID IN (SELECT LocationID FROM taxi_zones)
+        AND DOLocationID IN (SELECT LocationID FROM taxi_zones)
+      GROUP BY 1, 2, 3
+      HAVING COUNT(*) >= 2)
+"""

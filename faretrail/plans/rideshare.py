@@ -259,3 +259,37 @@ def rideshare_route_buckets(
         )
         .orderBy(F.desc("trip_count"), "pickup_location_id", "dropoff_location_id", F.asc_nulls_first("time_bucket"))
     )
+
+
+def rideshare_route_total(
+    trips: DataFrame,
+    zones: DataFrame,
+    scenario: RideShareScenario = REPORT_SCENARIO,
+    passenger_limit: int = SHAREABLE_PASSENGER_LIMIT,
+    minutes: int = BUCKET_MINUTES,
+) -> DataFrame:
+    """One row: the scenario applied only to trips that have a partner on their route.
+
+    ``rideshare_total`` counts every shareable trip, even one alone in its
+    slot.  Here a trip counts only when at least one other shareable trip
+    starts in the same zone within the same slot and ends in the same zone.
+    Trips are counted per route and slot first (partial aggregation before
+    the shuffle, so a hot route costs one row per map task); the zone check
+    is a semi join of the far smaller bucket rows against the zone ids, and
+    the scenario is applied once to the summed count since it is linear.
+    Gives the number of such buckets, their trips, and NULL for the total
+    when no trip has a partner.
+    """
+    counts = shareable_trips(trips, passenger_limit).groupBy(
+        "pickup_location_id",
+        "dropoff_location_id",
+        floor_bucket(F.col("pickup_ts"), minutes).alias("time_bucket"),
+    ).agg(F.count(F.lit(1)).alias("trip_count"))
+    known = known_zone_ids(known_zone_ids(counts, zones, "pickup_location_id"), zones, "dropoff_location_id")
+    shared = known.filter(F.col("trip_count") >= 2)
+    n = F.sum("trip_count")
+    return shared.agg(
+        F.count(F.lit(1)).alias("shared_bucket_count"),
+        F.coalesce(n, F.lit(0)).alias("shared_trip_count"),
+        F.when(n > 0, scenario.total_impact(n, mean_fare(trips))).alias("grand_total"),
+    )

@@ -116,3 +116,19 @@ def test_rideshare_total(spark, folder):
     want = grouped * 0.3 * (0.6 * m - 5.0) + grouped * 0.7 * 2.0
     (got,) = catalog.rideshare_total(spark, path).first()
     assert got == want
+
+
+def test_rideshare_route_total(spark, folder):
+    path, trips = folder
+    amounts = [Decimal(str(r[16])) for r in trips]
+    m = float(sum(amounts)) / len(amounts)
+    routes = Counter()
+    for r in trips:
+        if r[3] is not None and r[3] < 3 and r[7] in ZONE and r[8] in ZONE:
+            t = r[1]
+            routes[(r[7], r[8], t.replace(minute=t.minute - t.minute % 5, second=0))] += 1
+    shared = [n for n in routes.values() if n >= 2]
+    grouped = sum(shared) * 0.3
+    want = (len(shared), sum(shared), grouped * 0.3 * (0.6 * m - 5.0) + grouped * 0.7 * 2.0)
+    assert len(shared) > 0 and sum(shared) < sum(routes.values())
+    assert tuple(catalog.rideshare_route_total(spark, path).first()) == want

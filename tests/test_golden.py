@@ -141,6 +141,7 @@ def test_empty_input(spark, tmp_path):
     spark.createDataFrame([], TRIP_LAYOUT).write.parquet(f"{folder}/yellow_trips.parquet")
     spark.createDataFrame([], HISTORICAL_LAYOUT).write.parquet(f"{folder}/historical_trips.parquet")
     assert rows(catalog.rideshare_total(spark, folder)) == [(None,)]
+    assert rows(catalog.rideshare_route_total(spark, folder)) == [(0, 0, None)]
     assert rows(catalog.export_total(spark, folder)) == [(None,)]
     assert rows(catalog.global_mean(spark, folder)) == [(None,)]
     assert rows(catalog.global_sum(spark, folder)) == [(None,)]

@@ -37,6 +37,14 @@ def test_report_total_is_six_times_the_proposal(spark, sf_small):
     assert per_borough == pytest.approx(total, rel=1e-9)
 
 
+def test_route_total_counts_only_trips_with_a_partner(spark, sf_small):
+    buckets, trips, total = catalog.rideshare_route_total(spark, sf_small).first()
+    shared = [r.trip_count for r in catalog.rideshare_route_buckets(spark, sf_small).collect() if r.trip_count >= 2]
+    assert (buckets, trips) == (len(shared), sum(shared))
+    (all_total,) = catalog.rideshare_total(spark, sf_small).first()
+    assert abs(total) <= abs(all_total)
+
+
 def test_bucket_impacts_follow_the_identity(spark, sf_small):
     (m,) = catalog.global_mean(spark, sf_small).first()
     for r in catalog.rideshare_impact(spark, sf_small).limit(500).collect():

@@ -89,6 +89,7 @@ CASES = {
     "fare_components_by_payment_type": (catalog.fare_components_by_payment_type, sql.FARE_COMPONENTS_PER_PAYMENT_TYPE),
     "airport_pickups_by_day": (catalog.airport_pickups_by_day, sql.AIRPORT_PICKUPS_PER_DAY),
     "rideshare_route_buckets": (catalog.rideshare_route_buckets, sql.SHAREABLE_ROUTE_BUCKETS),
+    "rideshare_route_total": (catalog.rideshare_route_total, sql.SHAREABLE_ROUTE_GRAND_TOTAL),
     "stream_pickups_by_zone": (streaming_catalog.stream_pickups_by_zone, sql.PICKUPS_PER_ZONE),
     "stream_rideshare_buckets": (streaming_catalog.stream_rideshare_buckets, sql.SHAREABLE_BUCKETS),
     "stream_export_buckets": (streaming_catalog.stream_export_buckets, sql.EXPORT_BUCKETS),
