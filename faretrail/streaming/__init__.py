@@ -8,6 +8,7 @@ query resumes where it stopped and no trip is counted twice or lost.
 
 from faretrail.streaming.feeds import historical_feed, trip_feed
 from faretrail.streaming.running import (
+    compact,
     current_rows,
     run_export_buckets,
     run_export_total,
@@ -16,6 +17,7 @@ from faretrail.streaming.running import (
 )
 
 __all__ = [
+    "compact",
     "current_rows",
     "historical_feed",
     "run_export_buckets",

@@ -6,14 +6,26 @@ zone, or per zone and bucket.  Every micro-batch writes its updated keys,
 each with its full running value, to ``table/batch_id=N``; rewriting a
 batch's folder on replay makes the write idempotent.  ``current_rows``
 reads the table back and keeps, per key, the row of the latest batch.
+
+Without compaction a read scans every batch ever written, so its cost grows
+with the number of updates.  ``compact`` folds the batches up to one id
+into a snapshot of one row per key (the previous snapshot plus the batches
+after it), stored in ``table/_compacted/through=N`` and made current by an
+entry in ``table/_compacted_log``.  Readers then scan the latest snapshot
+and only the batches after it.  Spark's file listing skips folders whose
+names start with an underscore, so the batch folders read as before.
+Nothing is deleted: batches a snapshot covers stay in place and can be
+removed by whoever runs the table once no reader needs them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from faretrail.functions.money import MONEY_TYPE
@@ -21,6 +33,10 @@ from faretrail.functions.timekeys import floor_bucket, nearest_bucket_id
 from faretrail.operators.filters import SHAREABLE_PASSENGER_LIMIT, is_shareable
 from faretrail.operators.lookup import known_zone_ids, sized_for_broadcast
 
+_COMPACTED = "_compacted"
+_COMPACTED_LOG = "_compacted_log"
+_LOG_SCHEMA = T.StructType([T.StructField("through_batch", T.LongType())])
+
 
 def _batch_writer(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -111,12 +127,63 @@ def run_export_total(
     return _start(aggregated, table, checkpoint, available_now, name)
 
 
-def current_rows(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """The latest running value of every key written to ``table``."""
-    written = spark.read.parquet(table)
+def _compacted_through(spark: SparkSession, table: str) -> int | None:
+    """The last batch id covered by the table's current snapshot, if any."""
+    try:
+        log = spark.read.schema(_LOG_SCHEMA).parquet(f"{table}/{_COMPACTED_LOG}")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    row = log.agg(F.max("through_batch").alias("n")).first()
+    return None if row["n"] is None else int(row["n"])
+
+
+def _latest_per_key(written: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row of the highest batch id, with that id."""
     values = [c for c in written.columns if c not in (*keys, "batch_id")]
     if not keys:
-        latest = written.orderBy(F.desc("batch_id")).limit(1)
-        return latest.select(*values)
-    newest = written.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+        return written.orderBy(F.desc("batch_id")).limit(1).select(*values, "batch_id")
+    newest = written.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("v"))
+    return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in (*values, "batch_id")])
+
+
+def _written_rows(spark: SparkSession, table: str) -> DataFrame:
+    """Snapshot rows plus the batch rows written after the snapshot, with batch ids."""
+    batches = spark.read.parquet(table)
+    through = _compacted_through(spark, table)
+    if through is None:
+        return batches
+    snapshot = spark.read.parquet(f"{table}/{_COMPACTED}/through={through}")
+    later = batches.where(F.col("batch_id") > F.lit(through))
+    return snapshot.unionByName(later.select(*snapshot.columns))
+
+
+def compact(spark: SparkSession, table: str, keys: Sequence[str], through_batch: int | None = None) -> int | None:
+    """Fold the batches up to ``through_batch`` into a snapshot; returns the id folded through.
+
+    ``through_batch`` defaults to the highest batch id in the table; pass the
+    query's last completed batch (``query.lastProgress["batchId"]``) when
+    compacting while the query runs, so a batch still being written is left
+    out.  The snapshot is written in full before its log entry makes it
+    current, so a compaction that stops midway leaves readers on the
+    previous snapshot.  Returns None when there is nothing new to fold.
+    """
+    table = table.rstrip("/")
+    if through_batch is None:
+        row = spark.read.parquet(table).agg(F.max("batch_id").alias("n")).first()
+        through_batch = None if row["n"] is None else int(row["n"])
+    previous = _compacted_through(spark, table)
+    if through_batch is None or through_batch < 0 or (previous is not None and through_batch <= previous):
+        return None
+    rows = _written_rows(spark, table).where(F.col("batch_id") <= F.lit(through_batch))
+    _latest_per_key(rows, keys).write.mode("overwrite").parquet(f"{table}/{_COMPACTED}/through={through_batch}")
+    entry = spark.createDataFrame([(through_batch,)], _LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{table}/{_COMPACTED_LOG}")
+    return through_batch
+
+
+def current_rows(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+    """The latest running value of every key written to ``table``."""
+    latest = _latest_per_key(_written_rows(spark, table.rstrip("/")), keys)
+    return latest.drop("batch_id")

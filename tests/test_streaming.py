@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from faretrail import catalog, streaming_catalog
 from faretrail.schemas import TRIP_LAYOUT
 from faretrail.sources.zones import read_zones
-from faretrail.streaming import historical_feed, run_export_buckets, run_export_total, run_rideshare_buckets, trip_feed
+from faretrail.streaming import (
+    compact,
+    current_rows,
+    historical_feed,
+    run_export_buckets,
+    run_export_total,
+    run_rideshare_buckets,
+    trip_feed,
+)
 from tests.helpers import rows_of, same_rows
 from tests.tables import HISTORICAL, HISTORICAL_LAYOUT, TRIPS, write_tables
 
 
+def _reads_batches_after(df, batch_id: int) -> bool:
+    """Whether the batch folders are scanned with a pruning filter for ids after ``batch_id``."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.search(rf"PartitionFilters: \[isnotnull\(batch_id#\d+\), \(batch_id#\d+ > {batch_id}\)\]", plan) is not None
+
+
 def _drain(query):
     query.awaitTermination()
     assert query.exception() is None
@@ -70,6 +86,8 @@ def test_stream_job_runs_each_kind_once(spark, tmp_path, tables):
     assert same_rows(got, rows_of(catalog.pickups_by_zone(spark, tables)))
     with pytest.raises(ValueError):
         stream.start(spark, "nope", feed_dir, zones_path, table, ckpt, once=True)
+    assert stream.compact(spark, "pickups_by_zone", table) == 0
+    assert same_rows(rows_of(streaming_catalog.zone_counts_view(spark, table, read_zones(spark, zones_path))), got)
 
 
 def test_feed_that_starts_empty(spark, tmp_path, tables):
@@ -82,3 +100,39 @@ def test_feed_that_starts_empty(spark, tmp_path, tables):
     _drain(run_rideshare_buckets(trip_feed(spark, feed_dir), zones, table, ckpt, True))
     got = rows_of(streaming_catalog.floor_buckets_view(spark, table, zones))
     assert same_rows(got, rows_of(catalog.rideshare_buckets(spark, tables)))
+
+
+def test_compaction_keeps_current_rows_and_reads_only_later_batches(spark, tmp_path, tables):
+    feed_dir, table, ckpt = str(tmp_path / "feed"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    zones = read_zones(spark, f"{tables}/taxi_zones.parquet")
+    keys = ["pickup_location_id", "time_bucket"]
+    for chunk in (TRIPS[3:], TRIPS[1:3]):
+        spark.createDataFrame(chunk, TRIP_LAYOUT).coalesce(1).write.mode("append").parquet(feed_dir)
+    _drain(run_rideshare_buckets(trip_feed(spark, feed_dir, max_files_per_trigger=1), zones, table, ckpt, True))
+    before = rows_of(current_rows(spark, table, keys))
+    assert compact(spark, table, keys) == 1
+    assert compact(spark, table, keys) is None
+    assert same_rows(rows_of(current_rows(spark, table, keys)), before)
+    # A late file updates keys the snapshot already holds; the next snapshot folds it in.
+    spark.createDataFrame(TRIPS[:1], TRIP_LAYOUT).coalesce(1).write.mode("append").parquet(feed_dir)
+    _drain(run_rideshare_buckets(trip_feed(spark, feed_dir, max_files_per_trigger=1), zones, table, ckpt, True))
+    want = rows_of(catalog.rideshare_buckets(spark, tables))
+    assert same_rows(rows_of(streaming_catalog.floor_buckets_view(spark, table, zones)), want)
+    assert _reads_batches_after(current_rows(spark, table, keys), 1)
+    assert compact(spark, table, keys) == 2
+    assert _reads_batches_after(current_rows(spark, table, keys), 2)
+    assert same_rows(rows_of(streaming_catalog.floor_buckets_view(spark, table, zones)), want)
+
+
+def test_compacted_total_keeps_the_latest_row(spark, tmp_path, tables):
+    feed_dir = str(tmp_path / "hfeed")
+    zones = read_zones(spark, f"{tables}/taxi_zones.parquet")
+    for chunk in (HISTORICAL[4:], HISTORICAL[:2], HISTORICAL[2:4]):
+        spark.createDataFrame(chunk, HISTORICAL_LAYOUT).coalesce(1).write.mode("append").parquet(feed_dir)
+    table, ckpt = str(tmp_path / "tt"), str(tmp_path / "tc")
+    _drain(run_export_total(historical_feed(spark, feed_dir, max_files_per_trigger=1), zones, table, ckpt, True))
+    before = streaming_catalog.export_total_view(spark, table).first()
+    assert compact(spark, table, [], through_batch=1) == 1
+    assert streaming_catalog.export_total_view(spark, table).first() == before
+    assert compact(spark, table, []) == 2
+    assert streaming_catalog.export_total_view(spark, table).first() == before
