@@ -20,6 +20,7 @@ removed by whoever runs the table once no reader needs them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -139,6 +140,12 @@ def _compacted_through(spark: SparkSession, table: str) -> int | None:
     return None if row["n"] is None else int(row["n"])
 
 
+def _last_batch(spark: SparkSession, table: str) -> int | None:
+    """The highest batch id in the table, from the file listing alone (no job is run)."""
+    found = (re.search(r"/batch_id=(-?\d+)/", f) for f in spark.read.parquet(table).inputFiles())
+    return max((int(m.group(1)) for m in found if m), default=None)
+
+
 def _latest_per_key(written: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the row of the highest batch id, with that id."""
     values = [c for c in written.columns if c not in (*keys, "batch_id")]
@@ -171,8 +178,7 @@ def compact(spark: SparkSession, table: str, keys: Sequence[str], through_batch:
     """
     table = table.rstrip("/")
     if through_batch is None:
-        row = spark.read.parquet(table).agg(F.max("batch_id").alias("n")).first()
-        through_batch = None if row["n"] is None else int(row["n"])
+        through_batch = _last_batch(spark, table)
     previous = _compacted_through(spark, table)
     if through_batch is None or through_batch < 0 or (previous is not None and through_batch <= previous):
         return None
