@@ -86,8 +86,11 @@ def test_stream_job_runs_each_kind_once(spark, tmp_path, tables):
     assert same_rows(got, rows_of(catalog.pickups_by_zone(spark, tables)))
     with pytest.raises(ValueError):
         stream.start(spark, "nope", feed_dir, zones_path, table, ckpt, once=True)
-    assert stream.compact(spark, "pickups_by_zone", table) == 0
+    assert stream.main(["compact", "pickups_by_zone", table]) == 0
     assert same_rows(rows_of(streaming_catalog.zone_counts_view(spark, table, read_zones(spark, zones_path))), got)
+    assert stream.compact(spark, "pickups_by_zone", table) is None
+    with pytest.raises(ValueError):
+        stream.compact(spark, "nope", table)
 
 
 def test_feed_that_starts_empty(spark, tmp_path, tables):
