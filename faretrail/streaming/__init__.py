@@ -4,6 +4,8 @@ Structured Streaming reads the trip files as they arrive, keeps running
 aggregates in its state store, and writes each micro-batch's updated rows
 to a table.  Progress and state live in a checkpoint folder, so a stopped
 query resumes where it stopped and no trip is counted twice or lost.
+``compact`` folds the written batches into one row per key so that reads
+of the table stay proportional to its keys, not to its update history.
 """
 
 from faretrail.streaming.feeds import historical_feed, trip_feed
