@@ -65,3 +65,24 @@ def test_lookup_over_the_bound_is_not_hinted(spark, sf_small):
     large = join_zone(trips, zones, max_rows=100)._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in small.lower()
     assert "strategy=broadcast" not in large.lower()
+
+
+def test_route_total_aggregates_before_the_zone_check(spark, sf_small):
+    text = plan(catalog.rideshare_route_total(spark, sf_small))
+    assert not any(node in text for node in PYTHON_NODES)
+    # Trips are counted per route and slot (partial, then final) before the
+    # semi joins against the zone ids, which are broadcast.
+    semi = [i for i, line in enumerate(text.splitlines()) if "BroadcastHashJoin" in line and "LeftSemi" in line]
+    partial = [
+        i for i, line in enumerate(text.splitlines())
+        if "HashAggregate(keys=[pickup_location_id" in line and "partial_count" in line
+    ]
+    assert len(semi) == 2 and len(partial) == 1
+    # The tree prints from the root down, so the route counting lies below both joins.
+    assert max(semi) < min(partial)
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line and "yellow_trips" in line]
+    # One scan feeds the routes and one the mean fare, each reading only its columns.
+    assert sorted(line.split("ReadSchema: ")[1] for line in scans) == [
+        "struct<total_amount:double>",
+        "struct<tpep_pickup_datetime:timestamp_ntz,passenger_count:int,PULocationID:int,DOLocationID:int>",
+    ]
