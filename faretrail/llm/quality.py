@@ -1,9 +1,10 @@
 """Document quality from learned subword embeddings.
 
-Every word and every run of four bytes is hashed to a learned vector.  A document is the
-average of its vectors, and a softmax layer turns that into the chance of good quality.
-Vectors and layer are trained together by stochastic gradient descent on a bounded
-sample of labelled documents.
+Every word and every run of four bytes is hashed to a learned vector, and so is every
+word that only repeats the one before it, under a vector that all repeats share.  A
+document is the average of its vectors, and a softmax layer turns that into the chance
+of good quality.  Vectors and layer are trained together by stochastic gradient descent
+on a bounded sample of labelled documents.
 
 The average and the layer are linear up to the softmax, so the trained model is folded
 into one number per hash bucket, and scoring a document adds up these numbers over its
@@ -24,16 +25,18 @@ from faretrail.llm.words import mixed, slices, span_hashes, text_buffer, word_sp
 
 BUCKET_BITS = 17
 GRAM_BYTES = 4
+REPEAT_BUCKET = 0
 #: Documents of at least this score are kept.
 KEEP_FROM = 0.3
 
 
 def subwords(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Hash buckets of all words and of all byte runs, each with the first feature of every text."""
+    """Hash buckets of all words, repeats and byte runs, each with the first feature of every text."""
     buffer, offsets = text_buffer(texts)
     starts, ends, owner = word_spans(buffer, offsets)
     shift = np.uint64(64 - BUCKET_BITS)
     words = (span_hashes(buffer, starts, ends) >> shift).astype(np.int32)
+    again = np.flatnonzero((words[1:] == words[:-1]) & (owner[1:] == owner[:-1])) + 1
     texts_from = np.arange(len(texts) + 1)
     padded = np.concatenate([buffer, np.zeros(GRAM_BYTES, np.uint8)])
     code = np.zeros(len(buffer), np.uint64)
@@ -45,7 +48,12 @@ def subwords(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         whole[np.clip(offsets[1:] - i, offsets[:-1], None)[offsets[1:] > offsets[:-1]]] = False
     grams = (mixed(code[whole]) >> shift).astype(np.int32)
     gram_first = np.concatenate([[0], np.cumsum(whole)])[offsets]
-    return [(words, np.searchsorted(owner, texts_from)), (grams, gram_first)]
+    repeats = np.full(len(again), REPEAT_BUCKET, np.int32)
+    return [
+        (words, np.searchsorted(owner, texts_from)),
+        (repeats, np.searchsorted(owner[again], texts_from)),
+        (grams, gram_first),
+    ]
 
 
 def _bags(batches):
@@ -79,7 +87,7 @@ class QualityModel:
         return 1 / (1 + np.exp(-(self.bias + total / np.maximum(count, 1))))
 
 
-def train(docs: DataFrame, labels: DataFrame, dims: int = 8, steps: int = 96_000, rate: float = 0.5, seed: int = 1) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, dims: int = 8, steps: int = 24_000, rate: float = 0.5, seed: int = 1) -> QualityModel:
     """Learn from the labelled documents that are not held out, one a step, in as many rounds as that takes.
 
     Without labelled documents every score is one half.
