@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,7 @@ from pyspark.sql import types as T
 from faretrail.llm.words import slices
 
 SPACE_MARK = "▁"
+NEVER = float("inf")
 _SPACED_WORD = re.compile(" *[^ ]+| +")
 
 
@@ -38,10 +40,11 @@ class PieceCodec:
     REMEMBERED = 150_000
 
     def __init__(self, model: bytes):
+        import ahocorasick
         from sentencepiece import SentencePieceProcessor
 
         vocabulary = SentencePieceProcessor(model_proto=model)
-        self.ids, self.scores, self.bytes_of, self.byte_ids = {}, {}, [], [0] * 256
+        self.ids, self.ranks, self.bytes_of, self.byte_ids = {}, {}, [], [0] * 256
         for i in range(vocabulary.get_piece_size()):
             piece = vocabulary.id_to_piece(i)
             if vocabulary.is_byte(i):
@@ -51,40 +54,74 @@ class PieceCodec:
                 self.bytes_of.append(b"")
             else:
                 piece = piece.replace(SPACE_MARK, " ")
-                self.ids[piece], self.scores[piece] = i, vocabulary.get_score(i)
+                self.ids[piece], self.ranks[piece] = i, -vocabulary.get_score(i)
                 self.bytes_of.append(piece.encode())
         self.longest = max(map(len, self.ids))
+        self.matches = ahocorasick.Automaton()
+        for piece in self.ids:
+            self.matches.add_word(piece, piece)
+        self.matches.make_automaton()
+        self.edges = functools.lru_cache(None)(self._edges)
         self.adjacent = functools.lru_cache(1 << 18)(self._adjacent)
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
+    def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]] | None:
+        """The parts at the left and the right end of ``piece`` while its characters are merged.
+
+        Each part comes with the rank of the merge that ends it.  None if merging does not build the piece.
+        """
+        parts, left, right = list(piece), [], []
+        while len(parts) > 1:
+            rank, i = min((self.ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == NEVER:
+                return None
+            if i == 0:
+                left.append((parts[0], rank))
+            if i == len(parts) - 2:
+                right.append((parts[-1], rank))
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        return [*left, (piece, NEVER)], [*right, (piece, NEVER)]
+
     def _adjacent(self, left: str, right: str) -> bool:
-        """Whether merging the joint text by priority leaves exactly these two pieces."""
-        parts = list(left + right)
+        """Whether merging the joint text leaves exactly these two pieces.
+
+        It does unless, at some moment, the parts that meet between them would be merged first.
+        """
+        after = self.edges(right)
+        if after is None or not left:
+            return after is not None
+        ending, starting = self.edges(left)[1], after[0]
+        i = j = 0
         while True:
-            merges = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not merges:
-                return parts == [left, right]
-            _, i = min(merges)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            (last, last_until), (first, first_until) = ending[i], starting[j]
+            joined = self.ranks.get(last + first, NEVER)
+            if joined < last_until and joined <= first_until:
+                return False
+            if last_until == first_until == NEVER:
+                return True
+            if last_until <= first_until:
+                i += 1
+            else:
+                j += 1
 
     def search(self, text: str) -> Iterator[str]:
         """The pieces of ``text``, given out as soon as no later character can change them."""
-        ids, adjacent, longest = self.ids, self.adjacent, self.longest
-        lasts, base, check = [""], 0, 4 * longest  # lasts[i]: the piece that ends at boundary base + i
-        for end in range(1, len(text) + 1):
-            here = end - base
-            for start in range(max(0, here - longest), here):
-                piece = text[base + start : end]
-                if (piece in ids or start == here - 1) and (start + base == 0 or adjacent(lasts[start], piece)):
-                    lasts.append(piece)
-                    break
-            if here >= check:
-                final = self._common_boundary(lasts)
-                if final:
-                    yield from self._path(lasts, final)
-                    base, lasts = base + final, lasts[final:]
-                check = len(lasts) - 1 + 4 * longest
+        adjacent = self.adjacent
+        lasts, base, check = [""], 0, 4 * self.longest  # lasts[i]: the piece that ends at boundary base + i
+        for at, piece in self.matches.iter(text):
+            end = at + 1 - base
+            while len(lasts) < end:  # characters that no piece has
+                lasts.append(text[base + len(lasts) - 1])
+            if len(lasts) == end and adjacent(lasts[end - len(piece)], piece):
+                lasts.append(piece)
+                if end >= check:
+                    final = self._common_boundary(lasts)
+                    if final:
+                        yield from self._path(lasts, final)
+                        base, lasts = base + final, lasts[final:]
+                    check = len(lasts) + 4 * self.longest
+        lasts += text[base + len(lasts) - 1 :]
         yield from self._path(lasts, len(lasts) - 1)
 
     def _common_boundary(self, lasts: list[str]) -> int:
@@ -111,7 +148,7 @@ class PieceCodec:
                 ids.append(self.ids[piece])
             else:
                 ids += [self.byte_ids[b] for b in piece.encode()]
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def _remembered(self, word: str) -> bytes:
         found = self._older.get(word)
