@@ -15,14 +15,22 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     breaks = np.flatnonzero(text == 0)
     first = text.astype(np.int64) + len(breaks)
     first[breaks] = np.arange(len(breaks))
+    return refined_order(first, 1, n)
+
+
+def refined_order(first: np.ndarray, step: int, longest: int) -> np.ndarray:
+    """All positions sorted by the text from there on, at least as far as ``longest`` symbols.
+
+    ``first`` orders the positions by their first ``step`` symbols; each round doubles that.
+    """
+    n = len(first)
     order = np.argsort(first)
     # rank: how many suffixes are smaller by the symbols compared so far.
     rank = np.empty(n + 1, np.int64)
     rank[n] = -1
     rank[order] = _group_starts(first[order])
     open_ = _tied(order, rank)
-    step = 1
-    while len(open_):
+    while len(open_) and step < longest:
         key = rank[open_] * (n + 1) + rank[np.minimum(open_ + step, n)] + 1
         by_key = np.argsort(key)
         open_, key = open_[by_key], key[by_key]
@@ -30,7 +38,12 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
         rank[open_] = before + _group_starts(key) - _group_starts(before)
         open_ = _tied(open_, rank)
         step *= 2
-    order[rank[:n]] = np.arange(n)
+    return np.argsort(rank[:n], kind="stable") if len(open_) else _placed(rank[:n])
+
+
+def _placed(rank: np.ndarray) -> np.ndarray:
+    order = np.empty(len(rank), np.int64)
+    order[rank] = np.arange(len(rank))
     return order
 
 
