@@ -25,7 +25,7 @@ from faretrail.operators.ordering import by_count_desc, with_position
 from faretrail.plans import demand, distance, historical, payments, quality, rideshare, routes
 from faretrail.schemas import ZONE_LAYOUT
 from faretrail.session import new_state_path
-from faretrail.sources.sinks import write_csv
+from faretrail.sources.sinks import read_csv, write_csv
 from faretrail.sources.trips import read_historical_trips, read_trips
 from faretrail.sources.zones import read_zones
 
@@ -143,7 +143,7 @@ def join_zone_pairs(spark: SparkSession, folder: str) -> DataFrame:
     counts = aggregates.count_by(trips(spark, folder), "pickup_location_id").select(
         F.struct(F.col("pickup_location_id").alias("location_id"), "trip_count").alias("counted")
     )
-    zone = lookup.sized_for_broadcast(z.select(F.struct(*z.columns).alias("zone")), source=z)
+    zone = z.select(F.struct(*z.columns).alias("zone"))
     pairs = counts.join(zone, F.col("counted.location_id") == F.col("zone.location_id"), "inner")
     return pairs.select(
         F.col("counted.location_id").alias("location_id"),
@@ -404,7 +404,7 @@ def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the zone lookup as a new CSV folder and read it back with the declared schema."""
     dest = new_state_path(spark, "zones_csv")
     write_csv(spark.read.parquet(f"{folder}/taxi_zones.parquet"), dest)
-    return spark.read.option("header", "true").schema(ZONE_LAYOUT).csv(dest)
+    return read_csv(spark, dest, ZONE_LAYOUT)
 
 
 # Further analyses.

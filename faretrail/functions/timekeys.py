@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-def _epoch_ntz() -> Column:
+def epoch_ntz() -> Column:
     """1970-01-01 00:00:00 as a zoneless timestamp."""
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -74,5 +74,5 @@ def nearest_bucket_id(ts: Column, width_seconds: int = 300) -> Column:
 
 def bucket_label(bucket_id: Column, width_seconds: int = 300) -> Column:
     """The wall-clock time of a mark as text, ``yyyy-MM-dd HH:mm:ss``."""
-    mark = F.timestamp_add("SECOND", bucket_id * F.lit(width_seconds), _epoch_ntz())
+    mark = F.timestamp_add("SECOND", bucket_id * F.lit(width_seconds), epoch_ntz())
     return mark.cast("string")

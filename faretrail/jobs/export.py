@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faretrail.functions.scenario import EXPORT_SCENARIO, RideShareScenario
-from faretrail.operators.aggregates import mean_fare
 from faretrail.plans.rideshare import export_impact
-from faretrail.sources.sinks import write_csv
+from faretrail.sources.sinks import read_csv, write_csv
 from faretrail.sources.trips import read_historical_trips
 from faretrail.sources.zones import read_zones_csv
 
@@ -59,8 +58,12 @@ def export_rows(trips: DataFrame, zones: DataFrame, scenario: RideShareScenario
 
 
 def read_export(spark: SparkSession, dest: str) -> DataFrame:
-    """Read an exported CSV folder back with its declared schema."""
-    return spark.read.option("header", "true").schema(EXPORT_SCHEMA).csv(dest)
+    """An exported CSV folder's rows, highest total impact first as they were written.
+
+    Spark reads part files in an order of its own, so the rows are sorted again.
+    """
+    order = [F.desc_nulls_last("totalImpact"), "pickup_taxizone_id", F.asc_nulls_first("time_bucket")]
+    return read_csv(spark, dest, EXPORT_SCHEMA).orderBy(*order)
 
 
 def run(spark: SparkSession, input_path: str, dest: str, zones_csv: str, show=print) -> DataFrame:
@@ -71,14 +74,13 @@ def run(spark: SparkSession, input_path: str, dest: str, zones_csv: str, show=pr
     zones = read_zones_csv(spark, zones_csv)
     write_csv(export_rows(trips, zones), dest)
     written = read_export(spark, dest)
-    show(f"grand_total: {grand_total(written, trips).first()['grand_total']}")
+    show(f"grand_total: {grand_total(read_csv(spark, dest, EXPORT_SCHEMA)).first()['grand_total']}")
     return written
 
 
-def grand_total(written: DataFrame, trips: DataFrame, scenario: RideShareScenario = EXPORT_SCENARIO) -> DataFrame:
-    """One row: the total impact of the written rows, from their summed trip count."""
-    n = F.sum("total_trips")
-    return written.agg(F.when(n > 0, scenario.total_impact(n, mean_fare(trips))).alias("grand_total"))
+def grand_total(written: DataFrame) -> DataFrame:
+    """One row: the total impact of the written rows."""
+    return written.agg(F.sum("totalImpact").alias("grand_total"))
 
 
 def main(argv: list[str]) -> int:

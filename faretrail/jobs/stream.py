@@ -27,6 +27,8 @@ from faretrail.streaming import feeds, running
 
 CURRENT_LAYOUT = {"pickups_by_zone": running.run_pickups_by_zone, "rideshare_buckets": running.run_rideshare_buckets}
 HISTORICAL_LAYOUT = {"export_buckets": running.run_export_buckets, "export_total": running.run_export_total}
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # The key columns of each kind's result table.
 TABLE_KEYS = {
     "pickups_by_zone": ["pickup_location_id"],
@@ -62,7 +64,8 @@ def main(argv: list[str]) -> int:
     if len(args) != 5:
         print(__doc__, file=sys.stderr)
         return 2
-    spark = SparkSession.builder.appName(f"faretrail-stream-{args[0]}").getOrCreate()
+    # State grows with zones and time spans: RocksDB keeps it on disk, not on the executors' heaps.
+    spark = SparkSession.builder.appName(f"faretrail-stream-{args[0]}").config(STATE_STORE, ROCKSDB).getOrCreate()
     query = start(spark, *args, once=once)
     query.awaitTermination()
     return 0

@@ -1,10 +1,9 @@
 """Joins to the zone lookup.
 
-The lookup is broadcast only after its size has been checked: a bounded
-count of at most ``max_rows + 1`` rows runs before the join is planned.  A
-larger lookup joins with an ordinary shuffle join instead.  Trips are
-aggregated by zone id before they meet the lookup wherever the analysis
-allows, so the join sees one row per id rather than one per trip.
+Spark chooses the join from the lookup's size in bytes: a small lookup is
+broadcast, a large one is joined by a shuffle.  Trips are aggregated by zone id
+before they meet the lookup, so either join sees one row per id rather than
+one per trip, and a busy zone never moves as trips.
 """
 
 from __future__ import annotations
@@ -12,33 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 100_000
-
-# Size checks already made, per session and plan: a lookup read again from
-# the same files in the same session is not counted again.
-_checked: dict[tuple[str, int, int], list[tuple[DataFrame, bool]]] = {}
-
-
-def fits_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``lookup`` holds at most ``max_rows`` rows, counted once per session and plan."""
-    key = (lookup.sparkSession.sparkContext.applicationId, lookup.semanticHash(), max_rows)
-    seen = _checked.setdefault(key, [])
-    for df, fits in seen:
-        if df.sameSemantics(lookup):
-            return fits
-    fits = lookup.limit(max_rows + 1).count() <= max_rows
-    seen.append((lookup, fits))
-    return fits
-
-
-def sized_for_broadcast(
-    lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, source: DataFrame | None = None
-) -> DataFrame:
-    """``lookup`` with a broadcast hint if ``source`` (default: itself) fits ``max_rows`` rows."""
-    if fits_broadcast(lookup if source is None else source, max_rows):
-        return F.broadcast(lookup)
-    return lookup
-
 
 def zone_columns(zones: DataFrame, prefix: str = "", columns=("borough", "zone_name")) -> DataFrame:
     """The lookup's id and chosen attributes, renamed with ``prefix`` for one join role."""
@@ -53,36 +25,29 @@ def join_zone(
     zones: DataFrame,
     key: str = "pickup_location_id",
     columns=("borough", "zone_name"),
-    max_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Inner join of ``df.key`` to the zone id, adding the chosen zone attributes.
 
     Rows whose id is NULL or names no zone are dropped.
     """
-    side = sized_for_broadcast(zones.select("location_id", *columns), max_rows, zones)
+    side = zones.select("location_id", *columns)
     return df.join(side, df[key] == side["location_id"], "inner").drop(side["location_id"])
 
 
-def known_zone_ids(df: DataFrame, zones: DataFrame, key: str = "pickup_location_id", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def known_zone_ids(df: DataFrame, zones: DataFrame, key: str = "pickup_location_id") -> DataFrame:
     """Rows of ``df`` whose ``key`` names a zone (a semi join; no columns added)."""
-    side = sized_for_broadcast(zones.select("location_id"), max_rows, zones)
+    side = zones.select("location_id")
     return df.join(side, df[key] == side["location_id"], "left_semi")
 
 
-def join_route_zones(
-    routes: DataFrame, zones: DataFrame, max_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def join_route_zones(routes: DataFrame, zones: DataFrame) -> DataFrame:
     """Attach ``pickup_zone`` and ``dropoff_zone`` names; both ends must name a zone.
 
     The lookup plays two roles, each through its own renamed projection, so
     the two joins never share a column name.
     """
-    pu = sized_for_broadcast(
-        zones.select(F.col("location_id").alias("pu_id"), F.col("zone_name").alias("pickup_zone")), max_rows, zones
-    )
-    do = sized_for_broadcast(
-        zones.select(F.col("location_id").alias("do_id"), F.col("zone_name").alias("dropoff_zone")), max_rows, zones
-    )
+    pu = zones.select(F.col("location_id").alias("pu_id"), F.col("zone_name").alias("pickup_zone"))
+    do = zones.select(F.col("location_id").alias("do_id"), F.col("zone_name").alias("dropoff_zone"))
     return (
         routes.join(pu, F.col("pickup_location_id") == F.col("pu_id"), "inner")
         .join(do, F.col("dropoff_location_id") == F.col("do_id"), "inner")

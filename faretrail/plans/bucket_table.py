@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faretrail.functions.money import MONEY_TYPE
+from faretrail.functions.money import cents_sum, remainder_sum, whole_sum
 from faretrail.functions.timekeys import bucket_label, nearest_bucket_id
 from faretrail.operators.lookup import join_zone, known_zone_ids
 
@@ -54,6 +54,7 @@ _DATA_SCHEMA = T.StructType(
         T.StructField("bucket_id", T.LongType()),
         T.StructField("trip_count", T.LongType()),
         T.StructField("total_amount", T.DecimalType(28, 2)),
+        T.StructField("remainder", T.DoubleType()),
     ]
 )
 _STAGED_SCHEMA = T.StructType(
@@ -62,6 +63,7 @@ _STAGED_SCHEMA = T.StructType(
         T.StructField("bucket_id", T.LongType()),
         T.StructField("d_count", T.LongType()),
         T.StructField("d_amount", T.DecimalType(28, 2)),
+        T.StructField("d_remainder", T.DoubleType()),
         T.StructField("month", T.StringType()),
     ]
 )
@@ -75,6 +77,11 @@ def bucket_month(bucket_id: Column, width_seconds: int = 300) -> Column:
     return F.when(bucket_id.isNull(), F.lit(NO_TIME_MONTH)).otherwise(label)
 
 
+def _added(a: Column, b: Column) -> Column:
+    """The sum of two values of which either may be missing."""
+    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
+
+
 class BucketTable:
     """Export buckets stored under ``path``.
 
@@ -158,12 +165,15 @@ class BucketTable:
             return False
         version = self.current_version()
         new = version + 1
-        amount = F.col("total_amount").try_cast(MONEY_TYPE)
+        amount = F.col("total_amount")
         bucket = nearest_bucket_id(F.col("pickup_ts"), self.width_seconds)
+        counted = trips.groupBy("pickup_location_id", bucket.alias("bucket_id")).agg(
+            F.count(F.lit(1)).alias("d_count"),
+            cents_sum(amount).cast(SUM_TYPE).alias("d_amount"),
+            remainder_sum(amount).alias("d_remainder"),
+        )
         staged = (
-            known_zone_ids(trips, zones)
-            .groupBy("pickup_location_id", bucket.alias("bucket_id"))
-            .agg(F.count(F.lit(1)).alias("d_count"), F.sum(amount).cast(SUM_TYPE).alias("d_amount"))
+            known_zone_ids(counted, zones)
             .withColumn("month", bucket_month(F.col("bucket_id"), self.width_seconds))
         )
         staged.write.mode("overwrite").parquet(self._staging_path(new))
@@ -176,11 +186,8 @@ class BucketTable:
         merged = current.join(delta, on, "full_outer").select(
             *[F.coalesce(current[k], delta[k]).alias(k) for k in KEYS],
             (F.coalesce(current["trip_count"], F.lit(0)) + F.coalesce(delta["d_count"], F.lit(0))).alias("trip_count"),
-            F.when(current["total_amount"].isNull(), delta["d_amount"])
-            .when(delta["d_amount"].isNull(), current["total_amount"])
-            .otherwise(current["total_amount"] + delta["d_amount"])
-            .cast(SUM_TYPE)
-            .alias("total_amount"),
+            _added(current["total_amount"], delta["d_amount"]).cast(SUM_TYPE).alias("total_amount"),
+            _added(current["remainder"], delta["d_remainder"]).alias("remainder"),
         )
         if touched:
             merged.withColumn("month", bucket_month(F.col("bucket_id"), self.width_seconds)).write.mode(
@@ -197,7 +204,7 @@ class BucketTable:
             "pickup_location_id",
             bucket_label(F.col("bucket_id"), self.width_seconds).alias("time_bucket"),
             "trip_count",
-            F.col("total_amount").cast("double").alias("total_amount"),
+            whole_sum(F.col("total_amount"), F.col("remainder")).alias("total_amount"),
             "borough",
             "zone_name",
         )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from faretrail.functions.money import money_sum
 from faretrail.functions.timekeys import pickup_date
-from faretrail.operators.lookup import sized_for_broadcast
 from faretrail.sources.trips import validate_trip_layout, wall_clock
 
 
@@ -39,7 +38,7 @@ def unmatched_zone_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     Each trip is read once and contributes two (role, id) rows; they are
     counted per role and id, and only then compared with the lookup.
     """
-    ids = sized_for_broadcast(zones.select("location_id"), source=zones)
+    ids = zones.select("location_id")
     roles = trips.select(
         F.inline(
             F.array(

@@ -26,7 +26,7 @@ from faretrail.functions.scenario import (
     impact_columns,
 )
 from faretrail.functions.timekeys import bucket_label, floor_bucket, nearest_bucket_id
-from faretrail.operators.aggregates import count_and_revenue, mean_fare
+from faretrail.operators.aggregates import count_and_revenue, count_by, mean_fare
 from faretrail.operators.filters import SHAREABLE_PASSENGER_LIMIT, shareable_trips
 from faretrail.operators.lookup import join_route_zones, join_zone, known_zone_ids
 
@@ -79,15 +79,16 @@ def rideshare_impact(
     )
 
 
-def shareable_known_trips(trips: DataFrame, zones: DataFrame, passenger_limit: int = SHAREABLE_PASSENGER_LIMIT) -> DataFrame:
-    """Shareable trips whose pickup id names a zone: the trips the buckets hold."""
-    return known_zone_ids(shareable_trips(trips, passenger_limit), zones)
+def known_trip_count(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """One row ``n``: trips whose pickup id names a zone, counted per id before the zones are looked up."""
+    known = known_zone_ids(count_by(trips, "pickup_location_id"), zones)
+    return known.agg(F.coalesce(F.sum("trip_count"), F.lit(0)).alias("n"))
 
 
 def _grand_total(counted: DataFrame, trips: DataFrame, scenario: RideShareScenario) -> DataFrame:
-    n = F.count(F.lit(1))
+    n = F.col("n")
     total = scenario.total_impact(n, mean_fare(trips))
-    return counted.agg(F.when(n > 0, total).alias("grand_total"))
+    return counted.select(F.when(n > 0, total).alias("grand_total"))
 
 
 def rideshare_total(
@@ -95,7 +96,7 @@ def rideshare_total(
     passenger_limit: int = SHAREABLE_PASSENGER_LIMIT,
 ) -> DataFrame:
     """One row: the scenario's impact summed over all shareable buckets."""
-    return _grand_total(shareable_known_trips(trips, zones, passenger_limit), trips, scenario)
+    return _grand_total(known_trip_count(shareable_trips(trips, passenger_limit), zones), trips, scenario)
 
 
 def rideshare_proposal_total(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -110,8 +111,7 @@ def rideshare_scenario_sweep(
     base: RideShareScenario = REPORT_SCENARIO,
 ) -> DataFrame:
     """The report's grand total for each groupable share in ``shares``."""
-    counted = shareable_known_trips(trips, zones).agg(F.count(F.lit(1)).alias("n"))
-    return sweep_totals(counted, mean_fare(trips), shares, base)
+    return sweep_totals(known_trip_count(shareable_trips(trips), zones), mean_fare(trips), shares, base)
 
 
 def sweep_totals(
@@ -191,7 +191,7 @@ def export_impact(
 
 def export_total(trips: DataFrame, zones: DataFrame, scenario: RideShareScenario = EXPORT_SCENARIO) -> DataFrame:
     """One row: the export scenario's impact summed over all buckets."""
-    return _grand_total(known_zone_ids(trips, zones), trips, scenario)
+    return _grand_total(known_trip_count(trips, zones), trips, scenario)
 
 
 def export_impact_by_month(
@@ -200,13 +200,11 @@ def export_impact_by_month(
 ) -> DataFrame:
     """The export's impact summed per calendar month of the bucket labels.
 
-    Trips are counted per bucket id first, so each label is rendered once
-    per bucket rather than once per trip.
+    Trips are counted per zone and bucket id first, so zones are looked up and
+    labels rendered once per bucket rather than once per trip.
     """
-    per_bucket = known_zone_ids(trips, zones).groupBy(
-        nearest_bucket_id(F.col("pickup_ts"), width_seconds).alias("bucket_id")
-    ).agg(F.count(F.lit(1)).alias("trip_count"))
-    per_month = per_bucket.groupBy(
+    per_bucket = count_by(trips, "pickup_location_id", nearest_bucket_id(F.col("pickup_ts"), width_seconds).alias("bucket_id"))
+    per_month = known_zone_ids(per_bucket, zones).groupBy(
         F.substring(bucket_label(F.col("bucket_id"), width_seconds), 1, 7).alias("bucket_month")
     ).agg(F.sum("trip_count").alias("trip_count"))
     return per_month.select(

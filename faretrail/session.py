@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -20,7 +21,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for checkpoints and state")
         path = tempfile.mkdtemp(prefix="faretrail-")
         spark.conf.set(CHECKPOINT_DIR_KEY, path)

@@ -1,6 +1,6 @@
 """Readers for both trip layouts and the zone lookup, and the CSV sink."""
 
-from faretrail.sources.sinks import write_csv
+from faretrail.sources.sinks import read_csv, write_csv
 from faretrail.sources.trips import (
     read_historical_trips,
     read_trips,
@@ -14,6 +14,7 @@ __all__ = [
     "read_zones",
     "read_zones_csv",
     "validate_trip_layout",
+    "read_csv",
     "write_csv",
     "zones_to_canonical",
 ]

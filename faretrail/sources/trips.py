@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from faretrail.functions.timekeys import epoch_ntz
 from faretrail.schemas import (
     HISTORICAL_CANONICAL,
     HISTORICAL_CORE,
@@ -22,10 +23,6 @@ from faretrail.schemas import (
     TRIP_LAYOUT,
 )
 
-def _epoch_ntz() -> Column:
-    """1970-01-01 00:00:00 as a zoneless timestamp."""
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 # Stored types that read losslessly as each declared type.
 _READABLE_AS = {
     T.IntegerType(): (T.ByteType(), T.ShortType(), T.IntegerType()),
@@ -49,7 +46,7 @@ def wall_clock(col: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.TimestampNTZType):
         return col
     if isinstance(data_type, T.TimestampType):
-        return F.timestamp_add("MICROSECOND", F.unix_micros(col), _epoch_ntz())
+        return F.timestamp_add("MICROSECOND", F.unix_micros(col), epoch_ntz())
     return col.cast("string").try_cast("timestamp_ntz")
 
 

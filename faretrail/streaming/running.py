@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from faretrail.functions.money import MONEY_TYPE
+from faretrail.functions.money import cents_sum, remainder_sum
 from faretrail.functions.timekeys import floor_bucket, nearest_bucket_id
 from faretrail.operators.filters import SHAREABLE_PASSENGER_LIMIT, is_shareable
-from faretrail.operators.lookup import known_zone_ids, sized_for_broadcast
+from faretrail.operators.lookup import known_zone_ids
 
 _COMPACTED = "_compacted"
 _COMPACTED_LOG = "_compacted_log"
@@ -67,7 +67,8 @@ def _start(
 def _counted() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("trip_count"),
-        F.sum(F.col("total_amount").try_cast(MONEY_TYPE)).alias("total_amount"),
+        cents_sum(F.col("total_amount")).alias("total_amount"),
+        remainder_sum(F.col("total_amount")).alias("remainder"),
     ]
 
 
@@ -117,12 +118,13 @@ def run_export_total(
     feed: DataFrame, zones: DataFrame, table: str, checkpoint: str, available_now: bool = False, name: str | None = None
 ) -> StreamingQuery:
     """Running count of trips in known zones, and sum and count of all amounts."""
-    ids = sized_for_broadcast(zones.select(F.col("location_id").alias("known_id")), source=zones)
+    ids = zones.select(F.col("location_id").alias("known_id"))
     flagged = feed.join(ids, F.col("pickup_location_id") == F.col("known_id"), "left")
-    amount = F.col("total_amount").try_cast(MONEY_TYPE)
+    amount = F.col("total_amount")
     aggregated = flagged.groupBy().agg(
         F.count(F.col("known_id")).alias("trip_count"),
-        F.sum(amount).alias("amount_sum"),
+        cents_sum(amount).alias("amount_sum"),
+        remainder_sum(amount).alias("remainder"),
         F.count(amount).alias("amount_count"),
     )
     return _start(aggregated, table, checkpoint, available_now, name)

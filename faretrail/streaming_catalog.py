@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faretrail.functions.money import whole_sum
 from faretrail.functions.scenario import EXPORT_SCENARIO
 from faretrail.functions.timekeys import bucket_label
 from faretrail.operators.lookup import join_zone
@@ -43,7 +44,7 @@ def floor_buckets_view(spark: SparkSession, table: str, zones: DataFrame) -> Dat
     rows = running.current_rows(spark, table, ["pickup_location_id", "time_bucket"])
     return join_zone(rows, zones).select(
         "pickup_location_id", "time_bucket", "trip_count",
-        F.col("total_amount").cast("double").alias("total_amount"), "borough", "zone_name",
+        whole_sum(F.col("total_amount"), F.col("remainder")).alias("total_amount"), "borough", "zone_name",
     )
 
 
@@ -51,17 +52,20 @@ def nearest_buckets_view(spark: SparkSession, table: str, zones: DataFrame) -> D
     rows = running.current_rows(spark, table, ["pickup_location_id", "bucket_id"])
     return join_zone(rows, zones).select(
         "pickup_location_id", bucket_label(F.col("bucket_id")).alias("time_bucket"), "trip_count",
-        F.col("total_amount").cast("double").alias("total_amount"), "borough", "zone_name",
+        whole_sum(F.col("total_amount"), F.col("remainder")).alias("total_amount"), "borough", "zone_name",
     )
 
 
 def export_total_view(spark: SparkSession, table: str) -> DataFrame:
-    row = running.current_rows(spark, table, [])
-    mean = F.try_divide(F.col("amount_sum").cast("double"), F.col("amount_count").cast("double"))
+    """One row, also before any trip has arrived: the count is 0 then and the rest NULL."""
+    names = ("trip_count", "amount_sum", "remainder", "amount_count")
+    # The table holds one current row at most.
+    row = running.current_rows(spark, table, []).agg(*[F.max(c).alias(c) for c in names])
+    mean = F.try_divide(whole_sum(F.col("amount_sum"), F.col("remainder")), F.col("amount_count").cast("double"))
     return row.select(
-        "trip_count",
+        F.coalesce("trip_count", F.lit(0)).alias("trip_count"),
         mean.alias("mean_total_amount"),
-        F.when(mean.isNotNull(), EXPORT_SCENARIO.total_impact(F.col("trip_count"), mean)).alias("grand_total"),
+        F.when((F.col("trip_count") > 0) & mean.isNotNull(), EXPORT_SCENARIO.total_impact(F.col("trip_count"), mean)).alias("grand_total"),
     )
 
 
@@ -69,7 +73,7 @@ def stream_pickups_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     table, checkpoint = _paths(spark, "pickups_by_zone")
     zones = read_zones(spark, f"{folder}/taxi_zones.parquet")
     _run(running.run_pickups_by_zone(
-        trip_feed(spark, folder, "yellow_trips.parquet"), zones, table, checkpoint, available_now=True
+        trip_feed(spark, f"{folder}/yellow_trips.parquet"), zones, table, checkpoint, available_now=True
     ))
     return zone_counts_view(spark, table, zones)
 
@@ -78,7 +82,7 @@ def stream_rideshare_buckets(spark: SparkSession, folder: str) -> DataFrame:
     table, checkpoint = _paths(spark, "rideshare_buckets")
     zones = read_zones(spark, f"{folder}/taxi_zones.parquet")
     _run(running.run_rideshare_buckets(
-        trip_feed(spark, folder, "yellow_trips.parquet"), zones, table, checkpoint, available_now=True
+        trip_feed(spark, f"{folder}/yellow_trips.parquet"), zones, table, checkpoint, available_now=True
     ))
     return floor_buckets_view(spark, table, zones)
 
@@ -87,7 +91,7 @@ def stream_export_buckets(spark: SparkSession, folder: str) -> DataFrame:
     table, checkpoint = _paths(spark, "export_buckets")
     zones = read_zones(spark, f"{folder}/taxi_zones.parquet")
     _run(running.run_export_buckets(
-        historical_feed(spark, folder, "historical_trips.parquet"), zones, table, checkpoint, available_now=True
+        historical_feed(spark, f"{folder}/historical_trips.parquet"), zones, table, checkpoint, available_now=True
     ))
     return nearest_buckets_view(spark, table, zones)
 
@@ -96,6 +100,6 @@ def stream_export_total(spark: SparkSession, folder: str) -> DataFrame:
     table, checkpoint = _paths(spark, "export_total")
     zones = read_zones(spark, f"{folder}/taxi_zones.parquet")
     _run(running.run_export_total(
-        historical_feed(spark, folder, "historical_trips.parquet"), zones, table, checkpoint, available_now=True
+        historical_feed(spark, f"{folder}/historical_trips.parquet"), zones, table, checkpoint, available_now=True
     ))
     return export_total_view(spark, table)

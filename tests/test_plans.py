@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from faretrail import catalog
 from faretrail.operators.filters import long_trips
+from faretrail.operators.lookup import join_zone
 from faretrail.plans import demand
 from faretrail.sources.trips import read_trips
 from faretrail.sources.zones import read_zones
@@ -56,15 +59,13 @@ def test_mean_is_a_scalar_subquery_not_a_join(spark, sf_small):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-def test_lookup_over_the_bound_is_not_hinted(spark, sf_small):
-    from faretrail.operators.lookup import join_zone
-
-    trips = read_trips(spark, f"{sf_small}/yellow_trips.parquet")
-    zones = read_zones(spark, f"{sf_small}/taxi_zones.parquet")
-    small = join_zone(trips, zones)._jdf.queryExecution().optimizedPlan().toString()
-    large = join_zone(trips, zones, max_rows=100)._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in small.lower()
-    assert "strategy=broadcast" not in large.lower()
+def test_lookup_is_broadcast_only_while_it_is_small(spark, tmp_path):
+    path = str(tmp_path / "zones")
+    columns = ["id AS location_id", "CAST(id AS STRING) AS borough", "repeat(CAST(id AS STRING), 9) AS zone_name"]
+    counts = spark.range(10_000_000).select(F.col("id").alias("pickup_location_id"))
+    for rows, join in ((265, "BroadcastHashJoin"), (1_000_000, "SortMergeJoin")):
+        spark.range(rows).selectExpr(*columns).write.mode("overwrite").parquet(path)
+        assert join in plan(join_zone(counts, spark.read.parquet(path)))
 
 
 def test_route_total_aggregates_before_the_zone_check(spark, sf_small):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faretrail.schemas import TRIP_LAYOUT, ZONE_LAYOUT
-from faretrail.sources import read_historical_trips, read_trips, read_zones_csv, write_csv
+from faretrail.sources import read_csv, read_historical_trips, read_trips, read_zones_csv, write_csv
 from faretrail.sources.trips import validate_trip_layout
 from tests.tables import TRIPS, ZONES
 
@@ -89,3 +89,9 @@ def test_instants_read_as_utc_wall_clock(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == dt.datetime(2018, 1, 25, 10, 0)
+
+
+def test_csv_keeps_every_text(spark, tmp_path):
+    rows = [(1, " lead", "trail ", ""), (2, None, 'a "quoted", text', "two\nlines"), (3, "back\\slash", "\\", '"')]
+    write_csv(spark.createDataFrame(rows, ZONE_LAYOUT), str(tmp_path / "texts"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "texts"), ZONE_LAYOUT).collect())) == rows

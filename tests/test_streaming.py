@@ -139,3 +139,23 @@ def test_compacted_total_keeps_the_latest_row(spark, tmp_path, tables):
     assert streaming_catalog.export_total_view(spark, table).first() == before
     assert compact(spark, table, []) == 2
     assert streaming_catalog.export_total_view(spark, table).first() == before
+
+
+@pytest.mark.parametrize("name", ["pickups_by_zone", "rideshare_buckets", "export_buckets", "export_total"])
+@pytest.mark.parametrize("files", [1, 3])
+def test_streams_equal_batch_on_folders_of_part_files(spark, tmp_path, name, files):
+    source = write_tables(spark, str(tmp_path / "source"))
+    folder = str(tmp_path / "tables")
+    for table in ("yellow_trips", "historical_trips", "taxi_zones"):
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(files).write.parquet(f"{folder}/{table}.parquet")
+    got = getattr(streaming_catalog, f"stream_{name}")(spark, folder)
+    want = getattr(catalog, name)(spark, folder)
+    shared = [c for c in want.columns if c in got.columns]
+    assert same_rows(rows_of(got.select(*shared)), rows_of(want.select(*shared))) and want.count()
+
+
+def test_total_before_any_trip(spark, tmp_path):
+    zones = read_zones(spark, write_tables(spark, str(tmp_path / "tables")) + "/taxi_zones.parquet")
+    (tmp_path / "feed").mkdir()
+    _drain(run_export_total(historical_feed(spark, str(tmp_path / "feed")), zones, str(tmp_path / "t"), str(tmp_path / "c"), True))
+    assert tuple(streaming_catalog.export_total_view(spark, str(tmp_path / "t")).first()) == (0, None, None)
