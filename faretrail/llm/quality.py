@@ -95,6 +95,7 @@ def train(docs: DataFrame, labels: DataFrame, dims: int = 8, steps: int = 24_000
     bags = training_texts(docs, labels, "quality").mapInArrow(_bags, "label int, ids array<int>, shares array<float>").toArrow()
     label = bags.column("label").to_numpy()
     ids, shares = bags.column("ids").combine_chunks(), bags.column("shares").combine_chunks()
+    del bags  # its chunks have been copied
     ids_at, ids, shares = ids.offsets.to_numpy(), ids.values.to_numpy(), shares.values.to_numpy()
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / dims, 1 / dims, (1 << BUCKET_BITS, dims)).astype(np.float32)
