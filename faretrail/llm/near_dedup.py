@@ -5,11 +5,10 @@ text is one run.  Documents are linked when they have at least 0.8 of all their
 runs in common, and linked documents form a class.
 
 Texts with equal runs are taken as one.  The others meet in buckets of equal sketch
-bands.  Inside a bucket no pairs are formed: every text is compared with one text of
-another class in the bucket, and this is repeated with the classes found until no link is
-new.  So comparisons grow with the texts, not with the square of a bucket, and a link is
-only missed if every one of the bands two texts share hides it behind others.  Every
-comparison is exact.
+bands.  First every text is compared with one text of another class in its bucket, and
+this is repeated with the classes found until no link is new: so large groups of copies
+become one class with few comparisons.  What then still shares a bucket but no class is
+compared pair by pair, so no link within a bucket is lost.  Every comparison is exact.
 
 Texts without words are in no class but their own, and so are texts whose rows all lack
 an id, unless their runs are equal to others'.  Repeated rows are judged alike.
@@ -32,6 +31,8 @@ LEAST_SIMILARITY = 0.8
 #: Two texts at the least similarity share no band with a chance of 1 in 1,600, at 0.85 of 1 in 200,000.
 BANDS = 40
 BAND_SIZE = 8
+#: A bucket of more texts than this is compared in blocks of about so many.
+BLOCK_TEXTS = 1000
 #: Texts hashed at once, and the bits that number them.
 SLICE_ROWS = 500
 TEXT_BITS = np.uint64(10)
@@ -105,30 +106,51 @@ def _similar(least: float):
     return compare
 
 
+def _with_ends(labelled: DataFrame) -> DataFrame:
+    """Every text with one of another class in its bucket: of the first class the first text, of the last one the last."""
+    text = F.struct("label", "content")
+    ends = labelled.groupBy("band").agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low.label <> high.label")
+    other = F.when(F.col("label") == F.col("low.label"), F.col("high.content")).otherwise(F.col("low.content"))
+    return labelled.join(ends, "band").select(F.least("content", other).alias("left"), F.greatest("content", other).alias("right")).distinct()
+
+
+def _between_classes(labelled: DataFrame, block_texts: int = BLOCK_TEXTS) -> DataFrame:
+    """The pairs of texts that share a bucket but no class, formed block by block so that no task holds a whole bucket."""
+    mixed_buckets = labelled.groupBy("band").agg(F.count("*").alias("texts"), F.min("label").alias("low"), F.max("label").alias("high"))
+    blocks = F.ceil(F.col("texts") / block_texts).cast("int")
+    mixed_buckets = mixed_buckets.where("low <> high").select("band", blocks.alias("blocks"))
+    texts = labelled.join(mixed_buckets, "band").withColumn("own", F.pmod(F.xxhash64("content"), "blocks").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = texts.select("band", F.col("own").alias("row"), every.alias("column"), F.col("content").alias("left"), F.col("label").alias("left_label"))
+    right = texts.select("band", every.alias("row"), F.col("own").alias("column"), F.col("content").alias("right"), F.col("label").alias("right_label"))
+    pairs = left.join(right, ["band", "row", "column"]).where("left < right AND left_label <> right_label")
+    return pairs.select("left", "right").distinct()
+
+
 def _linked(crowded: DataFrame, runs: DataFrame, least: float) -> DataFrame:
     """``key`` and ``label`` of all contents with a link, from ``crowded`` (``content``, ``band``)."""
-    labelled = crowded.withColumn("label", F.col("content"))
-    tested = labels = None
-    while True:
-        # The first text of the first class and the last of the last one stand for their bucket.
-        text = F.struct("label", "content")
-        ends = labelled.groupBy("band").agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low.label <> high.label")
-        other = F.when(F.col("label") == F.col("low.label"), F.col("high.content")).otherwise(F.col("low.content"))
-        pairs = labelled.join(ends, "band").select(F.least("content", other).alias("left"), F.greatest("content", other).alias("right")).distinct()
+    left = runs.select(F.col("content").alias("left"), F.col("runs").alias("left_runs"))
+    right = runs.select(F.col("content").alias("right"), F.col("runs").alias("right_runs"))
+    tested = None
+
+    def compared(pairs: DataFrame) -> DataFrame:
         if tested is not None:
             pairs = pairs.join(tested, ["left", "right"], "left_anti")
-        left = runs.select(F.col("content").alias("left"), F.col("runs").alias("left_runs"))
-        right = runs.select(F.col("content").alias("right"), F.col("runs").alias("right_runs"))
-        compared = pairs.join(left, "left").join(right, "right").select("left", "right", "left_runs", "right_runs")
-        new = staged(compared.mapInArrow(_similar(least), "left long, right long, similar boolean"), "compared")
+        both = pairs.join(left, "left").join(right, "right").select("left", "right", "left_runs", "right_runs")
+        return staged(both.mapInArrow(_similar(least), "left long, right long, similar boolean"), "compared")
+
+    labelled = crowded.withColumn("label", F.col("content"))
+    while True:
+        new = compared(_with_ends(labelled))
         tested = new if tested is None else tested.unionByName(new)
         if new.where("similar").isEmpty():
-            return labels if labels is not None else new.where("similar").select(F.col("left").alias("key"), F.col("right").alias("label"))
+            break
         labels = components(tested.where("similar"))
         labelled = staged(
             crowded.join(labels, crowded["content"] == labels["key"], "left").select("content", "band", F.coalesce("label", "content").alias("label")),
             "labelled",
         )
+    return components(tested.unionByName(compared(_between_classes(labelled))).where("similar"))
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = LEAST_SIMILARITY) -> DataFrame:

@@ -43,7 +43,7 @@ def docs():
     return [(i, t, "c", None) for i, t in enumerate(texts)]
 
 
-def test_classes_equal_all_pairs(spark, docs):
+def classes_by_all_pairs(docs):
     sets = [runs(t) for _, t, *_ in docs]
     label = list(range(len(docs)))
     for a in range(len(docs)):
@@ -51,11 +51,29 @@ def test_classes_equal_all_pairs(spark, docs):
             if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
                 old, new = max(label[a], label[b]), min(label[a], label[b])
                 label = [new if x == old else x for x in label]
+    return dict(enumerate(label))
+
+
+def test_classes_equal_all_pairs(spark, docs):
     rows = near_duplicate_classes(spark.createDataFrame(docs, FIELDS)).collect()
-    assert {r.id: r.class_id for r in rows} == dict(enumerate(label))
+    assert {r.id: r.class_id for r in rows} == classes_by_all_pairs(docs)
     assert len(rows) == len(docs)
 
 
+def test_links_among_texts_from_one_template(spark):
+    """Texts alike enough to share buckets, but linked only in pairs: no other text may hide a link."""
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(178)]
+    docs = []
+    for i in range(0, 200, 2):
+        pair = template + [f"pair{i}x{k}" for k in range(6)]
+        docs += [(i + j, " ".join(pair + [f"own{i + j}x{k}" for k in range(20)]), "c", None) for j in (0, 1)]
+    expected = classes_by_all_pairs(docs)
+    assert len(set(expected.values())) == 100
+    found = near_duplicate_classes(spark.createDataFrame(rng.sample(docs, len(docs)), FIELDS)).collect()
+    assert {r.id: r.class_id for r in found} == expected
+
+
 def test_one_document_of_each_class_stays(spark):
     text = "one two three four five six seven"
     rows = [(3, text, "c", "x"), (5, text.upper(), "c", "y"), (None, text, None, None), (7, None, "c", None), (7, None, "c", None), (8, "other", "c", "z")]
