@@ -8,6 +8,8 @@ notebook calls; the analyses themselves live in ``faretrail.plans``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,8 @@ from faretrail.functions.timekeys import (
 )
 from faretrail.operators import aggregates, filters, lookup
 from faretrail.operators.ordering import by_count_desc, with_position
-from faretrail.plans import demand, distance, historical, payments, quality, rideshare, routes
-from faretrail.schemas import ZONE_LAYOUT
+from faretrail.plans import demand, distance, forecast, historical, occupancy, payments, quality, rideshare, routes
+from faretrail.schemas import TRIP_EXTRA_CANONICAL, ZONE_LAYOUT
 from faretrail.session import new_state_path
 from faretrail.sources.sinks import read_csv, write_csv
 from faretrail.sources.trips import read_historical_trips, read_trips
@@ -439,3 +441,33 @@ def rideshare_route_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def rideshare_route_total(spark: SparkSession, folder: str) -> DataFrame:
     return rideshare.rideshare_route_total(trips(spark, folder), zones(spark, folder))
+
+
+def trip_speed_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    timed = read_trips(spark, f"{folder}/yellow_trips.parquet", extra=("tpep_dropoff_datetime",))
+    return distance.trip_speed_by_hour(timed)
+
+
+def payment_method_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.payment_method_trends(historical_trips(spark, folder))
+
+
+def peak_trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    timed = read_trips(spark, f"{folder}/yellow_trips.parquet", extra=("tpep_dropoff_datetime",))
+    return occupancy.peak_trips_under_way(timed)
+
+
+def rideshare_matching(spark: SparkSession, folder: str) -> DataFrame:
+    whole = read_trips(spark, f"{folder}/yellow_trips.parquet", extra=TRIP_EXTRA_CANONICAL)
+    return rideshare.rideshare_matching(whole, zones(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str, first_day=dt.date(2018, 1, 1), day=dt.date(2018, 1, 25)) -> DataFrame:
+    return forecast.demand_forecast(trips(spark, folder), zones(spark, folder), first_day, day)
+
+
+def fare_estimate(
+    spark: SparkSession, folder: str, first_day=dt.date(2018, 1, 1), day=dt.date(2018, 1, 25), last_day=dt.date(2018, 1, 31)
+) -> DataFrame:
+    priced = read_trips(spark, f"{folder}/yellow_trips.parquet", extra=("fare_amount",))
+    return forecast.fare_estimate(priced, first_day, day, last_day)

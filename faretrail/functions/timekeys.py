@@ -31,6 +31,11 @@ def pickup_year(ts: Column) -> Column:
     return F.year(ts)
 
 
+def pickup_month(ts: Column) -> Column:
+    """Calendar month as text, ``yyyy-MM``."""
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
+
+
 def floor_bucket(ts: Column, minutes: int = 5) -> Column:
     """Start of the ``minutes``-wide slot of the hour that holds ``ts``.
 

@@ -135,3 +135,19 @@ def trip_duration_by_hour(trips: DataFrame) -> DataFrame:
         )
         .orderBy("pickup_hour")
     )
+
+
+def trip_speed_by_hour(trips: DataFrame) -> DataFrame:
+    """Mean speed in miles per hour per pickup hour, every trip weighing the same.
+
+    Needs ``dropoff_ts``.  A trip without a positive duration or without a
+    distance has no speed but is counted.
+    """
+    seconds = epoch_seconds(F.col("dropoff_ts")) - epoch_seconds(F.col("pickup_ts"))
+    d = F.col("trip_distance")
+    speed = F.when((seconds > 0) & ~F.isnan(d), d / (seconds / 3600))
+    return (
+        trips.groupBy(pickup_hour(F.col("pickup_ts")).alias("pickup_hour"))
+        .agg(F.count(F.lit(1)).alias("trip_count"), F.count(speed).alias("speed_count"), F.avg(speed).alias("mean_speed"))
+        .orderBy("pickup_hour")
+    )

@@ -6,11 +6,11 @@ value like any other, and a NULL code is its own group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.functions.money import money_sum
-from faretrail.functions.timekeys import pickup_date, pickup_hour
+from faretrail.functions.timekeys import pickup_date, pickup_hour, pickup_month
 from faretrail.operators.aggregates import count_by
 from faretrail.operators.ordering import sort_by_count, with_position
 
@@ -70,3 +70,28 @@ def fare_components_by_payment_type(trips: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("trip_count"), *[money_sum(F.col(c)).alias(c) for c in FARE_COMPONENTS])
         .orderBy(F.desc("trip_count"), "payment_type")
     )
+
+
+#: The historical feed's spellings of each payment method, lower-cased and without outer spaces.
+PAYMENT_SPELLINGS = {
+    "card": ("crd", "credit", "cre", "1"),
+    "cash": ("csh", "cash", "cas", "2"),
+    "no charge": ("no charge", "noc", "no", "3"),
+    "dispute": ("dispute", "dis", "4"),
+}
+
+
+def payment_method(payment_type: Column) -> Column:
+    """The method a spelling stands for; ``unknown`` for any other text and for NULL."""
+    spelling = F.lower(F.trim(payment_type))
+    method = F.lit("unknown")
+    for name, spellings in PAYMENT_SPELLINGS.items():
+        method = F.when(spelling.isin(*spellings), name).otherwise(method)
+    return method
+
+
+def payment_method_trends(trips: DataFrame) -> DataFrame:
+    """Trips per calendar month and payment method, and the method's share of the month."""
+    counts = count_by(trips, pickup_month(F.col("pickup_ts")).alias("pickup_month"), payment_method(F.col("payment_type")).alias("payment_method"))
+    month_total = F.sum("trip_count").over(Window.partitionBy("pickup_month"))
+    return counts.withColumn("trip_share", F.col("trip_count") / month_total).orderBy("pickup_month", "payment_method")

@@ -25,7 +25,7 @@ from faretrail.functions.scenario import (
     RideShareScenario,
     impact_columns,
 )
-from faretrail.functions.timekeys import bucket_label, floor_bucket, nearest_bucket_id
+from faretrail.functions.timekeys import bucket_label, epoch_ntz, floor_bucket, nearest_bucket_id
 from faretrail.operators.aggregates import count_and_revenue, count_by, mean_fare
 from faretrail.operators.filters import SHAREABLE_PASSENGER_LIMIT, shareable_trips
 from faretrail.operators.lookup import join_route_zones, join_zone, known_zone_ids
@@ -291,3 +291,24 @@ def rideshare_route_total(
         F.coalesce(n, F.lit(0)).alias("shared_trip_count"),
         F.when(n > 0, scenario.total_impact(n, mean_fare(trips))).alias("grand_total"),
     )
+
+
+def rideshare_matching(trips: DataFrame, zones: DataFrame, gap: str = "5 minutes") -> DataFrame:
+    """The most trips of each route that can be paired when both start within ``gap``.
+
+    Copies of a row are one trip, so ``trips`` needs every stored column.  Pickups of a
+    route that follow each other within the gap form a session; pairing neighbours is the
+    best there is, so a session of n trips gives n/2 pairs, rounded down.  Trips are
+    counted per second of pickup first, which keeps a busy route small.
+    """
+    route = ["pickup_location_id", "dropoff_location_id"]
+    shareable = known_zone_ids(known_zone_ids(shareable_trips(trips), zones), zones, "dropoff_location_id")
+    starts = count_by(shareable.distinct(), *route, "pickup_ts")
+    # A session needs a time, so trips without one get any; they are kept apart and pair with none.
+    timed = F.col("pickup_ts").isNotNull().alias("timed")
+    starts = starts.select(*route, timed, F.coalesce("pickup_ts", epoch_ntz()).alias("start"), "trip_count")
+    sessions = starts.groupBy(*route, "timed", F.session_window("start", gap)).agg(F.sum("trip_count").alias("trip_count"))
+    pairs = F.when(F.col("timed"), F.floor(F.col("trip_count") / 2)).otherwise(F.lit(0))
+    routes = sessions.groupBy(*route).agg(F.sum("trip_count").alias("trip_count"), F.sum(pairs).alias("shared_rides"))
+    columns = [*route, "pickup_zone", "dropoff_zone", "trip_count", "shared_rides"]
+    return join_route_zones(routes, zones).select(*columns).orderBy(F.desc("shared_rides"), *route)
