@@ -1,18 +1,16 @@
 """Report job: every analysis of demand, distance, routes, payment and ride sharing.
 
-The trips are scanned a handful of times, each scan reading only the
-columns it needs, into small base aggregates that are written under
-``OUTPUT/_base`` first:
-
-- trips per (pickup id, pickup date, pickup hour, length class) — demand and
-  trip length by zone, borough, day and hour;
-- trips per (long flag, pickup id, drop-off id) for known zones — routes;
-- trips per (payment type, rate code, pickup date, pickup hour) — payment analyses;
-- one row of distance statistics and exact fare sum and count — the mean fare;
-- shareable trips per (known pickup zone, floor bucket) — ride sharing;
-- trips per zone id that names no zone — data quality.
-
-Every analysis is then derived from those written tables, whose size is
+The trips are scanned once.  One aggregation with several grouping sets counts them
+at every level that an analysis needs, and is written under ``OUTPUT/_base``, one folder
+a level:
+
+- ``demand``: pickup id, pickup date, pickup hour and length class;
+- ``routes``: length class, pickup id and drop-off id;
+- ``payments``: payment type, rate code, pickup date and pickup hour;
+- ``sharing``: shareable or not, pickup id and floor bucket;
+- ``totals``: all trips.
+
+Every analysis is then derived from that written table, whose size is
 bounded by the key domains (zones, hours, days, buckets), not by the number
 of trips.  Writing them cuts the lineage, so an executor lost late in the
 job costs a retried task on a small table, never a rescan of the trips.
@@ -28,14 +26,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretrail.functions.money import money_mean
+from faretrail.functions.money import cents_sum, remainder_sum, whole_sum
 from faretrail.functions.scenario import EXPORT_SCENARIO, REPORT_SCENARIO, impact_columns
-from faretrail.functions.timekeys import pickup_date, pickup_hour
-from faretrail.operators.aggregates import count_by, distance_summary
-from faretrail.operators.filters import LONG_TRIP_MILES, is_long, is_short
+from faretrail.functions.timekeys import floor_bucket, pickup_date, pickup_hour
+from faretrail.operators.aggregates import distance_summary
+from faretrail.operators.filters import LONG_TRIP_MILES, is_long, is_shareable, is_short
 from faretrail.operators.lookup import join_route_zones, join_zone
 from faretrail.operators.ordering import by_count_desc, sort_by_count, top_k_per_group
-from faretrail.plans import quality, rideshare
+from faretrail.plans import rideshare
 from faretrail.plans.demand import PEAK_HOURS, TOP_ZONES
 from faretrail.plans.routes import ROUTE_COLUMNS, TOP_ROUTES
 from faretrail.session import new_state_path
@@ -43,24 +41,65 @@ from faretrail.sources.trips import read_trips
 from faretrail.sources.zones import read_zones
 
 
-def base_aggregates(trips: DataFrame, zones: DataFrame, threshold: float = LONG_TRIP_MILES) -> dict[str, DataFrame]:
-    """The report's base aggregates, one scan of the trips each."""
-    length_class = (
-        F.when(is_long(threshold), "long").when(is_short(threshold), "short").otherwise("none").alias("length_class")
+KEYS = (
+    "pickup_location_id", "dropoff_location_id", "pickup_date", "pickup_hour", "length_class",
+    "payment_type", "rate_code", "shareable", "time_bucket",
+)
+LEVELS = {
+    "demand": ("pickup_location_id", "pickup_date", "pickup_hour", "length_class"),
+    "routes": ("length_class", "pickup_location_id", "dropoff_location_id"),
+    "payments": ("payment_type", "rate_code", "pickup_date", "pickup_hour"),
+    "sharing": ("shareable", "pickup_location_id", "time_bucket"),
+    "totals": (),
+}
+
+
+def counted_levels(trips: DataFrame, threshold: float = LONG_TRIP_MILES) -> DataFrame:
+    """Counts, distances and money of the trips at every level of ``LEVELS``, from one scan."""
+    pickup, amount = F.col("pickup_ts"), F.col("total_amount")
+    keyed = trips.withColumns({
+        "pickup_date": pickup_date(pickup),
+        "pickup_hour": pickup_hour(pickup),
+        "length_class": F.when(is_long(threshold), "long").when(is_short(threshold), "short").otherwise("none"),
+        "shareable": F.coalesce(is_shareable(), F.lit(False)),
+        "time_bucket": floor_bucket(pickup),
+    })
+    # Spark numbers a grouping set by the keys it leaves out, the first key being the highest bit.
+    level = F.lit(None).cast("string")
+    for name, keys in LEVELS.items():
+        left_out = sum(1 << i for i, key in enumerate(reversed(KEYS)) if key not in keys)
+        level = F.when(F.grouping_id() == left_out, name).otherwise(level)
+    return keyed.groupingSets([list(keys) for keys in LEVELS.values()], *KEYS).agg(
+        level.alias("level"), *distance_summary(keyed), cents_sum(amount).alias("cents"),
+        remainder_sum(amount).alias("remainder"), F.count(amount).alias("amounts"),
     )
-    routes = count_by(
-        trips.where(F.col("trip_distance").isNotNull()).withColumn("is_long", is_long(threshold)),
-        "is_long", "pickup_location_id", "dropoff_location_id",
-    )
-    day = pickup_date(F.col("pickup_ts")).alias("pickup_date")
-    hour = pickup_hour(F.col("pickup_ts")).alias("pickup_hour")
+
+
+def base_aggregates(counted: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
+    """The tables that the analyses are derived from, out of ``counted_levels``."""
+    level = {name: counted.where(F.col("level") == name) for name in LEVELS}
+    money = whole_sum(F.sum("cents"), F.sum("remainder")).alias("total_amount")
+    routes = level["routes"]
+    roles = [
+        routes.groupBy(F.lit(role).alias("role"), F.col(f"{role}_location_id").alias("location_id")).agg(F.sum("trip_count").alias("trip_count"), money)
+        for role in ("pickup", "dropoff")
+    ]
+    with_length = routes.where(F.col("length_class") != "none").withColumn("is_long", F.col("length_class") == "long")
+    distances = ("mean_distance", "stddev_distance", "min_distance", "max_distance")
     return {
-        "zone_day_hour_length": count_by(trips, "pickup_location_id", day, hour, length_class),
-        "routes": join_route_zones(routes, zones).select("is_long", *ROUTE_COLUMNS),
-        "payment_rate_day_hour": count_by(trips, "payment_type", "rate_code", day, hour),
-        "totals": trips.agg(*distance_summary(trips), money_mean(F.col("total_amount")).alias("mean_total_amount")),
-        "shareable_buckets": rideshare.shareable_buckets(trips, zones),
-        "unmatched_zone_trips": quality.unmatched_zone_trips(trips, zones),
+        "zone_day_hour_length": level["demand"].select(*LEVELS["demand"], "trip_count"),
+        "routes": join_route_zones(with_length, zones).select("is_long", *ROUTE_COLUMNS),
+        "payment_rate_day_hour": level["payments"].select(*LEVELS["payments"], "trip_count"),
+        # Grouping sets give no total for an empty table; this gives its one row.
+        "totals": level["totals"].agg(
+            F.coalesce(F.sum("trip_count"), F.lit(0)).alias("trip_count"), *[F.first(c).alias(c) for c in distances],
+            F.try_divide(whole_sum(F.sum("cents"), F.sum("remainder")), F.sum("amounts").cast("double")).alias("mean_total_amount"),
+        ),
+        "shareable_buckets": join_zone(
+            level["sharing"].where("shareable").withColumn("total_amount", whole_sum(F.col("cents"), F.col("remainder"))), zones
+        ).select(*rideshare.BUCKET_COLUMNS),
+        "unmatched_zone_trips": roles[0].unionByName(roles[1]).join(zones.select("location_id"), "location_id", "left_anti")
+        .select("role", "location_id", "trip_count", "total_amount").orderBy("role", F.asc_nulls_first("location_id")),
     }
 
 
@@ -176,14 +215,14 @@ def _write_all(frames: dict[str, DataFrame], folder: str, parallel: int) -> dict
 def run(spark: SparkSession, trips_path: str, zones_path: str, output: str, parallel: int = 8) -> DataFrame:
     """Write every analysis under ``output``; return one row per analysis with its row count.
 
-    The base aggregates are written first; the analyses derived from them are
+    The counted levels are written first; the analyses derived from them are
     small, so several of their jobs run at once.
     """
     trips = read_trips(spark, trips_path)
     zones = read_zones(spark, zones_path)
-    base_paths = _write_all(base_aggregates(trips, zones), f"{output}/_base", parallel)
-    base = {name: spark.read.parquet(path) for name, path in base_paths.items()}
-    written = _write_all(derived(base, zones), output, parallel)
+    counted_levels(trips).write.mode("errorifexists").partitionBy("level").parquet(f"{output}/_base")
+    counted = spark.read.parquet(f"{output}/_base")
+    written = _write_all(derived(base_aggregates(counted, zones), zones), output, parallel)
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("analysis"), F.lit(path).alias("path"), "row_count"

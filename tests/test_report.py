@@ -35,3 +35,8 @@ def test_matches_direct_analysis(spark, sf_small, written, name):
     got = rows_of(spark.read.parquet(written[name].path))
     want = rows_of(getattr(catalog, name)(spark, sf_small))
     assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_trips_are_scanned_once(spark, sf_small):
+    plan = report.counted_levels(catalog.trips(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
