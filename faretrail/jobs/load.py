@@ -67,7 +67,8 @@ def _append_missing(rows: DataFrame, path: str, *partitions: str) -> None:
     rows.limit(0).write.mode("ignore").partitionBy(*partitions).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path).select("source", "trip_key")
     missing = rows.join(stored, ["source", "trip_key"], "left_anti").select(*rows.columns)
-    missing.write.mode("append").partitionBy(*partitions).parquet(path)
+    # Few files a partition, while a month that holds most trips is still split.
+    missing.hint("rebalance", *partitions).write.mode("append").partitionBy(*partitions).parquet(path)
 
 
 def load(raw: DataFrame, source: str, store: str) -> None:
