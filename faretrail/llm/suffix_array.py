@@ -17,15 +17,23 @@ from faretrail.llm.words import span_hashes
 
 #: Stands for the unknown byte before a text's first one; it differs from every byte and from itself.
 OUTSIDE = 256
+#: Symbols of nine bits (a byte or an end) that one number holds.
+PACKED = 7
 
 
-def _packed(text: np.ndarray) -> np.ndarray:
-    """The eight bytes from every position on as one number that sorts like them."""
-    padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    codes = np.zeros(len(text), np.uint64)
-    for i in range(8):
-        codes = codes << np.uint64(8) | padded[i : i + len(text)]
-    return codes
+def _suffix_order(text: np.ndarray, ends: np.ndarray, longest: int) -> np.ndarray:
+    """The start of every suffix, sorted by its bytes up to the end of its text.
+
+    The end is a symbol below all bytes, so a suffix comes right before those that go on after it.
+    """
+    symbols = np.insert(text.astype(np.uint64) + np.uint64(1), ends, 0)
+    padded = np.concatenate([symbols, np.zeros(PACKED, np.uint64)])
+    codes = np.zeros(len(symbols), np.uint64)
+    for i in range(PACKED):
+        codes = codes << np.uint64(9) | padded[i : i + len(symbols)]
+    order = refined_order(codes, PACKED, longest)
+    place = np.cumsum(symbols > 0) - 1
+    return place[order[symbols[order] > 0]]
 
 
 def _common(text: np.ndarray, a: np.ndarray, b: np.ndarray, least: int, most: np.ndarray) -> np.ndarray:
@@ -66,7 +74,7 @@ def maximal_repeats(text: np.ndarray, ends: np.ndarray, least: int) -> Iterator[
     ``text`` holds the texts end to end, ``ends`` where each ends; a repeat lies within texts.
     """
     begins = np.concatenate([[0], ends[:-1]])
-    order = refined_order(_packed(text), 8, int((ends - begins).max()))
+    order = _suffix_order(text, ends, int((ends - begins).max()))
     left = np.repeat(ends, ends - begins) - np.arange(len(text))
     order = order[left[order] >= least]
     hashed = span_hashes(text, order, order + least)

@@ -61,3 +61,19 @@ def test_maximal_repeats_have_all_occurrences():
     text = np.frombuffer(b"".join(parts), np.uint8)
     found = {bytes(text[p[0] : p[0] + n]): sorted(p.tolist()) for p, n in maximal_repeats(text, np.cumsum([len(p) for p in parts]), 5)}
     assert found == {b"abcdef": [1, 9, 17, 27], b"abcdefghk": [17, 27]}
+
+
+def test_repeats_at_the_end_of_a_text_are_whole():
+    """Every byte of a repeated string is covered, also where a text ends within another's longer repeat."""
+    rng = random.Random(3)
+    cases = [["xabcdefg", "xabcdefgx1", "xabcdefgxz"]]
+    cases += [["".join(rng.choices("ab\0", k=rng.randint(5, 14))) for _ in range(rng.randint(2, 6))] for _ in range(300)]
+    for parts in cases:
+        text, ends = np.frombuffer("".join(parts).encode(), np.uint8), np.cumsum([len(p) for p in parts])
+        covered = np.zeros(len(text), bool)
+        for places, length in maximal_repeats(text, ends, 5):
+            for place in places:
+                covered[place : place + length] = True
+        count = Counter(p[i : i + 5] for p in parts for i in range(len(p) - 4))
+        expected = [any(count[p[i : i + 5]] > 1 for i in range(max(0, b - 4), min(b, len(p) - 5) + 1)) for p in parts for b in range(len(p))]
+        assert covered.tolist() == expected, parts
