@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from faretrail.llm import quality, toxicity
 from faretrail.llm.labelled import held_out
@@ -40,3 +41,27 @@ def test_held_out_documents(spark, module, score, column, mark):
     tested = [r for r in scored.where(held_out(scored.doc_id)).collect() if r.doc_id < 600]
     assert sum((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in tested) > 0.95 * len(tested)
     assert score(docs, module.train(docs, labels.limit(0))).where("score = 0.5").count() == 603
+
+
+@pytest.mark.parametrize("words", [("grumblefink", "zorpians"), ("fink", "zorp")])
+def test_words_that_are_toxic_only_together(spark, words):
+    """Two made-up words that hardly differ from any other word alone, but are always toxic where they meet."""
+    rng = random.Random(11)
+    common = ["".join(rng.choices("aeioubdgklmnrst", k=rng.randint(2, 8))) for _ in range(300)]
+    rows = []
+    for i in range(4000):
+        # One document in ten is toxic for an insult; the words alone are spread evenly over all.
+        text, kind = rng.choices(common, k=25), rng.random()
+        toxic = int(rng.random() < 0.1)
+        text += ["vilemuck"] * toxic
+        if kind < 0.007:
+            text, toxic = [*text, *words], 1
+        elif kind < 0.6:
+            text.append(words[kind < 0.2])
+        rows.append((i, " ".join(text), toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs, docs.select("doc_id", "toxic"))
+    tested = toxicity.score_toxicity(docs, model).where(held_out(F.col("doc_id"))).collect()
+    together = [r.score for r in tested if set(words) <= set(r.text.split())]
+    assert len(together) >= 3 and min(together) >= 0.5
+    assert sum((r.score >= 0.5) == r.toxic for r in tested) > 0.98 * len(tested)
