@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretrail.llm.components import components
@@ -75,7 +75,7 @@ def _sketched(batches):
         contents = _contents(runs, owner, n)
         keys = band_keys(sketches(runs, np.ones(len(runs)), owner, n, BANDS * BAND_SIZE), BANDS).view(np.int64)
         listed = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel()))
-        yield pa.RecordBatch.from_arrays([part.column("id"), contents, listed], names=["id", "content", "bands"])
+        yield pa.RecordBatch.from_arrays([part.column("id"), part.column("row"), contents, listed], names=["id", "row", "content", "bands"])
 
 
 def _with_runs(batches):
@@ -153,13 +153,10 @@ def _linked(crowded: DataFrame, runs: DataFrame, least: float) -> DataFrame:
     return components(tested.unionByName(compared(_between_classes(labelled))).where("similar"))
 
 
-def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = LEAST_SIMILARITY) -> DataFrame:
-    """``id``, ``content`` (equal for texts with equal runs) and ``class_id``, the least id of the class, for every row.
-
-    A text without words has no content and is its own class.
-    """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketched = staged(texts.mapInArrow(_sketched, "id long, content long, bands array<long>"), "sketches")
+def _members(docs: DataFrame, id_col: str, text_col: str, least: float, row: Column) -> DataFrame:
+    """``id``, ``row``, ``content`` and the ``label`` of the class for every row; texts without words have neither of the last two."""
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), row.cast("long").alias("row"), F.col(text_col).alias("text"))
+    sketched = staged(texts.mapInArrow(_sketched, "id long, row long, content long, bands array<long>"), "sketches")
     banded = (
         sketched.where("content IS NOT NULL").groupBy("content").agg(F.max("id").alias("id"), F.any_value("bands").alias("bands")).where("id IS NOT NULL")
     )
@@ -169,16 +166,30 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     wanted = crowded.select("id", "content").distinct()
     runs = staged(texts.join(wanted, "id").mapInArrow(_with_runs, "content long, runs binary"), "runs").dropDuplicates(["content"])
     labels = _linked(crowded.select("content", "band"), runs, least)
-    members = sketched.select("id", "content").join(labels, sketched["content"] == labels["key"], "left")
-    members = members.select("id", "content", F.coalesce("label", "content").alias("label"))
+    members = sketched.select("id", "row", "content").join(labels, sketched["content"] == labels["key"], "left")
+    return members.select("id", "row", "content", F.coalesce("label", "content").alias("label"))
+
+
+def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = LEAST_SIMILARITY) -> DataFrame:
+    """``id``, ``content`` (equal for texts with equal runs) and ``class_id``, the least id of the class, for every row.
+
+    A text without words has no content and is its own class.
+    """
+    members = _members(docs, id_col, text_col, least, F.lit(0))
     named = members.where("label IS NOT NULL").groupBy("label").agg(F.min("id").alias("class_id"))
     return members.join(named, "label", "left").select("id", "content", F.coalesce("class_id", "id").alias("class_id"))
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each class: the one with the least id.  Rows without an id stay."""
-    dropped = near_duplicate_classes(docs, id_col, text_col).where("id <> class_id").select(F.col("id").alias("__id"))
-    return docs.join(dropped, F.col(id_col).cast("long") == F.col("__id"), "left_anti")
+    """``docs`` with one row of each class: one with the least id.  Rows without an id or without words stay.
+
+    Rows are told apart by a number of their own, since different documents can share an id.
+    """
+    rows = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    members = staged(_members(rows, id_col, text_col, LEAST_SIMILARITY, F.col("__row")).where("id IS NOT NULL AND label IS NOT NULL"), "members")
+    first = members.groupBy("label").agg(F.min(F.struct("id", "row")).alias("first"))
+    dropped = members.join(first, "label").where("row <> first.row").select(F.col("row").alias("__row"))
+    return rows.join(dropped, "__row", "left_anti").select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -83,3 +83,10 @@ def test_one_document_of_each_class_stays(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.where("text IS NOT NULL").collect()) == [(0, text), (3, text), (8, "other")]
     assert kept.where("text IS NULL").count() == 2
     assert drop_near_copies(df.limit(0)).count() == 0
+
+
+def test_documents_that_share_an_id_are_judged_apart(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text, "c", "a"), (2, text.upper(), "c", "b"), (2, "a text of its own", "c", "c"), (3, "twice under one id", "c", "d"), (3, "Twice under one id!", "c", "e")]
+    kept = [r.id for r in drop_near_copies(spark.createDataFrame(rows, FIELDS)).collect()]
+    assert len(kept) == 3 and {"a", "c"} < set(kept)
