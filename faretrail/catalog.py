@@ -24,7 +24,7 @@ from faretrail.functions.timekeys import (
 )
 from faretrail.operators import aggregates, filters, lookup
 from faretrail.operators.ordering import by_count_desc, with_position
-from faretrail.plans import demand, distance, forecast, historical, occupancy, payments, quality, rideshare, routes
+from faretrail.plans import demand, distance, flows, forecast, historical, hotspots, occupancy, payments, quality, rideshare, routes, waits
 from faretrail.schemas import TRIP_EXTRA_CANONICAL, ZONE_LAYOUT
 from faretrail.session import new_state_path
 from faretrail.sources.sinks import read_csv, write_csv
@@ -471,3 +471,16 @@ def fare_estimate(
 ) -> DataFrame:
     priced = read_trips(spark, f"{folder}/yellow_trips.parquet", extra=("fare_amount",))
     return forecast.fare_estimate(priced, first_day, day, last_day)
+
+
+def next_pickup_wait(spark: SparkSession, folder: str) -> DataFrame:
+    timed = read_trips(spark, f"{folder}/yellow_trips.parquet", extra=("tpep_dropoff_datetime",))
+    return waits.next_pickup_wait(timed, zones(spark, folder))
+
+
+def zone_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.zone_rank(trips(spark, folder), zones(spark, folder))
+
+
+def pickup_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.pickup_hotspots(historical_trips(spark, folder, ("trip_id", "pickup_longitude", "pickup_latitude")))

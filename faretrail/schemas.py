@@ -64,6 +64,10 @@ HISTORICAL_CANONICAL = {
     "payment_type": ("payment_type", "string"),
     "cab_type": ("cab_type", "string"),
     "trip_id": ("trip_id", "bigint"),
+    "pickup_longitude": ("pickup_longitude", "double"),
+    "pickup_latitude": ("pickup_latitude", "double"),
+    "dropoff_longitude": ("dropoff_longitude", "double"),
+    "dropoff_latitude": ("dropoff_latitude", "double"),
 }
 
 # The three historical fields the ride-sharing export needs.
