@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from faretrail.llm.words import mixed, slices, span_hashes, text_buffer, word_spans
 
 #: At most this many documents of a language, languages, and bytes of text are learned from.
-MAX_ROWS_PER_LANGUAGE = 1_500
+MAX_ROWS_PER_LANGUAGE = 1_000
 MAX_LANGUAGES = 200
 MAX_TRAINING_BYTES = 24_000_000
 BUCKET_BITS = 16
