@@ -8,7 +8,9 @@ Texts with equal runs are taken as one.  The others meet in buckets of equal ske
 bands.  First every text is compared with one text of another class in its bucket, and
 this is repeated with the classes found until no link is new: so large groups of copies
 become one class with few comparisons.  What then still shares a bucket but no class is
-compared pair by pair, so no link within a bucket is lost.  Every comparison is exact.
+joined on rare runs: two texts of enough similarity must share one of the rarest runs of both,
+so only pairs that do are compared, and no link within a bucket is lost.  What many texts have in
+common makes no pairs by itself.  Every comparison is exact.
 
 Texts without words are in no class but their own, and so are texts whose rows all lack
 an id, unless their runs are equal to others'.  Repeated rows are judged alike.
@@ -18,21 +20,25 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretrail.llm.components import components
 from faretrail.llm.dart_minhash import band_keys, sketches
 from faretrail.llm.staging import staged
 from faretrail.llm.words import hashed_words, mixed, slices
+from faretrail.operators.components import components
 
 RUN_WORDS = 5
 LEAST_SIMILARITY = 0.8
 #: Two texts at the least similarity share no band with a chance of 1 in 1,600, at 0.85 of 1 in 200,000.
 BANDS = 40
 BAND_SIZE = 8
-#: A bucket of more texts than this is compared in blocks of about so many.
+#: A run that more texts than this have among their rarest is joined in blocks of about so many.
 BLOCK_TEXTS = 1000
+#: Texts with a run are counted in this many groups of runs (as bits); the counts only set the order of runs.
+COUNTED_BITS = 18
+RUN_BITS = 54
 #: Texts hashed at once, and the bits that number them.
 SLICE_ROWS = 500
 TEXT_BITS = np.uint64(10)
@@ -86,7 +92,7 @@ def _with_runs(batches):
         ends = np.searchsorted(owner, np.arange(part.num_rows + 1))
         packed = pa.array([runs[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
         made = pa.RecordBatch.from_arrays([found, packed], names=["content", "runs"])
-        yield made.filter(pa.compute.equal(found, part.column("content")))
+        yield made.filter(pc.equal(found, part.column("content")))
 
 
 def _similar(least: float):
@@ -114,17 +120,69 @@ def _with_ends(labelled: DataFrame) -> DataFrame:
     return labelled.join(ends, "band").select(F.least("content", other).alias("left"), F.greatest("content", other).alias("right")).distinct()
 
 
-def _between_classes(labelled: DataFrame, block_texts: int = BLOCK_TEXTS) -> DataFrame:
-    """The pairs of texts that share a bucket but no class, formed block by block so that no task holds a whole bucket."""
-    mixed_buckets = labelled.groupBy("band").agg(F.count("*").alias("texts"), F.min("label").alias("low"), F.max("label").alias("high"))
-    blocks = F.ceil(F.col("texts") / block_texts).cast("int")
-    mixed_buckets = mixed_buckets.where("low <> high").select("band", blocks.alias("blocks"))
-    texts = labelled.join(mixed_buckets, "band").withColumn("own", F.pmod(F.xxhash64("content"), "blocks").cast("int"))
+def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All runs of a batch and how many each text has."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64), pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64) // 8
+
+
+def _group_of(runs: np.ndarray) -> np.ndarray:
+    return (runs >> np.uint64(RUN_BITS - COUNTED_BITS)).astype(np.int64)
+
+
+def _counted(batches):
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    for part in slices(batches, "runs"):
+        counts += np.bincount(_group_of(_unpacked(part.column("runs"))[0]), minlength=len(counts))
+    found = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["place", "texts"])
+
+
+def _rarest(counts, least: float):
+    """The runs that a text must share with any similar text that is not longer: its rarest, as many as it can lack and one more."""
+
+    def pick(batches):
+        for part in slices(batches, "runs"):
+            runs, sizes = _unpacked(part.column("runs"))
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((runs, counts.value[_group_of(runs)], owner))
+            place = np.arange(len(runs)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            kept = place <= sizes[owner] - np.ceil(least * sizes[owner] - 1e-9)
+            text = pa.array(owner[kept])
+            columns = [part.column("content").take(text), part.column("label").take(text), sizes[owner][kept], place[kept], runs[order][kept].view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["content", "label", "size", "place", "run"])
+
+    return pick
+
+
+def _between_classes(labelled: DataFrame, runs: DataFrame, least: float) -> DataFrame:
+    """Pairs of texts of different classes that can be similar, among all texts that share a bucket with another class.
+
+    Runs are put in one order for all texts, the rarest first.  If two texts share their first common run at places
+    i and j, at most that run and those after it can be common, which rules out most pairs that share one.
+    """
+    shared = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("band")
+    texts = staged(labelled.join(shared, "band").select("content", "label").distinct().join(runs, "content").select("content", "label", "runs"), "between")
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    # One number for each group of runs, whatever the number of texts.
+    found = texts.mapInArrow(_counted, "place long, texts long").groupBy("place").agg(F.sum("texts").alias("texts")).toArrow()
+    counts[found.column("place").to_numpy()] = found.column("texts").to_numpy()
+    ordered = texts.sparkSession.sparkContext.broadcast(counts)
+    rare = staged(texts.mapInArrow(_rarest(ordered, least), "content long, label long, size long, place long, run long"), "rare")
+    common = rare.groupBy("run").agg(F.count("*").alias("texts"), F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    common = staged(common.select("run", F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int").alias("blocks")), "common")
+    rare = rare.join(common, "run").withColumn("own", F.pmod(F.xxhash64("content"), "blocks").cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = texts.select("band", F.col("own").alias("row"), every.alias("column"), F.col("content").alias("left"), F.col("label").alias("left_label"))
-    right = texts.select("band", every.alias("row"), F.col("own").alias("column"), F.col("content").alias("right"), F.col("label").alias("right_label"))
-    pairs = left.join(right, ["band", "row", "column"]).where("left < right AND left_label <> right_label")
-    return pairs.select("left", "right").distinct()
+    row, column = {"row": F.col("own"), "column": every}, {"row": every, "column": F.col("own")}
+    sides = [
+        rare.select("run", *[c.alias(n) for n, c in blocks.items()], *[F.col(c).alias(f"{side}_{c}") for c in ("content", "label", "size", "place")])
+        for side, blocks in (("longer", row), ("other", column))
+    ]
+    needed = F.ceil(least / (1 + least) * (F.col("longer_size") + F.col("other_size")) - 1e-9)
+    left_over = F.least(F.col("longer_size") - F.col("longer_place"), F.col("other_size") - F.col("other_place"))
+    one_way = F.struct("longer_size", "longer_content") > F.struct(F.col("other_size").alias("longer_size"), F.col("other_content").alias("longer_content"))
+    pairs = sides[0].join(sides[1], ["run", "row", "column"]).where((F.col("longer_label") != F.col("other_label")) & one_way & (left_over >= needed))
+    contents = ("longer_content", "other_content")
+    return pairs.select(F.least(*contents).alias("left"), F.greatest(*contents).alias("right")).distinct()
 
 
 def _linked(crowded: DataFrame, runs: DataFrame, least: float) -> DataFrame:
@@ -150,7 +208,7 @@ def _linked(crowded: DataFrame, runs: DataFrame, least: float) -> DataFrame:
             crowded.join(labels, crowded["content"] == labels["key"], "left").select("content", "band", F.coalesce("label", "content").alias("label")),
             "labelled",
         )
-    return components(tested.unionByName(compared(_between_classes(labelled))).where("similar"))
+    return components(tested.unionByName(compared(_between_classes(labelled, runs, least))).where("similar"))
 
 
 def _members(docs: DataFrame, id_col: str, text_col: str, least: float, row: Column) -> DataFrame:

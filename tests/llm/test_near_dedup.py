@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from faretrail.llm import near_dedup
 from faretrail.llm.dart_minhash import sketches
 from faretrail.llm.near_dedup import drop_near_copies, near_duplicate_classes
 
@@ -60,8 +61,10 @@ def test_classes_equal_all_pairs(spark, docs):
     assert len(rows) == len(docs)
 
 
-def test_links_among_texts_from_one_template(spark):
+@pytest.mark.parametrize("block", [1000, 3])
+def test_links_among_texts_from_one_template(spark, monkeypatch, block):
     """Texts alike enough to share buckets, but linked only in pairs: no other text may hide a link."""
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", block)
     rng = random.Random(8)
     template = [f"t{i}" for i in range(178)]
     docs = []
