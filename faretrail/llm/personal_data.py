@@ -48,22 +48,52 @@ VOTES = ("by_shape", "by_word", "by_sign")
 FEATURES = (*VOTES, "length", "digits")
 
 
+#: Arrays up to this length are added up element by element, longer ones in blocks of so many, and blocks of blocks.
+BLOCK = 32
+LEVELS = 3
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _sums_before(numbers: Column, first: Column, levels: int = LEVELS) -> Column:
+    """For every element of an array, ``first`` plus all elements before it.
+
+    An aggregate can only build its result by copying it for every element.  In blocks, it copies a few
+    elements each time, so the time stays in proportion to the array's length.
+    """
+    if not levels:
+        start = F.struct(first.alias("sum"), F.expr("CAST(array() AS array<int>)").alias("before"))
+        add = lambda done, n: F.struct((done["sum"] + n).alias("sum"), F.concat(done["before"], F.array(done["sum"])).alias("before"))
+        return F.aggregate(numbers, start, add, lambda done: done["before"])
+    block = lambda i: F.slice(numbers, i * BLOCK + 1, F.lit(BLOCK))
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / BLOCK).cast("int")), block)
+    total = lambda numbers: F.aggregate(numbers, F.lit(0), lambda sum, n: sum + n)
+    in_blocks = lambda blocks: F.flatten(
+        F.zip_with(blocks, _let(F.transform(blocks, total), lambda sums: _sums_before(sums, first, levels - 1)), lambda numbers, sum: _sums_before(numbers, sum, 0))
+    )
+    return F.when(F.size(numbers) <= BLOCK, _sums_before(numbers, first, 0)).otherwise(_let(blocks, in_blocks))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches of ``pattern`` from left to right: start, end, the match and the text before it."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     none = F.expr("CAST(array() AS array<struct<start:int,end:int,match:string,before:string>>)")
-
-    def add(done: Column, next_: Column) -> Column:
-        start = done["at"] + F.char_length(next_["gap"])
-        end = start + F.char_length(next_["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), next_["match"].alias("match"), F.right(next_["gap"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-
     # The gaps between matches; the last one has no match behind it.
     gaps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
-    with_match = F.filter(gaps, lambda g: g["match"].isNotNull())
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(with_match, start, add, lambda done: done["spans"])).otherwise(none)
+
+    def span(found: Column, before: Column) -> Column:
+        start = before + F.char_length(found["gap"])
+        end = start + F.char_length(found["match"])
+        return F.struct(start.alias("start"), end.alias("end"), found["match"].alias("match"), F.right(found["gap"], F.lit(CONTEXT)).alias("before"))
+
+    def placed(found: Column) -> Column:
+        lengths = F.transform(found, lambda g: F.char_length(g["gap"]) + F.char_length(g["match"]))
+        return F.zip_with(found, _let(lengths, lambda n: _sums_before(n, F.lit(0))), span)
+
+    return F.when(text.rlike(pattern), _let(F.filter(gaps, lambda g: g["match"].isNotNull()), placed)).otherwise(none)
 
 
 def luhn_valid(digits: Column) -> Column:

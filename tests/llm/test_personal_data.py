@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from faretrail.llm.personal_data import PATTERNS, find_personal_data, labeler_chances
 
@@ -50,6 +51,15 @@ def test_spans_equal_a_plain_search(spark):
         assert {kind: [tuple(s) for s in row[kind]] for kind in PATTERNS} == plain(rows[row.doc_id][1])
 
 
+def test_time_grows_with_the_length_of_a_text(spark):
+    """Made-up addresses: a text of 100,000 tokens takes seconds, and places far into it are right."""
+    text = " ".join(f"user{i}@mail{i % 7}.example.org" for i in range(100_000))
+    began = time.monotonic()
+    row = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert time.monotonic() - began < 60
+    assert [text[s.start : s.end] for s in row.email] == text.split(" ")
+
+
 def test_credentials_are_told_from_other_tokens(spark):
     others = [f"room{i}2345 in building7{i} of 2024-01-{i:02}" for i in range(40)]
     docs = spark.createDataFrame(list(enumerate(TOKENS + others)), "doc_id long, text string")
