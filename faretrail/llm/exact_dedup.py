@@ -10,7 +10,11 @@ Two texts are equal when they are identical after lower-casing A-Z only.  A NULL
 text counts as empty.  Of equal texts within one batch the row with the largest id
 represents the text; a text indexed earlier keeps its first representative.  Rows
 without an id lose to rows with one.  Rows repeated with the same id and text
-share their verdict in ``verdicts``; ``drop_copies`` keeps one of them.
+share their verdict in ``verdicts``; ``drop_copies`` keeps one of them.  An empty table gives an empty result.
+
+Every batch has a name, and the index knows which batch brought a text.  So documents that are
+delivered again in a later batch go, while a batch that is run again under its old name, after a
+failure for instance, gets the same verdicts as before.
 """
 
 from __future__ import annotations
@@ -50,7 +54,7 @@ class DigestIndex:
         self.spark = spark
         self.name = f"digest_index_{uuid.uuid4().hex}"
         spark.sql(
-            f"CREATE TABLE {self.name} (digest BINARY, keep_id BIGINT) USING parquet "
+            f"CREATE TABLE {self.name} (digest BINARY, keep_id BIGINT, batch STRING) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS "
             f"LOCATION '{path}'"
         )
@@ -59,27 +63,30 @@ class DigestIndex:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def append_new(self, batch: DataFrame) -> None:
-        """Add the texts of ``batch`` (digest, keep_id; one row per digest) not indexed yet."""
-        new = batch.select("digest", "keep_id").join(self.read().select("digest").hint("merge"), "digest", "left_anti")
+    def append_new(self, texts: DataFrame, batch: str) -> None:
+        """Add those of ``texts`` (digest, keep_id; one row per digest) that are not indexed yet, as brought by ``batch``."""
+        new = texts.select("digest", "keep_id", F.lit(batch).alias("batch")).join(self.read().select("digest").hint("merge"), "digest", "left_anti")
         # One task per bucket, so that every append adds one sorted file to each bucket.
         new.repartition(self.buckets, "digest").write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
 
-def verdicts(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def verdicts(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text", batch: str | None = None) -> DataFrame:
     """Add the texts of ``docs`` to ``index`` and tell for every row whether it stays.
 
+    ``batch`` names the batch; by default it is a new one.
+
     Returns one row per input row: the id, ``keep_id`` (the representative of its
     text), ``group_size`` (rows of this batch with that text), ``kept`` and ``digest``.
     """
     keyed = staged(docs.select(F.col(id_col).cast("long").alias("doc_id"), text_digest(F.col(text_col)).alias("digest")), "digests")
     groups = keyed.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    index.append_new(groups)
-    known = groups.drop("keep_id").join(index.read(), "digest")
+    batch = batch or uuid.uuid4().hex
+    index.append_new(groups, batch)
+    known = groups.drop("keep_id").join(index.read().select("digest", "keep_id", (F.col("batch") == batch).alias("new")), "digest")
     # One text may hold a large share of the rows: adaptive execution splits its side of this join.
     return keyed.join(known.hint("merge"), "digest").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"
+        "doc_id", "keep_id", "group_size", (F.col("new") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "digest"
     )
 
 
@@ -88,10 +95,10 @@ def new_index(spark: SparkSession, buckets: int = 64) -> DigestIndex:
     return DigestIndex(spark, new_state_path(spark, "digest-index"), buckets)
 
 
-def drop_copies(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_copies(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text", batch: str | None = None) -> DataFrame:
     """The rows of ``docs`` that represent a text new to ``index``, with all their columns."""
     no_id = F.lit(-(2**63))
-    kept = verdicts(docs, index, id_col, text_col).where("kept").select(F.coalesce("doc_id", no_id).alias("__id"), F.col("digest").alias("__digest"))
+    kept = verdicts(docs, index, id_col, text_col, batch).where("kept").select(F.coalesce("doc_id", no_id).alias("__id"), F.col("digest").alias("__digest"))
     keyed = docs.withColumn("__id", F.coalesce(F.col(id_col).cast("long"), no_id)).withColumn("__digest", text_digest(F.col(text_col)))
     return keyed.join(kept, ["__id", "__digest"], "left_semi").dropDuplicates(["__id", "__digest"]).drop("__id", "__digest")
 

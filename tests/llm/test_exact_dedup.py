@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from faretrail.llm.exact_dedup import drop_copies, new_index, verdicts
+from faretrail.llm.exact_dedup import DigestIndex, drop_copies, new_index, verdicts
 
 DOCS = "doc_id long, text string, digest string"
 
@@ -32,3 +32,16 @@ def test_later_batches_lose_to_the_index(spark):
     kept = drop_copies(second, index)
     assert kept.columns == second.columns and [r.text for r in kept.collect()] == ["c"]
     assert drop_copies(second.limit(0), index).count() == 0
+
+
+def test_a_batch_delivered_again(spark, tmp_path):
+    """The same rows are dropped as a new batch and kept as the old one run again, also on an index opened anew."""
+    path = str(tmp_path / "index")
+    rows = spark.createDataFrame([(1, "a", "x"), (None, "b", None), (2, "A", "y")], DOCS)
+    kept = lambda index, batch: sorted(r.text for r in drop_copies(rows, index, batch=batch).collect())
+    index = DigestIndex(spark, path, 4)
+    assert kept(index, "monday") == ["A", "b"]
+    assert kept(index, "tuesday") == kept(index, None) == []
+    again = DigestIndex(spark, path, 4)
+    assert kept(again, "monday") == ["A", "b"] and kept(again, "wednesday") == []
+    assert again.read().count() == 2
