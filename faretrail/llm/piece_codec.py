@@ -10,7 +10,7 @@ are given out.  The ids equal those of the vocabulary's own library.
 
 Characters outside the vocabulary become one id per UTF-8 byte.  This includes the
 character the vocabulary uses to mark spaces, so that decoding returns every text
-exactly.  NULL and empty texts have no ids.
+exactly.  NULL and empty texts have no ids, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,14 +31,17 @@ from faretrail.llm.words import slices
 
 SPACE_MARK = "▁"
 NEVER = float("inf")
+IDS_AT_ONCE = 1 << 18
 _SPACED_WORD = re.compile(" *[^ ]+| +")
 
 
 class PieceCodec:
     """Encodes to and decodes from the ids of one vocabulary."""
 
-    #: Words remembered per generation; a worker holds two generations.
-    REMEMBERED = 150_000
+    #: Characters of remembered words per generation; a worker holds two generations.
+    REMEMBERED = 4_000_000
+    #: Pairs of pieces remembered.
+    REMEMBERED_PAIRS = 250_000
 
     def __init__(self, model: bytes):
         import ahocorasick
@@ -57,14 +61,16 @@ class PieceCodec:
                 self.ids[piece], self.ranks[piece] = i, -vocabulary.get_score(i)
                 self.bytes_of.append(piece.encode())
         self.longest = max(map(len, self.ids))
-        self.matches = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.matches.add_word(piece, piece)
+        # With each piece go its length, whether a word starts with it, and whether it may follow the pieces met before it so far.
+        self.matches, self.followed = ahocorasick.Automaton(), [{} for _ in self.ids]
+        for piece, before in zip(self.ids, self.followed):
+            self.matches.add_word(piece, (len(piece), piece, piece[0] == " ", before))
         self.matches.make_automaton()
+        self.pairs = 0
         self.edges = functools.lru_cache(None)(self._edges)
-        self.adjacent = functools.lru_cache(1 << 18)(self._adjacent)
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
+        self._held = 0
 
     def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]] | None:
         """The parts at the left and the right end of ``piece`` while its characters are merged.
@@ -83,6 +89,11 @@ class PieceCodec:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return [*left, (piece, NEVER)], [*right, (piece, NEVER)]
 
+    def _forget_pairs(self) -> None:
+        for before in self.followed:
+            before.clear()
+        self.pairs = 0
+
     def _adjacent(self, left: str, right: str) -> bool:
         """Whether merging the joint text leaves exactly these two pieces.
 
@@ -107,21 +118,34 @@ class PieceCodec:
 
     def search(self, text: str) -> Iterator[str]:
         """The pieces of ``text``, given out as soon as no later character can change them."""
-        adjacent = self.adjacent
-        lasts, base, check = [""], 0, 4 * self.longest  # lasts[i]: the piece that ends at boundary base + i
-        for at, piece in self.matches.iter(text):
-            end = at + 1 - base
-            while len(lasts) < end:  # characters that no piece has
-                lasts.append(text[base + len(lasts) - 1])
-            if len(lasts) == end and adjacent(lasts[end - len(piece)], piece):
+        # lasts[i]: the piece that ends at boundary base + i; filled: the next boundary without one.
+        lasts, base, filled, check = [""], 0, 1, 4 * self.longest
+        for at, match in self.matches.iter(text):
+            if at + 1 < filled:
+                continue
+            size, piece, starts_word, before = match
+            if at >= filled:  # characters that no piece has
+                lasts += text[filled - 1 : at]
+                filled = at + 1
+            left = lasts[filled - size - base]
+            if starts_word and left[-1:] != " ":
+                left = ""  # no piece reaches into the next word
+            fits = before.get(left)
+            if fits is None:
+                if self.pairs >= self.REMEMBERED_PAIRS:
+                    self._forget_pairs()
+                fits = before[left] = self._adjacent(left, piece)
+                self.pairs += 1
+            if fits:
                 lasts.append(piece)
-                if end >= check:
+                filled += 1
+                if filled > check:
                     final = self._common_boundary(lasts)
                     if final:
                         yield from self._path(lasts, final)
                         base, lasts = base + final, lasts[final:]
-                    check = len(lasts) + 4 * self.longest
-        lasts += text[base + len(lasts) - 1 :]
+                    check = filled + 4 * self.longest
+        lasts += text[filled - 1 :]
         yield from self._path(lasts, len(lasts) - 1)
 
     def _common_boundary(self, lasts: list[str]) -> int:
@@ -141,39 +165,37 @@ class PieceCodec:
             end -= len(lasts[end])
         return pieces[::-1]
 
-    def _word_ids(self, word: str) -> bytes:
-        ids = []
-        for piece in self.search(word):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
+    def _learn(self, words: list[str]) -> None:
+        """Search new words in one stream and remember the ids of each."""
+        coming, id_of = iter(words), self.ids.get
+        word, left, ids = "", 0, []
+        for piece in self.search("".join(words)):
+            if not left:
+                word = next(coming)
+                left = len(word)
+            left -= len(piece)
+            known = id_of(piece)
+            if known is None:
                 ids += [self.byte_ids[b] for b in piece.encode()]
-        return array("i", ids).tobytes()
-
-    def _remembered(self, word: str) -> bytes:
-        found = self._older.get(word)
-        if found is None:
-            found = self._word_ids(word)
-            if len(word) > 64:
-                return found
-        if len(self._recent) >= self.REMEMBERED:
-            self._older, self._recent = self._recent, {}
-        self._recent[word] = found
-        return found
+            else:
+                ids.append(known)
+            if not left:
+                self._recent[word] = array("i", ids).tobytes()
+                ids = []
 
     def encode(self, text: str | None) -> np.ndarray:
-        """The ids of ``text``.  No piece reaches over the end of a word, so words are searched one by one."""
+        """The ids of ``text``.  No piece reaches over the end of a word, so only words not met lately are searched."""
         if not text:
             return np.empty(0, np.int32)
-        recent = self._recent
-        parts = []
-        for word in _SPACED_WORD.findall(" " + text):
-            found = recent.get(word)
-            if found is None:
-                found = self._remembered(word)
-                recent = self._recent
-            parts.append(found)
-        return np.frombuffer(b"".join(parts), np.int32)
+        words = _SPACED_WORD.findall(" " + text)
+        fresh = [w for w in dict.fromkeys(words) if w not in self._recent]
+        self._held += sum(map(len, fresh))
+        self._recent.update((w, self._older[w]) for w in fresh if w in self._older)
+        self._learn([w for w in fresh if w not in self._recent])
+        ids = np.frombuffer(b"".join(map(self._recent.__getitem__, words)), np.int32)
+        if self._held > self.REMEMBERED:
+            self._older, self._recent, self._held = self._recent, {}, 0
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` encode."""
@@ -186,18 +208,25 @@ def _codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
-    """``docs`` with the ids of every whole text in ``ids_col`` (an existing column of that name is replaced)."""
-    docs = docs.drop(ids_col)
-    schema = T.StructType([*docs.schema.fields, T.StructField(ids_col, T.ArrayType(T.IntegerType(), False))])
+def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "token_ids", decoded_col: str | None = None) -> DataFrame:
+    """``docs`` with the ids of every whole text in ``ids_col``, and in ``decoded_col``, if named, the text decoded from them.
+
+    Existing columns of these names are replaced.
+    """
+    made = [ids_col, *([decoded_col] if decoded_col else [])]
+    docs = docs.drop(*made)
+    types = [T.ArrayType(T.IntegerType(), False), T.StringType()]
+    schema = T.StructType([*docs.schema.fields, *map(T.StructField, made, types)])
 
     def encode(batches):
         codec = _codec(model)
         for part in slices(batches, text_col):
             ids = [codec.encode(t.as_py()) for t in part.column(text_col)]
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            values = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-            yield pa.RecordBatch.from_arrays([*part.columns, values], names=[*part.schema.names, ids_col])
+            columns = [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))]
+            if decoded_col:
+                columns.append(pa.array(map(codec.decode, ids), pa.string()))
+            yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*part.schema.names, *made])
 
     return docs.mapInArrow(encode, schema)
 
@@ -210,10 +239,13 @@ def decode_ids(encoded: DataFrame, model: bytes, ids_col: str = "token_ids", tex
     def decode(batches):
         codec = _codec(model)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = [codec.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in part.column(ids_col)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, text_col])
+            # Runs of rows with about IDS_AT_ONCE ids; a longer list comes alone.
+            part = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(ids_col)), 0).to_numpy(zero_copy_only=False)) // IDS_AT_ONCE
+            bounds = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if batch.num_rows else []
+            for start, stop in zip(bounds[:-1], bounds[1:]):
+                rows = batch.slice(start, stop - start)
+                texts = [codec.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in rows.column(ids_col)]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names=[*rows.schema.names, text_col])
 
     return encoded.mapInArrow(decode, schema)
 
@@ -230,7 +262,7 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's ids, with the digest of the text decoded from them and whether it equals the original."""
     model = read_model()
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return decode_ids(encode_texts(docs, model), model).select(
+    return encode_texts(docs, model, decoded_col="decoded").select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
