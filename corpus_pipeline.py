@@ -36,8 +36,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their ids (``token_ids``) and whether decoding gives the text back (``exact``)."""
-    model = piece_codec.read_model()
-    decoded = piece_codec.decode_ids(piece_codec.encode_texts(docs, model), model, text_col="__decoded")
+    decoded = piece_codec.encode_texts(docs, piece_codec.read_model(), decoded_col="__decoded")
     return decoded.withColumn("exact", F.col("__decoded") == F.coalesce("text", F.lit(""))).drop("__decoded")
 
 
