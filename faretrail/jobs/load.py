@@ -14,6 +14,7 @@ import sys
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faretrail.functions.timekeys import pickup_month
 from faretrail.session import new_state_path
@@ -63,19 +64,35 @@ def store_rows(raw: DataFrame, source: str) -> DataFrame:
     return rows.dropDuplicates(["trip_key"]).withColumns({"reason": reason, "pickup_month": pickup_month(F.col("pickup_ts"))})
 
 
-def _append_missing(rows: DataFrame, path: str, *partitions: str) -> None:
+def batch_months(raw: DataFrame, source: str) -> list[str]:
+    """The pickup months in ``raw``, read from its pickup times alone."""
+    stored = SOURCE_NAMES[source]["pickup_ts"]
+    month = pickup_month(wall_clock(F.col(f"`{stored}`"), raw.schema[stored].dataType)).alias("month")
+    return [r.month for r in raw.select(month).distinct().where("month IS NOT NULL").collect()]
+
+
+def stored_keys(spark: SparkSession, path: str, schema: T.StructType, within: Column) -> DataFrame:
+    """The trips that the table at ``path`` holds, from the partitions that ``within`` selects."""
+    return spark.read.schema(schema).parquet(path).where(within).select("source", "trip_key")
+
+
+def _append_missing(rows: DataFrame, path: str, within: Column, *partitions: str) -> None:
     rows.limit(0).write.mode("ignore").partitionBy(*partitions).parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path).select("source", "trip_key")
+    stored = stored_keys(rows.sparkSession, path, rows.schema, within)
     missing = rows.join(stored, ["source", "trip_key"], "left_anti").select(*rows.columns)
     # Few files a partition, while a month that holds most trips is still split.
     missing.hint("rebalance", *partitions).write.mode("append").partitionBy(*partitions).parquet(path)
 
 
 def load(raw: DataFrame, source: str, store: str) -> None:
-    """Add the trips of ``raw`` that ``store`` does not hold yet."""
+    """Add the trips of ``raw`` that ``store`` does not hold yet.
+
+    Equal trips have equal months, so only the stored months that ``raw`` reaches are compared with it.
+    """
     rows = store_rows(raw, source)
-    _append_missing(rows.where("reason IS NULL").drop("reason"), f"{store}/trips", "source", "pickup_month")
-    _append_missing(rows.where("reason IS NOT NULL").drop("pickup_month"), f"{store}/quarantine", "source")
+    own = F.col("source") == source
+    _append_missing(rows.where("reason IS NULL").drop("reason"), f"{store}/trips", own & F.col("pickup_month").isin(batch_months(raw, source)), "source", "pickup_month")
+    _append_missing(rows.where("reason IS NOT NULL").drop("pickup_month"), f"{store}/quarantine", own, "source")
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:

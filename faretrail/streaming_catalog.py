@@ -9,6 +9,8 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,10 @@ from faretrail.functions.money import whole_sum
 from faretrail.functions.scenario import EXPORT_SCENARIO
 from faretrail.functions.timekeys import bucket_label
 from faretrail.operators.lookup import join_zone
-from faretrail.session import new_state_path
+from faretrail.session import new_state_path, staged
+from faretrail.sources.trips import read_trips
 from faretrail.sources.zones import read_zones
+from faretrail.streaming.alerts import expected_pickups, run_demand_alerts
 from faretrail.streaming.feeds import historical_feed, trip_feed
 from faretrail.streaming import running
 
@@ -103,3 +107,21 @@ def stream_export_total(spark: SparkSession, folder: str) -> DataFrame:
         historical_feed(spark, f"{folder}/historical_trips.parquet"), zones, table, checkpoint, available_now=True
     ))
     return export_total_view(spark, table)
+
+
+def demand_alerts_view(spark: SparkSession, table: str, zones: DataFrame) -> DataFrame:
+    alerts = spark.read.parquet(table).join(zones.select("location_id", "zone_name"), "location_id")
+    return alerts.select("location_id", "zone_name", "hour_start", "expected_trips")
+
+
+def stream_demand_alerts(
+    spark: SparkSession, folder: str, learn_from=dt.date(2018, 1, 1), watch_from=dt.date(2018, 1, 15), watch_to=dt.date(2018, 1, 31)
+) -> DataFrame:
+    table, checkpoint = _paths(spark, "demand_alerts")
+    zones = read_zones(spark, f"{folder}/taxi_zones.parquet")
+    past = read_trips(spark, f"{folder}/yellow_trips.parquet")
+    # Written once: the feed compares every batch with it.
+    expected = staged(expected_pickups(past, learn_from, watch_from - dt.timedelta(1)), "expected_pickups")
+    feed = trip_feed(spark, f"{folder}/yellow_trips.parquet")
+    _run(run_demand_alerts(feed, zones, expected, watch_from, watch_to, table, checkpoint, available_now=True))
+    return demand_alerts_view(spark, table, zones)

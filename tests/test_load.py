@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from faretrail.jobs import load
 
@@ -23,3 +24,16 @@ def test_store_holds_each_trip_once(spark, data_root, tmp_path, size):
     again = load.trip_store(spark, f"{data_root}/{size}")
     assert again.dtypes == list(load.STORE_COLUMNS.items())
     assert again.exceptAll(trips.drop("pickup_month")).isEmpty() and again.count() == trips.count()
+
+
+def test_a_load_reads_only_its_months(spark, data_root, tmp_path):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/historical_trips.parquet")
+    store = str(tmp_path / "store")
+    load.load(raw, "historical", store)
+    one = raw.where("pickup_datetime >= '2013-05-01' AND pickup_datetime < '2013-06-01'")
+    assert load.batch_months(one, "historical") == ["2013-05"]
+    stored = spark.read.parquet(f"{store}/trips")
+    keys = load.stored_keys(spark, f"{store}/trips", stored.schema, F.col("pickup_month").isin(["2013-05"]))
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(pickup_month" in plan and "2013-05" in plan
+    assert keys.count() == one.distinct().where("dropoff_datetime >= pickup_datetime OR dropoff_datetime IS NULL").count() > 0
