@@ -1,8 +1,8 @@
 """Report job: every analysis of demand, distance, routes, payment and ride sharing.
 
-The trips are scanned once.  One aggregation with several grouping sets counts them
-at every level that an analysis needs, and is written under ``OUTPUT/_base``, one folder
-a level:
+All analyses made of counts and sums share one scan of the trips.  One aggregation with several
+grouping sets counts them at every level that such an analysis needs, and is written under
+``OUTPUT/_base``, one folder a level:
 
 - ``demand``: pickup id, pickup date, pickup hour and length class;
 - ``routes``: length class, pickup id and drop-off id;
@@ -10,11 +10,14 @@ a level:
 - ``sharing``: shareable or not, pickup id and floor bucket;
 - ``totals``: all trips.
 
-Every analysis is then derived from that written table, whose size is
+These analyses are then derived from that written table, whose size is
 bounded by the key domains (zones, hours, days, buckets), not by the number
 of trips.  Writing them cuts the lineage, so an executor lost late in the
 job costs a retried task on a small table, never a rescan of the trips.
 
+Analyses that need each trip (quantiles, distinct routes, durations, fare parts, buckets
+per route) run beside them, each over its own few columns.
+
     python -m faretrail.jobs.report TRIPS_PARQUET ZONES_PARQUET OUTPUT_FOLDER
 """
 
@@ -33,7 +36,8 @@ from faretrail.operators.aggregates import distance_summary
 from faretrail.operators.filters import LONG_TRIP_MILES, is_long, is_shareable, is_short
 from faretrail.operators.lookup import join_route_zones, join_zone
 from faretrail.operators.ordering import by_count_desc, sort_by_count, top_k_per_group
-from faretrail.plans import rideshare
+from faretrail.plans import demand, distance, occupancy, payments, rideshare
+from faretrail.plans import routes as route_plans
 from faretrail.plans.demand import PEAK_HOURS, TOP_ZONES
 from faretrail.plans.routes import ROUTE_COLUMNS, TOP_ROUTES
 from faretrail.session import new_state_path
@@ -197,37 +201,56 @@ def derived(base: dict[str, DataFrame], zones: DataFrame, threshold: int = LONG_
     }
 
 
-def _write_all(frames: dict[str, DataFrame], folder: str, parallel: int) -> dict[str, str]:
-    """Write each DataFrame to ``folder/name``, submitting up to ``parallel`` jobs at once."""
+#: Fields that the analyses of single trips need besides the canonical ones.
+TRIP_DETAILS = ("tpep_dropoff_datetime", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge")
 
-    def write(item):
-        name, df = item
-        path = f"{folder}/{name}"
-        if _is_small(name):
-            df = df.coalesce(1)
-        df.write.mode("errorifexists").parquet(path)
-        return name, path
 
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        return dict(pool.map(write, frames.items()))
+def per_trip(trips: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
+    """The analyses that cannot be derived from counts; each scan reads only the columns it needs."""
+    return {
+        "distance_quantiles_by_hour": distance.distance_quantiles_by_hour(trips),
+        "distinct_routes_by_date": route_plans.distinct_routes_by_date(trips),
+        "trip_duration_by_hour": distance.trip_duration_by_hour(trips),
+        "trip_speed_by_hour": distance.trip_speed_by_hour(trips),
+        "peak_trips_under_way": occupancy.peak_trips_under_way(trips),
+        "fare_components_by_payment_type": payments.fare_components_by_payment_type(trips),
+        "rideshare_route_buckets": rideshare.rideshare_route_buckets(trips, zones),
+        "rideshare_route_total": rideshare.rideshare_route_total(trips, zones),
+        "pickups_by_service_zone": demand.pickups_by_service_zone(trips, zones),
+        "airport_pickups_by_day": demand.pickups_by_service_zone_and_day(trips, zones, "Airports"),
+    }
+
+
+def _write(name: str, df: DataFrame, folder: str) -> None:
+    if _is_small(name):
+        df = df.coalesce(1)
+    df.write.mode("errorifexists").parquet(f"{folder}/{name}")
 
 
 def run(spark: SparkSession, trips_path: str, zones_path: str, output: str, parallel: int = 8) -> DataFrame:
     """Write every analysis under ``output``; return one row per analysis with its row count.
 
-    The counted levels are written first; the analyses derived from them are
-    small, so several of their jobs run at once.
+    Up to ``parallel`` jobs run at once: the analyses of single trips while the levels are
+    counted, then the small ones derived from those.
     """
-    trips = read_trips(spark, trips_path)
+    trips = read_trips(spark, trips_path, TRIP_DETAILS)
     zones = read_zones(spark, zones_path)
-    counted_levels(trips).write.mode("errorifexists").partitionBy("level").parquet(f"{output}/_base")
-    counted = spark.read.parquet(f"{output}/_base")
-    written = _write_all(derived(base_aggregates(counted, zones), zones), output, parallel)
+    frames = per_trip(trips, zones)
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        running = [pool.submit(_write, name, df, output) for name, df in frames.items()]
+        levels = counted_levels(trips)
+        levels.write.mode("errorifexists").partitionBy("level").parquet(f"{output}/_base")
+        counted = spark.read.schema(levels.schema).parquet(f"{output}/_base")
+        small = derived(base_aggregates(counted, zones), zones)
+        running += [pool.submit(_write, name, df, output) for name, df in small.items()]
+        for job in running:
+            job.result()
+    # With a schema given, counting reads the files' row counts and nothing else.
     counts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("analysis"), F.lit(path).alias("path"), "row_count"
+        spark.read.schema(df.schema).parquet(f"{output}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("analysis"), F.lit(f"{output}/{name}").alias("path"), "row_count"
         )
-        for name, path in written.items()
+        for name, df in (frames | small).items()
     ]
     out = counts[0]
     for df in counts[1:]:

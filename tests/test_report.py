@@ -13,7 +13,9 @@ ANALYSES = {"pickups_by_zone", "pickups_by_borough", "peak_hours", "payment_tren
            "long_trip_routes", "short_trip_routes", "rideshare_buckets", "rideshare_impact",
            "pickups_by_zone_and_hour", "top_zones_by_hour", "daily_pickups_by_borough", "trips_by_hour_and_length",
            "long_trip_share_by_borough", "rate_code_by_hour", "rideshare_scenario_sweep",
-           "rideshare_impact_by_borough", "rideshare_bucket_sizes"}
+           "rideshare_impact_by_borough", "rideshare_bucket_sizes", "distinct_routes_by_date", "trip_duration_by_hour",
+           "trip_speed_by_hour", "peak_trips_under_way", "fare_components_by_payment_type", "rideshare_route_buckets",
+           "rideshare_route_total", "pickups_by_service_zone", "airport_pickups_by_day"}
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +28,7 @@ def written(spark, sf_small, tmp_path_factory):
 
 
 def test_every_analysis_written(written):
-    assert len(written) == 26
+    assert len(written) == 36
     assert all(r.row_count >= 0 for r in written.values())
 
 
