@@ -39,6 +39,9 @@ BLOCK_TEXTS = 1000
 #: Texts with a run are counted in this many groups of runs (as bits); the counts only set the order of runs.
 COUNTED_BITS = 18
 RUN_BITS = 54
+#: Pairs of texts that a task holds at once, and the setting that says so.
+PAIRS_AT_ONCE = 500
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Texts hashed at once, and the bits that number them.
 SLICE_ROWS = 500
 TEXT_BITS = np.uint64(10)
@@ -185,6 +188,17 @@ def _between_classes(labelled: DataFrame, runs: DataFrame, least: float) -> Data
     return pairs.select(F.least(*contents).alias("left"), F.greatest(*contents).alias("right")).distinct()
 
 
+def _in_small_batches(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` while Python gets few rows at once: a pair of long texts carries all runs of both."""
+    conf = df.sparkSession.conf
+    before = conf.get(BATCH_ROWS)
+    conf.set(BATCH_ROWS, PAIRS_AT_ONCE)
+    try:
+        return staged(df, name)
+    finally:
+        conf.set(BATCH_ROWS, before)
+
+
 def _linked(crowded: DataFrame, runs: DataFrame, least: float) -> DataFrame:
     """``key`` and ``label`` of all contents with a link, from ``crowded`` (``content``, ``band``)."""
     left = runs.select(F.col("content").alias("left"), F.col("runs").alias("left_runs"))
@@ -195,7 +209,7 @@ def _linked(crowded: DataFrame, runs: DataFrame, least: float) -> DataFrame:
         if tested is not None:
             pairs = pairs.join(tested, ["left", "right"], "left_anti")
         both = pairs.join(left, "left").join(right, "right").select("left", "right", "left_runs", "right_runs")
-        return staged(both.mapInArrow(_similar(least), "left long, right long, similar boolean"), "compared")
+        return _in_small_batches(both.mapInArrow(_similar(least), "left long, right long, similar boolean"), "compared")
 
     labelled = crowded.withColumn("label", F.col("content"))
     while True:
