@@ -556,3 +556,31 @@ FROM (SELECT PULocationID, DOLocationID, {FLOOR_BUCKET.format(ts="tpep_pickup_da
       GROUP BY 1, 2, 3
       HAVING COUNT(*) >= 2)
 """
+
+MEDIAN_WAIT_PER_ZONE_AND_HOUR_RANKED = """
+WITH pickups AS (SELECT DISTINCT PULocationID AS id, tpep_pickup_datetime AS t FROM yellow_trips),
+     dropoffs AS (SELECT DOLocationID AS id, tpep_dropoff_datetime AS t FROM yellow_trips WHERE tpep_dropoff_datetime > tpep_pickup_datetime),
+     waits AS (SELECT d.id, d.t, COALESCE(date_diff('second', d.t, p.t)::DOUBLE, 'infinity'::DOUBLE) AS wait
+               FROM dropoffs d ASOF LEFT JOIN pickups p ON d.id = p.id AND d.t <= p.t)
+SELECT LocationID AS location_id, Zone AS zone_name, hour(t) AS dropoff_hour, COUNT(*) AS dropoff_count,
+       NULLIF(list_sort(list(wait))[(COUNT(*) + 1) // 2], 'infinity'::DOUBLE) AS median_wait_seconds
+FROM waits JOIN taxi_zones ON id = LocationID
+GROUP BY 1, 2, 3
+ORDER BY 1, 3
+"""
+
+UNUSUAL_HOURS = """
+WITH past AS (SELECT PULocationID AS id, hour(tpep_pickup_datetime) AS h, COUNT(*)::DOUBLE / 14 AS expected
+              FROM yellow_trips
+              WHERE tpep_pickup_datetime >= '2018-01-01' AND tpep_pickup_datetime < '2018-01-15'
+              GROUP BY 1, 2),
+     watched AS (SELECT PULocationID AS id, date_trunc('hour', tpep_pickup_datetime) AS hour_start, COUNT(*) AS n
+                 FROM yellow_trips
+                 WHERE tpep_pickup_datetime >= '2018-01-15' AND tpep_pickup_datetime < '2018-02-01'
+                 GROUP BY 1, 2)
+SELECT LocationID AS location_id, Zone AS zone_name, hour_start, COALESCE(expected, 0) AS expected_trips
+FROM watched
+JOIN taxi_zones ON watched.id = LocationID
+LEFT JOIN past ON past.id = watched.id AND h = hour(hour_start)
+WHERE n >= 5 AND n > COALESCE(expected, 0) + 3 * sqrt(COALESCE(expected, 0))
+"""
