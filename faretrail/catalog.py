@@ -484,3 +484,11 @@ def zone_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def pickup_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     return hotspots.pickup_hotspots(historical_trips(spark, folder, ("trip_id", "pickup_longitude", "pickup_latitude")))
+
+
+def fleet_size(spark: SparkSession, folder: str) -> DataFrame:
+    return occupancy.fleet_size(read_trips(spark, f"{folder}/yellow_trips.parquet", extra=TRIP_EXTRA_CANONICAL))
+
+
+def station_build_order(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.station_build_order(trips(spark, folder), zones(spark, folder))

@@ -584,3 +584,28 @@ JOIN taxi_zones ON watched.id = LocationID
 LEFT JOIN past ON past.id = watched.id AND h = hour(hour_start)
 WHERE n >= 5 AND n > COALESCE(expected, 0) + 3 * sqrt(COALESCE(expected, 0))
 """
+
+TAXIS_NEEDED_PER_DATE = """
+WITH trips AS (SELECT DISTINCT * FROM yellow_trips WHERE tpep_dropoff_datetime > tpep_pickup_datetime),
+     moves AS (SELECT CAST(tpep_pickup_datetime AS DATE) AS d, PULocationID AS id, tpep_pickup_datetime AS t, 1 AS taken FROM trips
+               UNION ALL
+               SELECT CAST(tpep_pickup_datetime AS DATE), DOLocationID, tpep_dropoff_datetime, -1 FROM trips WHERE DOLocationID IS NOT NULL),
+     ahead AS (SELECT d, id, taken, SUM(taken) OVER (PARTITION BY d, id ORDER BY t) AS n FROM moves),
+     per_zone AS (SELECT d, id, COUNT(*) FILTER (taken = 1) AS trips, GREATEST(MAX(n), 0) AS taxis FROM ahead GROUP BY 1, 2)
+SELECT d AS trip_date, SUM(trips)::BIGINT AS trip_count, SUM(taxis)::BIGINT AS taxis_needed FROM per_zone GROUP BY 1 ORDER BY 1
+"""
+
+RELEASED_TRIPS = """
+WITH trips AS (SELECT DISTINCT * FROM yellow_trips),
+     placed AS (SELECT t.*, CAST(tpep_pickup_datetime AS DATE) AS d, hour(tpep_pickup_datetime)::INT AS h, p.Borough AS pb, q.Borough AS qb
+                FROM trips t JOIN taxi_zones p ON PULocationID = p.LocationID JOIN taxi_zones q ON DOLocationID = q.LocationID),
+     first AS (SELECT *, COUNT(*) OVER (PARTITION BY PULocationID, DOLocationID, d, h) >= 10 AS zone_hour FROM placed),
+     second AS (SELECT *, NOT zone_hour AND COUNT(*) OVER (PARTITION BY zone_hour, PULocationID, DOLocationID, d) >= 10 AS zone_day FROM first),
+     third AS (SELECT *, COUNT(*) OVER (PARTITION BY zone_hour OR zone_day, pb, qb, d) >= 10 AS borough_day FROM second)
+SELECT CASE WHEN zone_hour THEN 'zone hour' WHEN zone_day THEN 'zone day' ELSE 'borough day' END AS detail, d AS pickup_date,
+       CASE WHEN zone_hour THEN h END AS pickup_hour,
+       CASE WHEN zone_hour OR zone_day THEN PULocationID END AS pickup_location_id,
+       CASE WHEN zone_hour OR zone_day THEN DOLocationID END AS dropoff_location_id,
+       pb AS pickup_borough, qb AS dropoff_borough, trip_distance, payment_type, total_amount
+FROM third WHERE zone_hour OR zone_day OR borough_day
+"""

@@ -1,4 +1,4 @@
-"""How many trips are under way at once."""
+"""How many trips are under way at once, and how many taxis they need."""
 
 from __future__ import annotations
 
@@ -36,3 +36,30 @@ def peak_trips_under_way(trips: DataFrame) -> DataFrame:
         .agg(F.max("trips").alias("peak_trips"), F.min_by("moment", F.struct(-F.col("trips"), "moment")).alias("peak_time"))
         .orderBy("trip_date")
     )
+
+
+def fleet_size(trips: DataFrame) -> DataFrame:
+    """Per date, the fewest taxis that serve all its trips if cabs wait where they drop off and never drive empty.
+
+    Copies of a row are one trip, so ``trips`` needs every stored column.  Trips that do not
+    end after they start are left out.  A pickup takes a taxi that an earlier trip of the date
+    left in the zone, if one still waits there.  So each zone needs as many taxis of its own as its
+    pickups are ever ahead of its drop-offs.  Pickups without a zone need one taxi each.
+
+    Trips are first summed per zone and moment, so a busy zone brings at most the moments of a day.
+    """
+    day = pickup_date(F.col("pickup_ts")).alias("trip_date")
+    ends = [
+        F.struct(F.col(f"{end}_location_id").alias("location_id"), F.col(f"{end}_ts").alias("moment"), F.lit(taken).alias("taken"))
+        for end, taken in (("pickup", 1), ("dropoff", -1))
+    ]
+    moves = trips.where("pickup_ts < dropoff_ts").distinct().select(day, F.inline(F.array(*ends)))
+    # A cab that arrives after midnight, or nowhere known, serves no further trip of the date.
+    useful = moves.where((F.col("taken") > 0) | (F.col("location_id").isNotNull() & (pickup_date(F.col("moment")) == F.col("trip_date"))))
+    started = F.count_if(F.col("taken") > 0).alias("started")
+    moments = useful.groupBy("trip_date", "location_id", "moment").agg(F.sum("taken").alias("taken"), started)
+    ahead = F.sum("taken").over(Window.partitionBy("trip_date", "location_id").orderBy("moment"))
+    zones = moments.withColumn("ahead", ahead).groupBy("trip_date", "location_id").agg(
+        F.sum("started").alias("started"), F.greatest(F.max("ahead"), F.lit(0)).alias("taxis")
+    )
+    return zones.groupBy("trip_date").agg(F.sum("started").alias("trip_count"), F.sum("taxis").alias("taxis_needed")).orderBy("trip_date")

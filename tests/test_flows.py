@@ -1,4 +1,4 @@
-"""Waits for the next pickup and the ranking of zones against plain recomputation."""
+"""Waits, taxis needed, the ranking of zones and the order of stations against plain recomputation."""
 
 from __future__ import annotations
 
@@ -80,3 +80,58 @@ def test_zone_rank_without_trips(spark, folder):
     trips, zones = catalog.trips(spark, folder), catalog.zones(spark, folder)
     assert {r.stop_share for r in zone_rank(trips.limit(0), zones).collect()} == {0.2}
     assert zone_rank(trips, zones.limit(0)).count() == 0
+
+
+def fewest_taxis(trips):
+    """Trips less the most that can follow another in the same taxi, by augmenting paths."""
+    after = [[j for j, b in enumerate(trips) if a[8] is not None and b[7] == a[8] and b[1] >= a[2]] for a in trips]
+    before = {}
+
+    def place(i, seen):
+        for j in after[i]:
+            if j not in seen:
+                seen.add(j)
+                if j not in before or place(before[j], seen):
+                    before[j] = i
+                    return True
+        return False
+
+    return len(trips) - sum(place(i, set()) for i in range(len(trips)))
+
+
+def test_fleet_size_equals_matching(spark, rows):
+    from faretrail.plans.occupancy import fleet_size
+    from faretrail.schemas import TRIP_EXTRA_CANONICAL
+    from faretrail.sources.trips import trips_to_canonical
+
+    sample = rows[:300] + rows[1490:1510] + [(*r[:7], None, *r[8:]) for r in rows[:9]] + [(*r[:8], None, *r[9:]) for r in rows[:9]]
+    days = defaultdict(list)
+    for r in set(sample):
+        if r[2] > r[1]:
+            days[r[1].date()].append(r)
+    got = fleet_size(trips_to_canonical(spark.createDataFrame(sample, TRIP_LAYOUT), TRIP_EXTRA_CANONICAL))
+    assert [tuple(r) for r in got.collect()] == [(d, len(t), fewest_taxis(t)) for d, t in sorted(days.items())]
+
+
+def test_station_build_order(spark, folder, rows):
+    on_map = {z[0]: z for z in ZONES if z[3] != "N/A"}
+    counted = [(r[7], r[8]) for r in rows if r[7] != r[8] and {r[7], r[8]} <= set(on_map)]
+    opened, served, want = [], 0, []
+    while len(opened) < len(on_map):
+        def total(z):
+            return sum(z in t if not opened else set(t) <= {*opened, z} for t in counted)
+
+        best = min((z for z in on_map if z not in opened), key=lambda z: (-total(z), z))
+        now = total(best) if opened else 0
+        want.append((len(opened) + 1, best, on_map[best][1], on_map[best][2], now - served, now))
+        opened, served = [*opened, best], now
+    assert served == len(counted) > 0
+    assert [tuple(r) for r in catalog.station_build_order(spark, folder).collect()] == want
+
+
+def test_station_build_order_without_trips(spark, folder):
+    from faretrail.plans.flows import station_build_order
+
+    trips, zones = catalog.trips(spark, folder), catalog.zones(spark, folder)
+    assert [(r.location_id, r.served_trips) for r in station_build_order(trips.limit(0), zones).collect()] == [(1, 0), (2, 0), (3, 0)]
+    assert station_build_order(trips, zones.limit(0)).count() == 0

@@ -11,6 +11,7 @@ import pytest
 
 from faretrail import catalog, streaming_catalog
 from faretrail import catalog_sql as sql
+from faretrail.jobs import release
 from tests.conftest import duck_connection
 from tests.helpers import rows_of, same_rows
 
@@ -91,6 +92,8 @@ CASES = {
     "rideshare_route_buckets": (catalog.rideshare_route_buckets, sql.SHAREABLE_ROUTE_BUCKETS),
     "rideshare_route_total": (catalog.rideshare_route_total, sql.SHAREABLE_ROUTE_GRAND_TOTAL),
     "next_pickup_wait": (catalog.next_pickup_wait, sql.MEDIAN_WAIT_PER_ZONE_AND_HOUR_RANKED),
+    "fleet_size": (catalog.fleet_size, sql.TAXIS_NEEDED_PER_DATE),
+    "trip_release": (release.trip_release, sql.RELEASED_TRIPS),
     "stream_demand_alerts": (streaming_catalog.stream_demand_alerts, sql.UNUSUAL_HOURS),
     "stream_pickups_by_zone": (streaming_catalog.stream_pickups_by_zone, sql.PICKUPS_PER_ZONE),
     "stream_rideshare_buckets": (streaming_catalog.stream_rideshare_buckets, sql.SHAREABLE_BUCKETS),
@@ -110,7 +113,7 @@ ORDERED = {
     "rideshare_scenario_sweep", "rideshare_impact_by_borough", "export_impact_by_month", "unmatched_zone_trips",
     "repeated_rows_by_date", "pickups_by_service_zone", "rideshare_bucket_sizes", "trip_duration_by_hour",
     "fare_components_by_payment_type", "airport_pickups_by_day", "rideshare_route_buckets",
-    "next_pickup_wait",
+    "next_pickup_wait", "fleet_size",
 }
 
 
