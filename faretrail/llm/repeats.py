@@ -5,16 +5,13 @@ the same text or another.  Strings are judged on the texts as they come.
 
 Every such string holds an anchor: of all its runs of 32 bytes, the one with the least
 hash, and the first of equal ones.  Equal strings have equal anchors, so texts are cut into stretches, each with all
-strings of one anchor, and only stretches with the same anchor are compared:
+strings of one anchor, and only stretches with the same anchor are compared.  They are brought
+together, one of each kind and two where there are copies, and an enhanced suffix array finds the
+maximal repeats among them.  What it finds holds for every copy of a stretch.
 
-- stretches equal to another are repeated as a whole, which counting their digests shows;
-- different stretches with the same anchor are brought together, one of each kind, and an
-  enhanced suffix array finds the maximal repeats among them;
-- where an anchor has too many different stretches for one task, their strings are
-  digested and counted one by one.
-
-So no task holds more than a bounded number of stretches, and a copied text costs no
-more than a digest for each of its anchors.  NULL and empty texts have no bytes.  Repeated
+Where an anchor has too many different stretches for one task, their strings are digested and
+counted one by one.  So no task holds more than a bounded number of stretches, however often
+a text is copied.  NULL and empty texts have no bytes.  Repeated
 rows repeat each other's strings.
 """
 
@@ -38,8 +35,9 @@ BLOCK_BYTES = 1 << 20
 HALF = np.uint64(32)
 
 STRETCHES = "row long, start int, end int, anchor long, digest long"
-PIECES = "anchor long, row long, start int, single boolean, piece binary"
-SPANS = "row long, start int, end int"
+PIECES = "anchor long, digest long, copied boolean, piece binary"
+#: Repeated parts of a kind of stretch, counted from its start.
+PARTS = "anchor long, digest long, first int, last int"
 
 
 def _least_in_window(values: np.ndarray, size: int) -> np.ndarray:
@@ -86,19 +84,14 @@ def _cut(batches):
     """The bytes of the stretches asked for."""
     for part in slices(batches, "text"):
         rows = []
-        for row, text, wanted in zip(part.column("row").to_pylist(), part.column("text").cast(pa.binary()).to_pylist(), part.column("wanted").to_pylist()):
-            rows += [(w["anchor"], row, w["start"], w["single"], text[w["start"] : w["end"]]) for w in wanted]
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["anchor", "row", "start", "single", "piece"])
-
-
-def _spans_of(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array(rows), pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))]
-    return pa.RecordBatch.from_arrays(columns, names=["row", "start", "end"])
+        for text, wanted in zip(part.column("text").cast(pa.binary()).to_pylist(), part.column("wanted").to_pylist()):
+            rows += [(w["anchor"], w["digest"], w["copied"], text[w["start"] : w["end"]]) for w in wanted]
+        kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["anchor", "digest", "copied", "piece"])
 
 
 def _compared(batches):
-    """The repeated spans of stretches sorted by anchor, block by block."""
+    """The repeated parts of stretches sorted by anchor, block by block."""
     held, size, last = [], 0, None
     for batch in batches:
         for part in slices([batch], "piece", BLOCK_BYTES):
@@ -124,28 +117,40 @@ def _block(parts):
         return
     table = pa.Table.from_batches(parts).combine_chunks()
     pieces = table.column("piece").to_pylist()
-    ends = np.cumsum([len(p) for p in pieces])
+    # A stretch with copies goes in twice, so that it meets itself.
+    kind = np.repeat(np.arange(len(pieces)), 1 + table.column("copied").to_numpy())
+    ends = np.cumsum([len(pieces[k]) for k in kind])
     begins = np.append(0, ends[:-1])
-    text = np.frombuffer(b"".join(pieces), np.uint8)
+    text = np.frombuffer(b"".join([pieces[k] for k in kind]), np.uint8)
     reach = np.zeros(len(text), np.int64)
     for places, length in maximal_repeats(text, ends, REPEAT_BYTES):
         reach[places] = np.maximum(reach[places], length)
     found = np.flatnonzero(reach)
     piece = np.searchsorted(ends, found, "right")
-    single = table.column("single").to_numpy()[piece]
-    found, piece = found[single], piece[single]
-    start = table.column("start").to_numpy()[piece] + found - begins[piece]
-    yield _spans_of(table.column("row").to_numpy()[piece], start, start + reach[found])
+    once = np.append(True, kind[1:] != kind[:-1])[piece]
+    found, piece = found[once], piece[once]
+    if not len(found):
+        return
+    # Repeats of one stretch that overlap are one part.
+    end = np.maximum.accumulate(found + reach[found])
+    first = np.flatnonzero(np.append(True, (found[1:] > end[:-1]) | (piece[1:] != piece[:-1])))
+    last = np.append(first[1:], len(found)) - 1
+    piece = piece[first]
+    rows = table.select(["anchor", "digest"]).take(pa.array(kind[piece]))
+    spans = [pa.array((places - begins[piece]).astype(np.int32)) for places in (found[first], end[last])]
+    for name, span in zip(("first", "last"), spans):
+        rows = rows.append_column(name, span)
+    yield from rows.combine_chunks().to_batches()
 
 
 def _strings(batches):
-    """The digest of every string of the repeat length."""
+    """The digest of every string of the repeat length, and its place in the stretch."""
     for part in slices(batches, "piece"):
-        for row, start, single, piece in zip(*[part.column(c).to_pylist() for c in ("row", "start", "single", "piece")]):
+        for anchor, digest, copied, piece in zip(*[c.to_pylist() for c in part.columns]):
             at = np.arange(len(piece) - REPEAT_BYTES + 1)
-            digests = span_hashes(np.frombuffer(piece, np.uint8), at, at + REPEAT_BYTES).view(np.int64)
-            columns = [digests, np.full(len(at), row), (at + start).astype(np.int32), np.full(len(at), single)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["string", "row", "start", "single"])
+            strings = span_hashes(np.frombuffer(piece, np.uint8), at, at + REPEAT_BYTES).view(np.int64)
+            columns = [strings, np.full(len(at), anchor), np.full(len(at), digest), at.astype(np.int32), np.full(len(at), copied)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["string", "anchor", "digest", "first", "copied"])
 
 
 def repeated_spans(texts: DataFrame, most_stretches: int = MOST_STRETCHES) -> DataFrame:
@@ -154,24 +159,24 @@ def repeated_spans(texts: DataFrame, most_stretches: int = MOST_STRETCHES) -> Da
     ``texts`` has ``row`` (a number; equal only for equal rows) and ``text``.
     """
     stretches = staged(texts.mapInArrow(_stretches, STRETCHES), "stretches")
-    again = stretches.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first, so that Spark can split the stretches of a frequent anchor in the join.
+    again = staged(stretches.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
     shared = staged(stretches.join(again, "anchor"), "shared")
-    kinds = shared.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "end")).alias("place"))
-    kinds = staged(kinds, "kinds")
-    copied = shared.join(kinds.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"]).select("row", "start", "end")
-
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("least")).where("kinds > 1 AND least = 1")
-    wanted = kinds.join(several.select("anchor"), "anchor").select("place.*", "anchor", (F.col("copies") == 1).alias("single"))
-    by_text = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "start", "end", "single")).alias("wanted"))
-    pieces = staged(texts.dropDuplicates(["row"]).join(by_text, "row").mapInArrow(_cut, PIECES), "pieces")
+    kinds = shared.groupBy("anchor", "digest").agg((F.count("*") > 1).alias("copied"), F.min(F.struct("row", "start", "end")).alias("place"))
+    kinds = staged(kinds.select("anchor", "digest", "copied", "place.*"), "kinds")
+    by_text = kinds.groupBy("row").agg(F.collect_list(F.struct("anchor", "digest", "copied", "start", "end")).alias("wanted"))
+    pieces = staged(texts.dropDuplicates(["row"]).join(by_text, "row").select("text", "wanted").mapInArrow(_cut, PIECES), "pieces")
 
-    crowded = several.where(F.col("kinds") > most_stretches).select("anchor")
+    crowded = staged(kinds.groupBy("anchor").count().where(F.col("count") > most_stretches).select("anchor"), "crowded")
     few = pieces.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-    compared = few.mapInArrow(_compared, SPANS)
-    strings = pieces.join(crowded, "anchor", "left_semi").mapInArrow(_strings, "string long, row long, start int, single boolean")
+    compared = few.mapInArrow(_compared, PARTS)
+    many = pieces.join(crowded, "anchor", "left_semi")
+    strings = many.mapInArrow(_strings, "string long, anchor long, digest long, first int, copied boolean")
     counted = strings.groupBy("string").count().where("count > 1").select("string")
-    one_by_one = strings.where("single").join(counted, "string").select("row", "start", (F.col("start") + REPEAT_BYTES).alias("end"))
-    return copied.unionByName(compared).unionByName(one_by_one)
+    one_by_one = strings.where("NOT copied").join(counted, "string").select("anchor", "digest", "first", (F.col("first") + REPEAT_BYTES).alias("last"))
+    whole = many.where("copied").select("anchor", "digest", F.lit(0).alias("first"), F.length("piece").alias("last"))
+    parts = staged(compared.unionByName(one_by_one).unionByName(whole), "parts")
+    return shared.join(parts, ["anchor", "digest"]).select("row", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last")).alias("end"))
 
 
 def _kept(batches):

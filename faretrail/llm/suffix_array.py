@@ -1,6 +1,6 @@
 """Maximal repeats of many short texts, from an enhanced suffix array.
 
-The suffixes of all texts are sorted together.  Sorted neighbours with a long common
+The suffixes that share enough bytes with another are sorted together.  Sorted neighbours with a long common
 prefix form intervals, nested like a tree; a stack finds them in one scan over the prefix
 lengths.  An interval is a maximal repeat if its suffixes do not all follow the same
 byte: otherwise the repeat starts earlier and is found there.
@@ -12,7 +12,6 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from faretrail.llm.fm_index import refined_order
 from faretrail.llm.words import span_hashes
 
 #: Stands for the unknown byte before a text's first one; it differs from every byte and from itself.
@@ -21,19 +20,31 @@ OUTSIDE = 256
 PACKED = 7
 
 
-def _suffix_order(text: np.ndarray, ends: np.ndarray, longest: int) -> np.ndarray:
-    """The start of every suffix, sorted by its bytes up to the end of its text.
+def _suffix_order(text: np.ndarray, ends: np.ndarray, starts: np.ndarray, run: np.ndarray, shared: int) -> np.ndarray:
+    """``starts`` sorted by ``run`` and then by the bytes of their suffixes up to the end of each text.
 
-    The end is a symbol below all bytes, so a suffix comes right before those that go on after it.
+    Suffixes of one run share their first ``shared`` bytes; ``run`` is ascending.  The end is a symbol below all
+    bytes, so a suffix comes right before those that go on after it.
     """
     symbols = np.insert(text.astype(np.uint64) + np.uint64(1), ends, 0)
     padded = np.concatenate([symbols, np.zeros(PACKED, np.uint64)])
     codes = np.zeros(len(symbols), np.uint64)
     for i in range(PACKED):
         codes = codes << np.uint64(9) | padded[i : i + len(symbols)]
-    order = refined_order(codes, PACKED, longest)
-    place = np.cumsum(symbols > 0) - 1
-    return place[order[symbols[order] > 0]]
+    owner = np.searchsorted(ends, starts, "right")
+    at, stop = starts + owner + shared, ends[owner] + owner
+    # The rank of a suffix is the first place of those it is still tied with.
+    rank, tied = np.searchsorted(run, run), np.arange(len(starts))
+    while len(tied):
+        tied = tied[np.lexsort((codes[at[tied]], rank[tied]))]
+        old, code, place = rank[tied], codes[at[tied]], np.arange(len(tied))
+        parts = np.concatenate([[True], old[1:] != old[:-1]])
+        split = parts | np.concatenate([[True], code[1:] != code[:-1]])
+        rank[tied] = old + np.maximum.accumulate(place * split) - np.maximum.accumulate(place * parts)
+        at[tied] += PACKED
+        alone = split & np.append(split[1:], True)
+        tied = tied[~alone & (at[tied] <= stop[tied])]
+    return starts[np.argsort(rank, kind="stable")]
 
 
 def _common(text: np.ndarray, a: np.ndarray, b: np.ndarray, least: int, most: np.ndarray) -> np.ndarray:
@@ -74,19 +85,22 @@ def maximal_repeats(text: np.ndarray, ends: np.ndarray, least: int) -> Iterator[
     ``text`` holds the texts end to end, ``ends`` where each ends; a repeat lies within texts.
     """
     begins = np.concatenate([[0], ends[:-1]])
-    order = _suffix_order(text, ends, int((ends - begins).max()))
     left = np.repeat(ends, ends - begins) - np.arange(len(text))
-    order = order[left[order] >= least]
-    hashed = span_hashes(text, order, order + least)
-    same = hashed[1:] == hashed[:-1]
-    before = np.where(order > 0, text[order - 1], 0).astype(np.int64)
-    before[left[order] == (ends - begins)[np.searchsorted(ends, order, "right")]] = OUTSIDE
+    starts = np.flatnonzero(left >= least)
+    hashed = span_hashes(text, starts, starts + least)
+    by_hash = np.argsort(hashed, kind="stable")
+    starts, hashed = starts[by_hash], hashed[by_hash]
+    preceding = np.append(OUTSIDE, text[:-1].astype(np.int64))
+    preceding[begins[ends > begins]] = OUTSIDE
     # Runs of suffixes that share their first bytes.  Those that all follow the same byte hold no maximal repeat.
-    run = np.concatenate([[0], np.cumsum(~same)])[: len(order)]
-    telling = np.zeros(len(order), bool)
-    telling[1:] = same & _changes(before)
+    same = hashed[1:] == hashed[:-1]
+    run = np.concatenate([[0], np.cumsum(~same)])[: len(starts)]
+    telling = np.zeros(len(starts), bool)
+    telling[1:] = same & _changes(preceding[starts])
     kept = np.bincount(run, telling, minlength=1)[run] > 0
-    order, run, before = order[kept], run[kept], before[kept]
+    run = run[kept]
+    order = _suffix_order(text, ends, starts[kept], run, least)
+    before = preceding[order]
     lengths = np.zeros(max(0, len(order) - 1), np.int64)
     inside = np.flatnonzero(run[1:] == run[:-1])
     a, b = order[inside], order[inside + 1]
