@@ -9,7 +9,7 @@ Words that no item uses can be in no phrase, so they only break the indexed text
 stretches between breaks that are shorter than the shortest phrase are left out of it.
 This changes no result.
 
-The phrases travel to the tasks in blocks of bounded size, one pass for each block.
+The phrases travel to the tasks in blocks of bounded size, one pass for each block, and a pass is written before the next.
 NULL and empty texts have no words and match nothing; an item without an id counts
 under the empty id.  Repeated documents and items are judged alike.  Columns named like
 the added ones are replaced.
@@ -18,7 +18,6 @@ the added ones are replaced.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faretrail.llm.fm_index import FMIndex
+from faretrail.llm.staging import staged
 from faretrail.llm.words import hashed_words, slices
 
 PHRASE_WORDS = 10
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
 FOUND = T.StructType(
     [
@@ -95,7 +95,7 @@ class Phrases:
 
 def phrase_blocks(benchmark: DataFrame, id_col: str, text_col: str, length: int, block_bytes: int) -> Iterator[Phrases]:
     """The phrases of all items, in blocks of about ``block_bytes`` of text."""
-    ids, texts, size = [], [], 0
+    ids, texts, size, started = [], [], 0, False
     for item, text in benchmark.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")), text_col).toLocalIterator():
         ids.append(item)
         texts.append(text)
@@ -103,7 +103,9 @@ def phrase_blocks(benchmark: DataFrame, id_col: str, text_col: str, length: int,
         if size >= block_bytes:
             yield Phrases(ids, texts, length)
             ids, texts, size = [], [], 0
-    yield Phrases(ids, texts, length)
+            started = True
+    if ids or not started:
+        yield Phrases(ids, texts, length)
 
 
 def _merged(passages: list[tuple[int, int]]) -> list[dict[str, int]]:
@@ -174,7 +176,11 @@ def find_contamination(
 
         return frame.mapInArrow(search, schema)
 
-    return reduce(scan, phrase_blocks(benchmark, item_id_col, item_text_col, phrase_words, block_bytes), docs)
+    found = None
+    for phrases in phrase_blocks(benchmark, item_id_col, item_text_col, phrase_words, block_bytes):
+        # Written before the next block, so that no task holds the phrases of two.
+        found = scan(docs if found is None else staged(found, "contamination"), phrases)
+    return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faretrail.llm import quality, toxicity
-from faretrail.llm.labelled import held_out
+from faretrail.llm.labelled import held_out, training_texts
 
 
 def _docs(spark, mark):
@@ -65,3 +65,15 @@ def test_words_that_are_toxic_only_together(spark, words):
     together = [r.score for r in tested if set(words) <= set(r.text.split())]
     assert len(together) >= 3 and min(together) >= 0.5
     assert sum((r.score >= 0.5) == r.toxic for r in tested) > 0.98 * len(tested)
+
+
+def test_training_sample_is_bounded_in_rows_and_bytes(spark):
+    rows = [(i, "x" * 100) for i in range(500)] + [(500, "y" * 10_000), (501, None), (7, "x" * 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id").distinct().selectExpr("doc_id", "1 AS quality")
+    everything = training_texts(docs, labels, "quality").collect()
+    free = docs.where(~held_out(F.col("doc_id"))).count()
+    assert len(everything) == free
+    few = training_texts(docs, labels, "quality", max_bytes=20_000).collect()
+    assert 15_000 < sum(len(r.text or "") for r in few) <= 20_000 and all(r.text is None or len(r.text) == 100 for r in few)
+    assert len(training_texts(docs.dropDuplicates(["doc_id"]), labels, "quality", max_rows=50).collect()) == 50
