@@ -11,13 +11,14 @@ after a load that was cut off, adds only what is missing.  Only one load may run
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faretrail.functions.timekeys import pickup_month
-from faretrail.session import new_state_path
+from faretrail.session import new_state_path, staged
 from faretrail.sources.trips import wall_clock
 
 STORE_COLUMNS = {
@@ -40,28 +41,46 @@ SOURCE_NAMES = {
 }
 
 
-def _row_digest(raw: DataFrame) -> Column:
-    """SHA-256 of all stored values; NULL differs from text, and 0.0 equals -0.0."""
+def _trip_key(raw: DataFrame) -> Column:
+    """First 16 bytes of the SHA-256 of all stored values; NULL differs from text, and 0.0 equals -0.0."""
     values = [F.col(f"`{name}`") + 0.0 if kind == "double" else F.col(f"`{name}`") for name, kind in raw.dtypes]
-    return F.sha2(F.to_json(F.struct(*[v.cast("string").alias(f"c{i}") for i, v in enumerate(values)])), 256)
+    digest = F.sha2(F.to_json(F.struct(*[v.cast("string").alias(f"c{i}") for i, v in enumerate(values)])), 256)
+    return F.unhex(F.substring(digest, 1, 32))
 
 
-def store_rows(raw: DataFrame, source: str) -> DataFrame:
-    """One row per stored trip in the common columns, with its ``trip_key``, ``pickup_month`` and ``reason`` for quarantine."""
-    names, kinds = SOURCE_NAMES[source], {f.name: f.dataType for f in raw.schema.fields}
+def _stored_column(raw: DataFrame, source: str, name: str) -> Column:
+    """The values of ``raw`` for one of ``STORE_COLUMNS``."""
+    if name == "source":
+        return F.lit(source)
+    if name == "cab_type" and source == "current":
+        return F.lit("yellow")
+    stored, kind = SOURCE_NAMES[source].get(name, name), STORE_COLUMNS[name]
+    value = F.col(f"`{stored}`")
+    return wall_clock(value, raw.schema[stored].dataType) if kind == "timestamp_ntz" else value.cast(kind)
 
-    def column(name: str, kind: str) -> Column:
-        if name == "source":
-            return F.lit(source)
-        if name == "cab_type" and source == "current":
-            return F.lit("yellow")
-        stored = names.get(name, name)
-        value = F.col(f"`{stored}`")
-        return wall_clock(value, kinds[stored]) if kind == "timestamp_ntz" else value.cast(kind)
 
-    rows = raw.select(_row_digest(raw).alias("trip_key"), *[column(n, k).alias(n) for n, k in STORE_COLUMNS.items()])
-    reason = F.when(F.col("pickup_ts").isNull(), "no pickup time").when(F.col("dropoff_ts") < F.col("pickup_ts"), "drop-off before pickup")
-    return rows.dropDuplicates(["trip_key"]).withColumns({"reason": reason, "pickup_month": pickup_month(F.col("pickup_ts"))})
+def quarantine_reason(raw: DataFrame, source: str) -> Column:
+    """Why a trip of ``raw`` cannot be placed in time; NULL if it can."""
+    pickup, dropoff = (_stored_column(raw, source, name) for name in ("pickup_ts", "dropoff_ts"))
+    return F.when(pickup.isNull(), "no pickup time").when(dropoff < pickup, "drop-off before pickup")
+
+
+def trip_rows(raw: DataFrame, source: str) -> DataFrame:
+    """Each trip of ``raw`` once, in the common columns with its ``trip_key`` and ``pickup_month``.
+
+    Copies have equal times, so one shuffle into ranges of time brings them together and also gives
+    each month few files, while a month that holds most trips is still split.
+    """
+    times = [SOURCE_NAMES[source][name] for name in ("pickup_ts", "dropoff_ts")]
+    once = raw.repartitionByRange(*times).withColumn("trip_key", _trip_key(raw)).dropDuplicates([*times, "trip_key"])
+    rows = once.select("trip_key", *[_stored_column(raw, source, name).alias(name) for name in STORE_COLUMNS])
+    return rows.withColumn("pickup_month", pickup_month(F.col("pickup_ts")))
+
+
+def quarantine_rows(raw: DataFrame, source: str) -> DataFrame:
+    """Each trip of ``raw`` once, in the common columns with its ``trip_key`` and ``reason``."""
+    columns = [_stored_column(raw, source, name).alias(name) for name in STORE_COLUMNS]
+    return raw.select(_trip_key(raw).alias("trip_key"), *columns, quarantine_reason(raw, source).alias("reason")).dropDuplicates(["trip_key"])
 
 
 def batch_months(raw: DataFrame, source: str) -> list[str]:
@@ -72,16 +91,28 @@ def batch_months(raw: DataFrame, source: str) -> list[str]:
 
 
 def stored_keys(spark: SparkSession, path: str, schema: T.StructType, within: Column) -> DataFrame:
-    """The trips that the table at ``path`` holds, from the partitions that ``within`` selects."""
-    return spark.read.schema(schema).parquet(path).where(within).select("source", "trip_key")
+    """The keys of the trips that the table at ``path`` holds, from the partitions that ``within`` selects."""
+    key = F.col("trip_key")
+    # Stores once held the whole digest as 64 hexadecimal digits.
+    short = F.when(F.length(key) == 64, F.unhex(F.substring(key.cast("string"), 1, 32))).otherwise(key)
+    return spark.read.schema(schema).parquet(path).where(within).select(short.alias("trip_key"))
+
+
+def missing_trips(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``raw`` whose trips are not among the ``stored`` keys; only keys are compared, so stored trips are never shuffled whole."""
+    if stored.isEmpty():
+        return raw
+    keyed = raw.withColumn("trip_key", _trip_key(raw))
+    new = staged(keyed.select("trip_key").join(stored, "trip_key", "left_anti"), "new_trip_keys")
+    return keyed.join(new, "trip_key", "left_semi").drop("trip_key")
 
 
-def _append_missing(rows: DataFrame, path: str, within: Column, *partitions: str) -> None:
-    rows.limit(0).write.mode("ignore").partitionBy(*partitions).parquet(path)
-    stored = stored_keys(rows.sparkSession, path, rows.schema, within)
-    missing = rows.join(stored, ["source", "trip_key"], "left_anti").select(*rows.columns)
-    # Few files a partition, while a month that holds most trips is still split.
-    missing.hint("rebalance", *partitions).write.mode("append").partitionBy(*partitions).parquet(path)
+def _append_missing(raw: DataFrame, source: str, rows: Callable[[DataFrame, str], DataFrame], path: str, within: Column, *partitions: str) -> None:
+    """Add what ``rows`` makes of ``raw`` to the table at ``path``, without the trips it holds."""
+    layout = rows(raw, source).limit(0)
+    layout.write.mode("ignore").partitionBy(*partitions).parquet(path)
+    stored = stored_keys(raw.sparkSession, path, layout.schema, within)
+    rows(missing_trips(raw, stored), source).write.mode("append").partitionBy(*partitions).parquet(path)
 
 
 def load(raw: DataFrame, source: str, store: str) -> None:
@@ -89,10 +120,10 @@ def load(raw: DataFrame, source: str, store: str) -> None:
 
     Equal trips have equal months, so only the stored months that ``raw`` reaches are compared with it.
     """
-    rows = store_rows(raw, source)
-    own = F.col("source") == source
-    _append_missing(rows.where("reason IS NULL").drop("reason"), f"{store}/trips", own & F.col("pickup_month").isin(batch_months(raw, source)), "source", "pickup_month")
-    _append_missing(rows.where("reason IS NOT NULL").drop("pickup_month"), f"{store}/quarantine", own, "source")
+    own, unplaced = F.col("source") == source, quarantine_reason(raw, source).isNotNull()
+    months = own & F.col("pickup_month").isin(batch_months(raw, source))
+    _append_missing(raw.where(~unplaced), source, trip_rows, f"{store}/trips", months, "source", "pickup_month")
+    _append_missing(raw.where(unplaced), source, quarantine_rows, f"{store}/quarantine", own, "source")
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
