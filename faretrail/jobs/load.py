@@ -99,31 +99,46 @@ def stored_keys(spark: SparkSession, path: str, schema: T.StructType, within: Co
 
 
 def missing_trips(raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of ``raw`` whose trips are not among the ``stored`` keys; only keys are compared, so stored trips are never shuffled whole."""
+    """The rows of ``raw`` whose trips are not among the ``stored`` keys; only keys are compared, so stored trips are never shuffled whole.
+
+    Missing rows are written once, so that whoever uses them reads neither ``raw`` nor the stored keys again.
+    """
     if stored.isEmpty():
         return raw
     keyed = raw.withColumn("trip_key", _trip_key(raw))
     new = staged(keyed.select("trip_key").join(stored, "trip_key", "left_anti"), "new_trip_keys")
-    return keyed.join(new, "trip_key", "left_semi").drop("trip_key")
+    if new.isEmpty():
+        return raw.limit(0)
+    return staged(keyed.join(new, "trip_key", "left_semi").drop("trip_key"), "new_trips")
 
 
-def _append_missing(raw: DataFrame, source: str, rows: Callable[[DataFrame, str], DataFrame], path: str, within: Column, *partitions: str) -> None:
-    """Add what ``rows`` makes of ``raw`` to the table at ``path``, without the trips it holds."""
+def _table(raw: DataFrame, source: str, rows: Callable[[DataFrame, str], DataFrame], path: str, *partitions: str) -> T.StructType:
+    """The columns of the table at ``path`` that holds what ``rows`` makes of trips; it is created if it is not there."""
     layout = rows(raw, source).limit(0)
     layout.write.mode("ignore").partitionBy(*partitions).parquet(path)
-    stored = stored_keys(raw.sparkSession, path, layout.schema, within)
-    rows(missing_trips(raw, stored), source).write.mode("append").partitionBy(*partitions).parquet(path)
+    return layout.schema
 
 
 def load(raw: DataFrame, source: str, store: str) -> None:
     """Add the trips of ``raw`` that ``store`` does not hold yet.
 
-    Equal trips have equal months, so only the stored months that ``raw`` reaches are compared with it.
+    Equal trips have equal months, so only the stored months that ``raw`` reaches are compared with it, and its
+    months are looked up only if trips of its source are stored.  If some must be compared, one comparison serves both tables.
     """
+    spark, trips, quarantine = raw.sparkSession, f"{store}/trips", f"{store}/quarantine"
     own, unplaced = F.col("source") == source, quarantine_reason(raw, source).isNotNull()
-    months = own & F.col("pickup_month").isin(batch_months(raw, source))
-    _append_missing(raw.where(~unplaced), source, trip_rows, f"{store}/trips", months, "source", "pickup_month")
-    _append_missing(raw.where(unplaced), source, quarantine_rows, f"{store}/quarantine", own, "source")
+    layout = _table(raw, source, trip_rows, trips, "source", "pickup_month")
+    quarantined = stored_keys(spark, quarantine, _table(raw, source, quarantine_rows, quarantine, "source"), own)
+    stored = stored_keys(spark, trips, layout, own)
+    if not stored.isEmpty():
+        stored = stored_keys(spark, trips, layout, own & F.col("pickup_month").isin(batch_months(raw, source)))
+    if stored.isEmpty():
+        placed, other = raw.where(~unplaced), missing_trips(raw.where(unplaced), quarantined)
+    else:
+        new = missing_trips(raw, stored.unionByName(quarantined))
+        placed, other = new.where(~unplaced), new.where(unplaced)
+    trip_rows(placed, source).write.mode("append").partitionBy("source", "pickup_month").parquet(trips)
+    quarantine_rows(other, source).write.mode("append").partitionBy("source").parquet(quarantine)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:

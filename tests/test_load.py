@@ -74,3 +74,32 @@ def test_trips_stored_under_long_text_keys_are_not_added_again(spark, tmp_path):
     load.load(raw, "historical", store)
     assert load.read_store(spark, store).count() == 360
     assert spark.read.schema("reason string").parquet(f"{store}/quarantine").count() == 40
+
+
+def test_a_load_reads_its_input_no_more_than_needed(spark, tmp_path, monkeypatch):
+    raw, store = _trips(spark, 2), str(tmp_path / "store")
+    looked_up = []
+    months = load.batch_months
+    monkeypatch.setattr(load, "batch_months", lambda *a: looked_up.append(a[1]) or months(*a))
+    load.load(raw.where("trip_id < 300"), "historical", store)
+    assert looked_up == []
+    stored = load.stored_keys(spark, f"{store}/trips", spark.read.parquet(f"{store}/trips").schema, F.lit(True))
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    # What is missing is read from where it was written, without a further join with the input.
+    some = load.missing_trips(raw.where("trip_id % 10 > 0"), stored)
+    assert "Join" not in plan(some) and some.count() == 180
+    assert plan(load.missing_trips(raw.where("trip_id < 300 AND trip_id % 10 > 0"), stored)).startswith("LocalRelation <empty>")
+    load.load(raw, "historical", store)
+    assert looked_up == ["historical"]
+    assert load.read_store(spark, store).count() == 360
+    assert spark.read.schema("reason string").parquet(f"{store}/quarantine").count() == 40
+
+
+def test_quarantined_trips_are_not_added_again_with_a_new_month(spark, tmp_path):
+    raw, store = _trips(spark, 1), str(tmp_path / "store")
+    load.load(raw.where("trip_id % 10 = 0"), "historical", store)
+    assert load.read_store(spark, store).isEmpty()
+    for _ in range(2):
+        load.load(raw, "historical", store)
+    assert load.read_store(spark, store).count() == 360
+    assert spark.read.schema("reason string").parquet(f"{store}/quarantine").count() == 40
