trip_release: deal trips out once, by route and date

Symptom: Releasing trips shuffled about seven times the bytes of its input: all columns to find copies, then counts and trips again to match them.
Evidence: Over 3.0M trips (0.05 GB) trip_release shuffled 364 MB and took 524 CPU seconds a GB; the four largest shuffles carried whole rows, counts and the final join.
Fix: Copies are found by a hash of the row instead of all its columns. Trips go to the task of their route and date, where one sort serves copies and both counts. Only counts per pair of boroughs and date are joined back, and Spark picks that join by the table's size.
Effect: at 1 GB of input CPU 717 -> 546 s, shuffle 3.36 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.81 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 570 -> 235 MB; at 6 GB of input CPU 2685 -> 1860 s, shuffle 17.58 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 4.76 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 805 -> 235 MB; with hot keys, at 1 GB of input CPU 736 -> 450 s, shuffle 3.20 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.80 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 570 -> 235 MB.

@@ -21,9 +21,10 @@ from faretrail.sources.zones import read_zones
 
 
 def release(trips: DataFrame, zones: DataFrame, output: str) -> None:
-    """Write what can be released of ``trips``, which are made distinct once for counting and for writing."""
-    once = staged(plan.distinct_trips(trips), "distinct_trips")
-    plan.release(once, plan.cell_details(once, zones)).write.parquet(output)
+    """Write what can be released of ``trips``, which are made distinct and compared with their route once."""
+    once = staged(plan.cell_details(plan.distinct_trips(trips), zones), "trip_details")
+    # Written first, so that Spark knows the size of this table and does not shuffle the trips for a small one.
+    plan.release(once, staged(plan.borough_days(once), "borough_days")).write.parquet(output)
 
 
 def trip_release(spark: SparkSession, folder: str) -> DataFrame:
