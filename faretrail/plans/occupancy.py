fleet_size: shuffle four columns and a row hash instead of whole trips, and moves once

Symptom: Counting taxis shuffled about six times the bytes of its input: whole rows to find copies, then every pickup and drop-off twice.
Evidence: Over 3.0M trips (0.05 GB) fleet_size shuffled 321 MB (163 for whole rows, 80 and 78 for the moves) and took 374 CPU seconds a GB.
Fix: Copies are found by both zones, both times and a hash of the row. Moves are shuffled once, by zone and hour, where the lead of pickups is counted; only one row per zone and hour is shuffled to add up the day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 577 -> 478 s, shuffle 3.34 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 570 -> 437 MB; at 6 GB of input CPU 2130 -> 2100 s, shuffle 18.56 -> 11.37 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.28 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 805 -> 403 MB; with hot keys, at 1 GB of input CPU 513 -> 431 s, shuffle 3.26 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 570 -> 437 MB.

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faretrail.functions.timekeys import pickup_date
+from faretrail.functions.marks import row_mark
+from faretrail.functions.timekeys import pickup_date, pickup_hour
 
 
 def peak_trips_under_way(trips: DataFrame) -> DataFrame:
@@ -46,20 +47,25 @@ def fleet_size(trips: DataFrame) -> DataFrame:
     left in the zone, if one still waits there.  So each zone needs as many taxis of its own as its
     pickups are ever ahead of its drop-offs.  Pickups without a zone need one taxi each.
 
-    Trips are first summed per zone and moment, so a busy zone brings at most the moments of a day.
+    The lead is first counted within each hour of a zone, so a busy zone is spread over many
+    tasks, and the hours of a day are then added up.
     """
-    day = pickup_date(F.col("pickup_ts")).alias("trip_date")
+    where_and_when = [f"{end}_{what}" for end in ("pickup", "dropoff") for what in ("location_id", "ts")]
+    once = trips.where("pickup_ts < dropoff_ts").select(*where_and_when, row_mark(trips.columns).alias("mark")).distinct()
     ends = [
         F.struct(F.col(f"{end}_location_id").alias("location_id"), F.col(f"{end}_ts").alias("moment"), F.lit(taken).alias("taken"))
         for end, taken in (("pickup", 1), ("dropoff", -1))
     ]
-    moves = trips.where("pickup_ts < dropoff_ts").distinct().select(day, F.inline(F.array(*ends)))
+    moves = once.select(pickup_date(F.col("pickup_ts")).alias("trip_date"), F.inline(F.array(*ends)))
     # A cab that arrives after midnight, or nowhere known, serves no further trip of the date.
     useful = moves.where((F.col("taken") > 0) | (F.col("location_id").isNotNull() & (pickup_date(F.col("moment")) == F.col("trip_date"))))
-    started = F.count_if(F.col("taken") > 0).alias("started")
-    moments = useful.groupBy("trip_date", "location_id", "moment").agg(F.sum("taken").alias("taken"), started)
-    ahead = F.sum("taken").over(Window.partitionBy("trip_date", "location_id").orderBy("moment"))
-    zones = moments.withColumn("ahead", ahead).groupBy("trip_date", "location_id").agg(
+    zone, hour = ("trip_date", "location_id"), ("trip_date", "location_id", "hour")
+    ahead = F.sum("taken").over(Window.partitionBy(*hour).orderBy("moment"))
+    hours = useful.withColumn("hour", pickup_hour(F.col("moment"))).withColumn("ahead", ahead).groupBy(*hour).agg(
+        F.count_if(F.col("taken") > 0).alias("started"), F.sum("taken").alias("taken"), F.max("ahead").alias("ahead")
+    )
+    before = F.sum("taken").over(Window.partitionBy(*zone).orderBy("hour")) - F.col("taken")
+    zones = hours.withColumn("ahead", before + F.col("ahead")).groupBy(*zone).agg(
         F.sum("started").alias("started"), F.greatest(F.max("ahead"), F.lit(0)).alias("taxis")
     )
     return zones.groupBy("trip_date").agg(F.sum("started").alias("trip_count"), F.sum("taxis").alias("taxis_needed")).orderBy("trip_date")

@@ -113,6 +113,20 @@ def test_fleet_size_equals_matching(spark, rows):
     assert [tuple(r) for r in got.collect()] == [(d, len(t), fewest_taxis(t)) for d, t in sorted(days.items())]
 
 
+def test_fleet_size_moves_no_column_it_does_not_need(spark, rows):
+    from faretrail.plans.occupancy import fleet_size
+    from faretrail.schemas import TRIP_EXTRA_CANONICAL
+    from faretrail.sources.trips import trips_to_canonical
+
+    first = next(r for r in rows if r[2] > r[1] and None not in r[7:9])
+    sample = [first, first, (*first[:11], None, 0.5, *first[13:]), (*first[:11], 0.5, None, *first[13:]), (*first[:16], None)]
+    got = fleet_size(trips_to_canonical(spark.createDataFrame(sample, TRIP_LAYOUT), TRIP_EXTRA_CANONICAL))
+    text = got._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(dealt) == 4 and "mark" in dealt[-1] and not any("tip_amount" in line for line in dealt)
+    assert [r.trip_count for r in got.collect()] == [4]
+
+
 def test_station_build_order(spark, folder, rows):
     on_map = {z[0]: z for z in ZONES if z[3] != "N/A"}
     counted = [(r[7], r[8]) for r in rows if r[7] != r[8] and {r[7], r[8]} <= set(on_map)]
